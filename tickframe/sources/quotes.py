@@ -34,6 +34,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "true",
     "escape": '"',
     "mode": "PERMISSIVE",
+    # The parser reads one short line at a time; its default 1M-char input
+    # buffer would otherwise be allocated afresh for every line.
+    "inputBufferSize": "4096",
 }
 
 # Layout of two-header exports, read by position: index, date, close, high,
@@ -74,11 +77,13 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``reason`` (NULL for a line that yields a bar, else ``blank``,
     ``bad_date`` or ``missing_value``, the first that applies).
     """
-    layout = file_layouts(files)
-    parsed = lines.join(layout, "file_id").withColumn(
-        "fields", F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS))
-    fields = F.array(*[F.col(f"fields.f{i}") for i in range(_FIELD_SLOTS)])
-    parsed = parsed.withColumn("fields", fields)
+    # Split the lines before joining the layouts: a filter on the result is
+    # then pushed into the join as cheap lookups on the split fields rather
+    # than as copies of the CSV parser.
+    split = (lines
+             .withColumn("fields", F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS))
+             .withColumn("fields", F.array(*[F.col(f"fields.f{i}") for i in range(_FIELD_SLOTS)])))
+    parsed = split.join(file_layouts(files), "file_id")
 
     def field(name: str) -> F.Column:
         return F.get(F.col("fields"), F.col(f"p_{name}") - 1)
@@ -95,12 +100,15 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
               .when(F.col("blank"), F.lit("blank"))
               .when(F.col("date").isNull(), F.lit("bad_date"))
               .when(any_missing, F.lit("missing_value")))
-    return (parsed
-            .select("file_id", "line_no", "symbol", "received_at", "two_header", "line",
-                    is_header.alias("is_header"), blank.alias("blank"), day.alias("date"),
-                    *[v.alias(k) for k, v in values.items()])
-            .withColumn("reason", reason)
-            .drop("blank"))
+    base = parsed.select("file_id", "line_no", "symbol", "received_at", "two_header", "line",
+                         is_header.alias("is_header"), blank.alias("blank"), day.alias("date"),
+                         *[v.alias(k) for k, v in values.items()])
+    out_cols = [c for c in base.columns if c != "blank"]
+    # The one-row generator is a barrier for filter pushdown: a filter on
+    # ``reason`` is evaluated on the parsed rows instead of being copied,
+    # parser and all, into the join below.
+    row = F.struct(*[F.col(c) for c in out_cols], reason.alias("reason"))
+    return base.select(F.inline(F.array(row)))
 
 
 def current_bars(parsed: DataFrame) -> DataFrame:
