@@ -49,10 +49,25 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
     for col in actual.columns:
         for i, (x, y) in enumerate(zip(a[col].tolist(), e[col].tolist())):
             x, y = _norm(x), _norm(y)
-            if x is None or y is None:
+            if isinstance(x, (list, tuple, np.ndarray)) or isinstance(y, (list, tuple, np.ndarray)):
+                _close_nested(x, y, rel, abs_tol, (col, i, a.loc[i, keys].tolist()))
+            elif x is None or y is None:
                 assert x is None and y is None, (col, i, a.loc[i, keys].tolist(), x, y)
             elif isinstance(x, float) or isinstance(y, float):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), \
                     (col, i, a.loc[i, keys].tolist(), x, y)
             else:
                 assert x == y, (col, i, a.loc[i, keys].tolist(), x, y)
+
+
+def _close_nested(x, y, rel, abs_tol, where) -> None:
+    if isinstance(x, (list, tuple, np.ndarray)) and isinstance(y, (list, tuple, np.ndarray)):
+        assert len(x) == len(y), (where, len(x), len(y))
+        for u, v in zip(x, y):
+            _close_nested(u, v, rel, abs_tol, where)
+        return
+    x, y = _norm(x), _norm(y)
+    if x is None or y is None:
+        assert x is None and y is None, (where, x, y)
+    else:
+        assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (where, x, y)
