@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.shipping import ship_by_value
 from tickframe.functions.columns import div, normal_quantile, pair_corr
 
 KEYS = ("symbol",)
@@ -336,3 +337,6 @@ def describe_columns(bars: DataFrame, columns=DESCRIBE_COLUMNS, keys=KEYS) -> Da
     return agg.select(*keys, "column", "count", "mean", "std", "min",
                       F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                       F.col("_q")[2].alias("q75"), "max")
+
+
+ship_by_value(__name__)
