@@ -179,3 +179,11 @@ def advanced_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scale-free feature table and label of the return forecast (complete rows)."""
     return ind.relative_features(load_bars(spark, data_dir))
+
+
+def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: each instrument's bars against its listing period,
+    with bars outside it and expected trading days without a bar."""
+    from tickframe.operators.quality import listing_coverage
+
+    return listing_coverage(load_bars(spark, data_dir), tables.read_table(spark, data_dir, "instruments"))
