@@ -84,3 +84,19 @@ def test_minmax_and_robust_scalers_and_inverse(spark):
     for r in back:
         assert math.isclose(r.restored, r.value, rel_tol=1e-12)
         assert 0.0 <= r.scaled <= 1.0
+
+
+@pytest.mark.parametrize("rule,horizon,shuffle", [("floor", 1, False), ("ceil", 1, True), ("floor", 3, True)])
+def test_one_pass_training_windows_equal_the_three_steps(spark, rule, horizon, shuffle):
+    rng = np.random.default_rng(4)
+    rows = []
+    for sym, n in (("AAA", 120), ("BBB", 37), ("CCC", 6)):
+        rows += [(sym, D0 + dt.timedelta(days=i), float(v), float(v) * 2) for i, v in enumerate(rng.normal(0, 1, n))]
+    df = spark.createDataFrame(rows, "symbol string, date date, close double, other double")
+    one = ds.training_windows(df, ["close", "other"], "close", 5, horizon, rule, 0.2, 0.1, 8, shuffle, 3)
+    steps = ds.assign_batches(ds.chronological_split(
+        ds.sliding_windows(df, ["close", "other"], "close", 5, horizon), rule, 0.2, 0.1), 8, shuffle, 3)
+    key = ["symbol", "target_date", "x", "y", "split", "batch_id"]
+    a = sorted(tuple(map(lambda v: tuple(map(tuple, v)) if isinstance(v, list) else v, r)) for r in one.select(*key).collect())
+    b = sorted(tuple(map(lambda v: tuple(map(tuple, v)) if isinstance(v, list) else v, r)) for r in steps.select(*key).collect())
+    assert a == b and len(a) == (120 - 5 - horizon + 1) + (37 - 5 - horizon + 1) + max(0, 6 - 5 - horizon + 1)

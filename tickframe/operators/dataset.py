@@ -153,3 +153,55 @@ def assign_batches(windows: DataFrame, batch_size: int, shuffle_train: bool = Fa
     w = Window.partitionBy(*keys, "split").orderBy(key, order)
     pos = F.row_number().over(w) - 1
     return windows.withColumn("batch_id", F.floor(pos / F.lit(batch_size)).cast("bigint"))
+
+
+def training_windows(rows: DataFrame, features: Sequence[str], target: str, length: int, horizon: int,
+                     rule: str, test_frac: float, val_frac: float, batch_size: int, shuffle_train: bool = False,
+                     seed: int = 0, keys=KEYS, order: str = "date") -> DataFrame:
+    """Windows, chronological split and batches in one pass over each series.
+
+    Equal to ``sliding_windows`` followed by ``chronological_split`` and
+    ``assign_batches``, but the split and batch of every window are decided
+    on the light feature rows first (window j ends at row j + length - 1)
+    and the window arrays, which multiply the data by ``length``, are built
+    last. All windows share the series partitioning, so the arrays are never
+    shuffled.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = rows.withColumns({"__i": F.row_number().over(w) - 1, "__n": F.count(F.lit(1)).over(whole)})
+    n_win = F.col("__n") - (length + horizon - 1)
+    j = F.col("__i") - length
+    if rule == "floor":
+        n_train = F.floor(n_win * F.lit(1 - test_frac - val_frac))
+        n_val = F.floor(n_win * F.lit(val_frac))
+    elif rule == "ceil":
+        n_test = F.ceil(n_win * F.lit(test_frac))
+        n_val = F.ceil((n_win - n_test) * F.lit(val_frac / (1 - test_frac)))
+        n_train = n_win - n_test - n_val
+    else:
+        raise ValueError(f"unknown split rule {rule!r}")
+    d = d.withColumns({
+        "__j": j, "__ntrain": n_train, "__nval": n_val,
+        "__valid": (j >= 0) & (j < n_win)})
+    split = (F.when(F.col("__j") < F.col("__ntrain"), "train")
+             .when(F.col("__j") < F.col("__ntrain") + F.col("__nval"), "val").otherwise("test"))
+    start = (F.when(F.col("split") == "train", F.lit(0))
+             .when(F.col("split") == "val", F.col("__ntrain"))
+             .otherwise(F.col("__ntrain") + F.col("__nval")))
+    d = d.withColumn("split", F.when(F.col("__valid"), split))
+    ahead = horizon - 1
+    label_date = F.lead(order, ahead).over(w) if ahead else F.col(order)
+    label = F.lead(target, ahead).over(w) if ahead else F.col(target)
+    d = d.withColumns({"target_date": label_date, "y": label.cast("double")})
+    if shuffle_train:
+        key = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("target_date"))
+        wr = Window.partitionBy(*keys, "split").orderBy(key, "target_date")
+        rank = F.row_number().over(wr) - 1
+        pos = F.when(F.col("split") == "train", rank).otherwise(F.col("__j") - start)
+    else:
+        pos = F.col("__j") - start
+    d = d.withColumn("batch_id", F.when(F.col("__valid"), F.floor(pos / F.lit(batch_size)).cast("bigint")))
+    row = F.array(*[F.col(c).cast("double") for c in features])
+    d = d.withColumn("x", F.collect_list(row).over(w.rowsBetween(-length, -1)))
+    return d.where("__valid").select(*keys, "target_date", "x", "y", "split", "batch_id")

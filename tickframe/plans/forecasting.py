@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import evaluate as ev
 from tickframe.plans.market import load_bars
-from tickframe.session import output_path
+from tickframe.session import materialize, output_path
 from tickframe.sources.tables import read_table, train_configs, training_runs
 
 ALIGNED_COLUMNS = ["run_id", "symbol", "config", "target", "target_date", "y_true", "y_pred"]
@@ -72,6 +72,7 @@ def scorecard(al: DataFrame) -> DataFrame:
     forecasts directly on their values.
     """
     keys = ["run_id", "symbol", "config"]
+    al = materialize(al)
     runs = al.select(*keys, "target").distinct()
     direct = ev.error_metrics(al, keys)
     prices = ev.reconstruct_prices(al).join(al.select("run_id", "config").distinct(), "run_id")

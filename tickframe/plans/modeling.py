@@ -18,7 +18,7 @@ from tickframe.operators import evaluate as ev
 from tickframe.operators import models as md
 from tickframe.plans import forecasting, training
 from tickframe.plans.market import load_bars
-from tickframe.session import output_path
+from tickframe.session import materialize, output_path
 from tickframe.sources import model_store as ms
 from tickframe.sources.tables import config_row, read_table, train_configs
 
@@ -42,7 +42,7 @@ def load_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_windows(spark: SparkSession, data_dir: str, config: str = training.RETURNS_CONFIG):
     windows, scaler, cfg = training.prepare_basic_windows(spark, data_dir, config)
     split = ds.chronological_split(windows, cfg["split_rule"], cfg["test_frac"], cfg["val_frac"])
-    return split, scaler, cfg
+    return materialize(split), scaler, cfg
 
 
 def ridge_models(fits: DataFrame, config: dict) -> DataFrame:

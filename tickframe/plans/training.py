@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import dataset as ds
 from tickframe.operators import indicators as ind
 from tickframe.plans.market import load_bars
-from tickframe.session import output_path
+from tickframe.session import materialize, output_path
 from tickframe.sources.tables import config_row
 
 RETURNS_CONFIG = "lstm_returns"
@@ -38,11 +38,13 @@ def feature_map(config: dict) -> dict[str, str]:
 
 
 def relative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.relative_features(load_bars(spark, data_dir))
+    """The return forecast's feature rows, computed once for the fit and the scaling."""
+    return materialize(ind.relative_features(load_bars(spark, data_dir)))
 
 
 def advanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.advanced_features(load_bars(spark, data_dir))
+    """The robust forecast's feature rows, computed once for the fits and the scaling."""
+    return materialize(ind.advanced_features(load_bars(spark, data_dir)))
 
 
 def _returns_scaling(spark: SparkSession, data_dir: str):
@@ -147,18 +149,21 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_COLUMNS = ["symbol", "target_date", "x", "y", "split", "batch_id"]
 
 
-def _finish(spark: SparkSession, data_dir: str, name: str, windows: DataFrame, cfg: dict,
+def _finish(spark: SparkSession, data_dir: str, name: str, windows: DataFrame,
             scalers: dict[str, DataFrame]) -> DataFrame:
     for scaler_name, scaler in scalers.items():
         scaler.write.mode("overwrite").parquet(output_path(spark, data_dir, f"scalers/{scaler_name}"))
-    split = ds.chronological_split(windows, cfg["split_rule"], cfg["test_frac"], cfg["val_frac"])
-    batched = ds.assign_batches(split, cfg["batch_size"], bool(cfg["shuffle"]), SHUFFLE_SEED)
     path = output_path(spark, data_dir, f"windows/{name}")
-    (batched.select(*WINDOW_COLUMNS).repartition("symbol").sortWithinPartitions("symbol", "target_date")
-     .write.mode("overwrite").parquet(path))
+    windows.select(*WINDOW_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*WINDOW_COLUMNS)
 
 
+def _training_set(scaled: DataFrame, cfg: dict, features: list[str], target: str) -> DataFrame:
+    return ds.training_windows(scaled, features, target, cfg["seq_len"], cfg["horizon"], cfg["split_rule"],
+                               cfg["test_frac"], cfg["val_frac"], cfg["batch_size"], bool(cfg["shuffle"]),
+                               SHUFFLE_SEED)
+
+
 def prepare_basic_windows(spark: SparkSession, data_dir: str, name: str = RETURNS_CONFIG) -> DataFrame:
     """Scaled windows of a return-forecast configuration (not written)."""
     cfg = config_row(spark, data_dir, name)
@@ -179,8 +184,15 @@ def prepare_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the windows table and the scaler table.
     """
-    windows, scaler, cfg = prepare_basic_windows(spark, data_dir)
-    return _finish(spark, data_dir, "returns", windows, cfg, {"minmax_returns": scaler})
+    cfg = config_row(spark, data_dir, RETURNS_CONFIG)
+    fmap = feature_map(cfg)
+    fit_map = dict(fmap)
+    fit_map[cfg["target"]] = cfg["target"]
+    rows = relative_rows(spark, data_dir)
+    scaler = ds.fit_minmax(rows, fit_map)
+    scaled = ds.scale_wide(rows, scaler, fit_map, suffix="__scaled")
+    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
+    return _finish(spark, data_dir, "returns", windows, {"minmax_returns": scaler})
 
 
 def prepare_robust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +208,8 @@ def prepare_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     label_scaler = ds.fit_minmax(rows, {cfg["target"]: "__label"})
     scaled = ds.scale_wide(rows, feat_scaler, fmap, suffix="__scaled")
     scaled = ds.scale_wide(scaled, label_scaler, {cfg["target"]: "__label"}, suffix="__scaled")
-    windows = ds.sliding_windows(scaled, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled",
-                                 cfg["seq_len"], cfg["horizon"])
-    return _finish(spark, data_dir, "robust", windows, cfg,
+    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
+    return _finish(spark, data_dir, "robust", windows,
                    {"robust_features": feat_scaler, "minmax_close": label_scaler})
 
 
@@ -213,9 +224,8 @@ def prepare_conv(spark: SparkSession, data_dir: str) -> DataFrame:
     fmap = feature_map(cfg)
     fit_map = dict(fmap)
     fit_map[cfg["target"]] = cfg["target"]
-    bars = load_bars(spark, data_dir)
+    bars = materialize(load_bars(spark, data_dir))
     scaler = ds.fit_minmax(bars, fit_map)
     scaled = ds.scale_wide(bars, scaler, fit_map, suffix="__scaled")
-    windows = ds.sliding_windows(scaled, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled",
-                                 cfg["seq_len"])
-    return _finish(spark, data_dir, "conv", windows, cfg, {"minmax_conv": scaler})
+    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
+    return _finish(spark, data_dir, "conv", windows, {"minmax_conv": scaler})

@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: UTC session time, adaptive
 # execution (runtime broadcast of small per-series tables, partition
@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove a job's lineage checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -73,3 +75,16 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tickframe/{tag}/{table}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one derived table feeds several branches of a job (a scaler
+    fit and the rows it scales, metrics and price paths of the same
+    forecasts): the branches then read the checkpointed copy in the shared
+    folder instead of recomputing it, and a lost executor does not send the
+    job back to the raw quote lines.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
