@@ -11,12 +11,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
-from tickframe.session import output_path
+from tickframe.session import output_path, path_exists
 from tickframe.sources import quotes, tables
 
 
+BARS_TABLE_SCHEMA = ("date date, open double, high double, low double, close double, volume double, "
+                     "file_id bigint, symbol string")
+
+
+def _fingerprint_path(bars_path: str) -> str:
+    return f"{bars_path}_source"
+
+
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current daily bars derived from the delivered quote files."""
+    """Current daily bars derived from the delivered quote files.
+
+    When the cleaning job has written the bars table from exactly the quote
+    files now in ``data_dir`` (same paths, sizes and modification times),
+    that table is read; otherwise the bars are derived from the raw lines.
+    Either way the result is the same; reading the table spares every
+    downstream job a parse of all quote lines.
+    """
+    bars_path = output_path(spark, data_dir, "bars")
+    marker = _fingerprint_path(bars_path)
+    written = spark.read.text(marker).first() if path_exists(spark, marker) else None
+    if written is not None and written[0] == tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES):
+        return read_bars(spark, bars_path)
     return quotes.clean_bars(tables.quote_lines(spark, data_dir),
                              tables.quote_files(spark, data_dir))
 
@@ -33,7 +53,7 @@ def write_bars(bars: DataFrame, path: str) -> None:
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return spark.read.schema(BARS_TABLE_SCHEMA).parquet(path).select(
         "symbol", "date", "open", "high", "low", "close", "volume", "file_id")
 
 
@@ -44,14 +64,18 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     and the quarantine table of lines that yield no bar, both by overwrite so
     that a rerun or a restart leaves the same tables. The input is only read.
     """
+    source = tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)
+    bars_path = output_path(spark, data_dir, "bars")
     parsed = _parsed(spark, data_dir).persist()
     try:
-        bars_path = output_path(spark, data_dir, "bars")
         write_bars(quotes.current_bars(parsed), bars_path)
         quarantine = quotes.line_errors(parsed)
         quarantine.write.mode("overwrite").parquet(output_path(spark, data_dir, "quote_quarantine"))
     finally:
         parsed.unpersist()
+    # Recorded last: the table counts as current only once it is complete.
+    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode("overwrite") \
+        .text(_fingerprint_path(bars_path))
     return read_bars(spark, bars_path)
 
 

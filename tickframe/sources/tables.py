@@ -44,3 +44,27 @@ def config_row(spark: SparkSession, data_dir: str, name: str) -> dict:
     if len(rows) != 1:
         raise ValueError(f"expected exactly one training configuration named {name!r}")
     return rows[0].asDict(recursive=True)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
+    """A digest of the files behind the named tables (path, length, modification time).
+
+    Lets a job tell whether a table derived earlier from these inputs is
+    still current, using only the file system's listing.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{name}:missing")
+            continue
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.plans.incremental import TABLE_SCHEMA, read_bars_table, winning_bars, write_bars_table
+from tickframe.session import path_exists
 from tickframe.sources import quotes
 
 LANDED_SCHEMA = ("file_id bigint, symbol string, header string, received_at timestamp, "
@@ -49,12 +50,6 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bars_path
         parsed.unpersist()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def ensure_bars_table(spark: SparkSession, bars_path: str) -> None:
     """Create an empty bars table when none exists yet; an existing one is kept."""
     if not path_exists(spark, bars_path):

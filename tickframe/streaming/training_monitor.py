@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickframe.functions.shipping import ship_by_value
+from tickframe.session import path_exists
 
 LOG_SCHEMA = ("run_id bigint, epoch int, train_loss double, val_loss double, lr double, "
               "logged_at timestamp")
@@ -101,8 +102,6 @@ def _float(x):
 def upsert_status(spark: SparkSession, batch: DataFrame, status_path: str, staging_root: str,
                   batch_id: int) -> None:
     """Replace the status rows of the runs in ``batch``; other runs are kept."""
-    from tickframe.streaming.quote_ingest import path_exists
-
     batch = batch.select(*STATUS_COLUMNS)
     if path_exists(spark, status_path):
         current = spark.read.schema(STATUS_SCHEMA).parquet(status_path)
