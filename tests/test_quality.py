@@ -21,3 +21,16 @@ def test_listing_coverage_counts_missing_days_and_bars_outside(spark):
     assert got["AAA"].bars_outside_listing == 1 and got["AAA"].missing_days == 2
     assert got["BBB"].bars_outside_listing == 1 and got["BBB"].missing_days == 0
     assert got["CCC"].n_bars == 0 and got["CCC"].missing_days == 0
+
+
+def test_head_tail_ranks_per_series(spark):
+    from tickframe.operators.series import head_tail, with_index
+
+    df = spark.createDataFrame([(s, dt.date(2024, 1, 1) + dt.timedelta(days=i)) for s in ("A", "B") for i in range(7)]
+                               + [("C", dt.date(2024, 1, 1))], "symbol string, date date")
+    last = {(r.symbol, r["rank"]): r.date for r in head_tail(df, 3, last=True).collect()}
+    assert len(last) == 7 and last[("A", 1)] == dt.date(2024, 1, 7) and last[("C", 1)] == dt.date(2024, 1, 1)
+    first = {(r.symbol, r["rank"]) for r in head_tail(df, 2).collect()}
+    assert first == {("A", 1), ("A", 2), ("B", 1), ("B", 2), ("C", 1)}
+    idx = {(r.symbol, r.date): r.idx for r in with_index(df).collect()}
+    assert idx[("B", dt.date(2024, 1, 4))] == 3

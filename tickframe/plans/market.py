@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
+from tickframe.operators.series import head_tail, with_index
 from tickframe.session import output_path, path_exists
 from tickframe.sources import quotes, tables
 
@@ -103,21 +104,12 @@ def read_two_header_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position of every bar within its symbol, in date order."""
-    w = Window.partitionBy("symbol").orderBy("date")
-    return load_bars(spark, data_dir).select(
-        "symbol", "date", (F.row_number().over(w) - 1).cast("bigint").alias("idx"))
+    return with_index(load_bars(spark, data_dir)).select("symbol", "date", "idx")
 
 
 def latest_bars(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The latest ``k`` bars of every symbol, rank 1 being the newest.
-
-    The rank filter is planned as a per-partition group limit ahead of the
-    shuffle, so only ``k`` rows per symbol and input partition move.
-    """
-    w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    ranked = load_bars(spark, data_dir).select(
-        "symbol", F.row_number().over(w).alias("rank"), "date", "close", "volume")
-    return ranked.where(F.col("rank") <= k)
+    """The latest ``k`` bars of every symbol, rank 1 being the newest."""
+    return head_tail(load_bars(spark, data_dir), k, last=True).select("symbol", "rank", "date", "close", "volume")
 
 
 def _per_bar(spark: SparkSession, data_dir: str, fn, columns: list[str]) -> DataFrame:
