@@ -39,10 +39,24 @@ def load_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.checkpoint_report(ms.read_models(spark, path)).select(*REPORT_COLUMNS)
 
 
-def _split_windows(spark: SparkSession, data_dir: str, config: str = training.RETURNS_CONFIG):
-    windows, scaler, cfg = training.prepare_basic_windows(spark, data_dir, config)
-    split = ds.chronological_split(windows, cfg["split_rule"], cfg["test_frac"], cfg["val_frac"])
-    return materialize(split), scaler, cfg
+def _split_windows(spark: SparkSession, data_dir: str, config: str = training.RETURNS_CONFIG,
+                   reused: bool = True):
+    """Scaled return windows with split and batch, the scaler and the configuration.
+
+    Checkpointed when ``reused``: the windows then feed several branches
+    (fits, scoring, losses) without being rebuilt.
+    """
+    cfg = config_row(spark, data_dir, config)
+    fmap = training.feature_map(cfg)
+    fit_map = dict(fmap)
+    fit_map[cfg["target"]] = cfg["target"]
+    rows = training.relative_rows(spark, data_dir)
+    scaler = ds.fit_minmax(rows, fit_map)
+    scaled = ds.scale_wide(rows, scaler, fit_map, suffix="__scaled")
+    windows = ds.training_windows(scaled, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled",
+                                  cfg["seq_len"], cfg["horizon"], cfg["split_rule"], cfg["test_frac"],
+                                  cfg["val_frac"], cfg["batch_size"], bool(cfg["shuffle"]), training.SHUFFLE_SEED)
+    return (materialize(windows) if reused else windows), scaler, cfg
 
 
 def ridge_models(fits: DataFrame, config: dict) -> DataFrame:
@@ -63,7 +77,7 @@ def ridge_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     The penalty is the ridge setting's weight decay; each symbol's fit is
     stored in the model table.
     """
-    split, _, _ = _split_windows(spark, data_dir)
+    split, _, _ = _split_windows(spark, data_dir, reused=False)
     ridge_cfg = config_row(spark, data_dir, RIDGE_CONFIG)
     fits = md.fit_ridge(split.where(F.col("split") == "train"), float(ridge_cfg["weight_decay"]))
     path = output_path(spark, data_dir, "models/fitted")
@@ -101,10 +115,9 @@ def score_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss of each scored LSTM run: mean of batch means, MSE and Huber."""
-    split, _, cfg = _split_windows(spark, data_dir)
-    batched = ds.assign_batches(split, cfg["batch_size"], bool(cfg["shuffle"]), training.SHUFFLE_SEED)
+    split, _, _ = _split_windows(spark, data_dir)
     scored = md.score_network(split, read_table(spark, data_dir, "checkpoints"), "lstm")
-    return md.batch_losses(scored, batched).select("run_id", "n_batches", "mse_loss", "huber_loss")
+    return md.batch_losses(scored, split).select("run_id", "n_batches", "mse_loss", "huber_loss")
 
 
 def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +137,7 @@ def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.lit(float(r["weight_decay"] or 0.0)).alias("weight_decay"),
                                   F.lit(r["loss"]).alias("loss")) for r in rows])
     split, _, cfg = _split_windows(spark, data_dir)
-    batched = ds.assign_batches(split, cfg["batch_size"], bool(cfg["shuffle"]), training.SHUFFLE_SEED)
-    per_cfg = batched.select("*", F.inline(settings))
+    per_cfg = split.select("*", F.inline(settings))
     fits = md.fit_ridge(per_cfg.where(F.col("split") == "train").withColumnRenamed("weight_decay", "alpha"),
                         "alpha", ("symbol", "config"))
     scored = (md.flat_windows(per_cfg.where(F.col("split").isin("train", "val")))
