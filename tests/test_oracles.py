@@ -13,6 +13,8 @@ from tickframe.sources import quotes
 
 CASES = [
     (market.clean_quotes, quotes.CLEAN_QUOTES_SQL, ["symbol", "date"]),
+    (market.quote_line_errors, quotes.QUOTE_LINE_ERRORS_SQL, ["file_id", "line_no"]),
+    (market.read_two_header_quotes, quotes.READ_TWO_HEADER_QUOTES_SQL, ["file_id", "line_no"]),
     (market.order_series, market_sql.ORDER_SERIES_SQL, ["symbol", "date"]),
     (market.latest_bars, market_sql.LATEST_BARS_SQL, ["symbol", "rank"]),
     (market.simple_returns, market_sql.SIMPLE_RETURNS_SQL, ["symbol", "date"]),
@@ -57,8 +59,9 @@ def test_job_matches_duckdb(spark, small_dir, job, sql, keys):
     assert_frames_match(got, duckdb_frame(small_dir, sql), keys, rel=1e-8, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("job,sql,keys", [CASES[0], CASES[14], CASES[29], CASES[34]],
-                         ids=["clean_quotes", "relative_features", "align_actuals", "best_epoch"])
+@pytest.mark.parametrize("job,sql,keys", [CASES[0], CASES[1], CASES[16], CASES[31], CASES[36]],
+                         ids=["clean_quotes", "quote_line_errors", "relative_features", "align_actuals",
+                              "best_epoch"])
 def test_job_matches_duckdb_on_odd_rows(spark, data_root, job, sql, keys):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

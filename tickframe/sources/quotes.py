@@ -139,9 +139,10 @@ def two_header_rows(parsed: DataFrame) -> DataFrame:
             .select("file_id", "line_no", "symbol", "date", *BAR_COLUMNS))
 
 
-# DuckDB statement giving the same bars, over views named quote_files and
-# quote_lines; used to test the Spark job against an independent engine.
-CLEAN_QUOTES_SQL = r"""
+# DuckDB statements stating what the parser returns, over views named
+# quote_files and quote_lines; they test the Spark jobs with an independent
+# engine. _PARSED_SQL classifies every line; the statements below select from it.
+_PARSED_SQL = r"""
 WITH layout AS (
   SELECT file_id, symbol, received_at, starts_with(header, 'Price,') AS two_header,
          list_transform(string_split(header, ','), lambda x: trim(x)) AS hf
@@ -173,12 +174,17 @@ typed AS (
                                     '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
                 THEN CAST(regexp_replace(trim(x), '^\$', '') AS DOUBLE) END) AS v
   FROM split),
-good AS (
-  SELECT * FROM typed
-  WHERE NOT (two_header AND trim(f[1]) IN ('Price', 'Ticker'))
-    AND trim(coalesce(line, '')) <> '' AND date IS NOT NULL
-    AND v[1] IS NOT NULL AND v[2] IS NOT NULL AND v[3] IS NOT NULL
-    AND v[4] IS NOT NULL AND v[5] IS NOT NULL)
+classified AS (
+  SELECT *,
+    CASE WHEN two_header AND trim(f[1]) IN ('Price', 'Ticker') THEN 'header'
+         WHEN trim(coalesce(line, '')) = '' THEN 'blank'
+         WHEN date IS NULL THEN 'bad_date'
+         WHEN v[1] IS NULL OR v[2] IS NULL OR v[3] IS NULL OR v[4] IS NULL OR v[5] IS NULL THEN 'missing_value'
+    END AS reason
+  FROM typed)"""
+
+CLEAN_QUOTES_SQL = _PARSED_SQL + r""",
+good AS (SELECT * FROM classified WHERE reason IS NULL)
 SELECT symbol, date,
   arg_max(v[1], (received_at, file_id, line_no)) AS open,
   arg_max(v[2], (received_at, file_id, line_no)) AS high,
@@ -188,3 +194,12 @@ SELECT symbol, date,
   arg_max(file_id, (received_at, file_id, line_no)) AS file_id
 FROM good GROUP BY symbol, date
 """
+
+QUOTE_LINE_ERRORS_SQL = _PARSED_SQL + r"""
+SELECT file_id, line_no, symbol, reason FROM classified WHERE reason IS NOT NULL AND reason <> 'header'
+"""
+
+READ_TWO_HEADER_QUOTES_SQL = _PARSED_SQL + r"""
+SELECT file_id, line_no, symbol, date, v[1] AS open, v[2] AS high, v[3] AS low, v[4] AS close, v[5] AS volume
+FROM classified WHERE two_header AND reason IS NULL
+"""
