@@ -34,3 +34,26 @@ def test_head_tail_ranks_per_series(spark):
     assert first == {("A", 1), ("A", 2), ("B", 1), ("B", 2), ("C", 1)}
     idx = {(r.symbol, r.date): r.idx for r in with_index(df).collect()}
     assert idx[("B", dt.date(2024, 1, 4))] == 3
+
+
+def test_blocked_windows_equal_whole_series(spark):
+    import numpy as np
+
+    from tickframe.operators import indicators as ind
+    from tickframe.operators.series import blocked
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for sym, n in (("AAA", 1500), ("BBB", 90), ("CCC", 1)):
+        closes = 100 + np.cumsum(rng.normal(0, 1, n))
+        rows += [(sym, dt.date(2018, 1, 1) + dt.timedelta(days=i), float(c), float(c) + 1, float(c) - 1, float(c),
+                  float(rng.integers(0, 3) * 100)) for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(
+        rows, "symbol string, date date, open double, high double, low double, close double, volume double")
+    whole = {(r.symbol, r.date): r for r in ind.relative_features(bars).collect()}
+    parts = blocked(bars, lambda df, keys: ind.relative_features(df, keys), before=21, after=1, block_rows=64)
+    got = {(r.symbol, r.date): r for r in parts.collect()}
+    assert set(got) == set(whole)
+    for k, r in whole.items():
+        for c in ind.RELATIVE_COLUMNS:
+            assert got[k][c] == r[c], (k, c)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
-from tickframe.operators.series import head_tail, with_index
+from tickframe.operators.series import blocked, head_tail, with_index
 from tickframe.session import output_path, path_exists
 from tickframe.sources import quotes, tables
 
@@ -112,89 +112,106 @@ def latest_bars(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return head_tail(load_bars(spark, data_dir), k, last=True).select("symbol", "rank", "date", "close", "volume")
 
 
-def _per_bar(spark: SparkSession, data_dir: str, fn, columns: list[str]) -> DataFrame:
-    return fn(load_bars(spark, data_dir)).select("symbol", "date", *columns)
+def _per_bar(spark: SparkSession, data_dir: str, fn, columns: list[str], before: int,
+             after: int = 0) -> DataFrame:
+    """Apply a row-window indicator in row blocks of each series.
+
+    ``before``/``after`` are how many rows the indicator looks back and ahead;
+    those rows are copied into each block as context, so a series of any
+    length is spread over several tasks with unchanged results.
+    """
+    bars = load_bars(spark, data_dir)
+    return blocked(bars, lambda df, keys: fn(df, keys=keys), before, after).select("symbol", "date", *columns)
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_returns, ["returns"])
+    return _per_bar(spark, data_dir, ind.add_returns, ["returns"], 1)
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_log_returns, ["log_return"])
+    return _per_bar(spark, data_dir, ind.add_log_returns, ["log_return"], 1)
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_momentum, ["momentum_5", "momentum_10"])
+    return _per_bar(spark, data_dir, ind.add_momentum, ["momentum_5", "momentum_10"], 10)
 
 
 def price_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_price_diff, ["close_diff"])
+    return _per_bar(spark, data_dir, ind.add_price_diff, ["close_diff"], 1)
 
 
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_forward_return, ["forward_return"])
+    return _per_bar(spark, data_dir, ind.add_forward_return, ["forward_return"], 0, 1)
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_bar(spark, data_dir, ind.add_moving_average,
-                    ["ma_5", "ma_10", "ma_20", "ma_50", "ma_200"])
+                    ["ma_5", "ma_10", "ma_20", "ma_50", "ma_200"], 199)
 
 
 def ma_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_ma_ratio, ["ma_ratio_5", "ma_ratio_10", "ma_ratio_20"])
+    return _per_bar(spark, data_dir, ind.add_ma_ratio, ["ma_ratio_5", "ma_ratio_10", "ma_ratio_20"], 19)
 
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_volume_ratio, ["volume_ma_10", "volume_ratio"])
+    return _per_bar(spark, data_dir, ind.add_volume_ratio, ["volume_ma_10", "volume_ratio"], 9)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_rolling_volatility, ["volatility_5", "volatility_20"])
+    return _per_bar(spark, data_dir, ind.add_rolling_volatility, ["volatility_5", "volatility_20"], 20)
 
 
 def annualized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_bar(spark, data_dir, ind.add_annualized_volatility,
-                    ["vol_5", "vol_10", "vol_21", "vol_63"])
+                    ["vol_5", "vol_10", "vol_21", "vol_63"], 63)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_bollinger, ["bb_middle", "bb_upper", "bb_lower"])
+    return _per_bar(spark, data_dir, ind.add_bollinger, ["bb_middle", "bb_upper", "bb_lower"], 19)
 
 
 def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_bollinger, ["bollinger_position"])
+    return _per_bar(spark, data_dir, ind.add_bollinger, ["bollinger_position"], 19)
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_rsi, ["rsi"])
+    return _per_bar(spark, data_dir, ind.add_rsi, ["rsi"], 14)
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir,
-                    lambda b: ind.add_ema(b, {"ema_12": 12, "ema_26": 26}), ["ema_12", "ema_26"])
+    """EMAs run as their own block scan over months (see ``indicators.add_ema``)."""
+    return ind.add_ema(load_bars(spark, data_dir), {"ema_12": 12, "ema_26": 26}).select(
+        "symbol", "date", "ema_12", "ema_26")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_macd, ["macd", "signal", "histogram"])
+    return ind.add_macd(load_bars(spark, data_dir)).select("symbol", "date", "macd", "signal", "histogram")
 
 
 def daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_daily_range, ["daily_range", "spread_pct"])
+    return ind.add_daily_range(load_bars(spark, data_dir)).select("symbol", "date", "daily_range", "spread_pct")
 
 
 def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_bar(spark, data_dir, ind.add_price_position, ["price_position", "price_position_eps"])
+    return ind.add_price_position(load_bars(spark, data_dir)).select(
+        "symbol", "date", "price_position", "price_position_eps")
+
+
+# Rows the feature sets look back (20-row volatility of returns) and ahead (next return).
+FEATURE_LOOKBACK = 20
+FEATURE_LOOKAHEAD = 1
 
 
 def advanced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-indicator feature table of the robust forecast (complete rows)."""
-    return ind.advanced_features(load_bars(spark, data_dir))
+    return blocked(load_bars(spark, data_dir), lambda df, keys: ind.advanced_features(df, keys),
+                   FEATURE_LOOKBACK)
 
 
 def relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scale-free feature table and label of the return forecast (complete rows)."""
-    return ind.relative_features(load_bars(spark, data_dir))
+    return blocked(load_bars(spark, data_dir), lambda df, keys: ind.relative_features(df, keys),
+                   FEATURE_LOOKBACK, FEATURE_LOOKAHEAD)
 
 
 def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

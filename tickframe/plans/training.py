@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import dataset as ds
 from tickframe.operators import indicators as ind
+from tickframe.plans import market
 from tickframe.plans.market import load_bars
 from tickframe.session import materialize, output_path
 from tickframe.sources.tables import config_row
@@ -39,12 +40,12 @@ def feature_map(config: dict) -> dict[str, str]:
 
 def relative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return forecast's feature rows, computed once for the fit and the scaling."""
-    return materialize(ind.relative_features(load_bars(spark, data_dir)))
+    return materialize(market.relative_features(spark, data_dir))
 
 
 def advanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robust forecast's feature rows, computed once for the fits and the scaling."""
-    return materialize(ind.advanced_features(load_bars(spark, data_dir)))
+    return materialize(market.advanced_features(spark, data_dir))
 
 
 def _returns_scaling(spark: SparkSession, data_dir: str):
