@@ -6,8 +6,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F
 
 from tickframe.operators import evaluate as ev
 from tickframe.operators import models as md

@@ -116,8 +116,6 @@ def test_two_header_rows_skip_headers_and_keep_repeats(spark):
                                      ("1e-3", True), ("NaN", False), ("12d", False), ("1,2", False),
                                      ("", False), ("Infinity", False)])
 def test_decimal_pattern(spark, text, ok):
-    from pyspark.sql import functions as F
-
     from tickframe.functions.columns import parse_decimal
 
     (row,) = spark.createDataFrame([(text,)], "t string").select(parse_decimal("t").alias("v")).collect()

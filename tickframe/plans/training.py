@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import dataset as ds
-from tickframe.operators import indicators as ind
 from tickframe.plans import market
 from tickframe.plans.market import load_bars
 from tickframe.session import materialize, output_path
