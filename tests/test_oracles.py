@@ -31,6 +31,7 @@ CASES = [
     (market.relative_features, market_sql.RELATIVE_FEATURES_SQL, ["symbol", "date"]),
     (analysis.eda_report, analysis_sql.EDA_REPORT_SQL, ["symbol"]),
     (analysis.return_histogram, analysis_sql.RETURN_HISTOGRAM_SQL, ["symbol", "bin"]),
+    (analysis.qq_points, analysis_sql.QQ_POINTS_SQL, ["symbol", "i"]),
     (analysis.volatility_histogram, analysis_sql.VOLATILITY_HISTOGRAM_SQL, ["symbol", "bin"]),
     (analysis.autocorrelation, analysis_sql.AUTOCORRELATION_SQL, ["symbol", "lag"]),
     (analysis.correlation_matrix, analysis_sql.CORRELATION_MATRIX_SQL, ["symbol", "col_a", "col_b"]),
@@ -59,9 +60,11 @@ def test_job_matches_duckdb(spark, small_dir, job, sql, keys):
     assert_frames_match(got, duckdb_frame(small_dir, sql), keys, rel=1e-8, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("job,sql,keys", [CASES[0], CASES[1], CASES[16], CASES[31], CASES[36]],
-                         ids=["clean_quotes", "quote_line_errors", "relative_features", "align_actuals",
-                              "best_epoch"])
+ODD_CASES = [c for c in CASES if c[0].__name__ in
+             ("clean_quotes", "quote_line_errors", "relative_features", "align_actuals", "best_epoch")]
+
+
+@pytest.mark.parametrize("job,sql,keys", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_duckdb_on_odd_rows(spark, data_root, job, sql, keys):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

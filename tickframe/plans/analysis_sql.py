@@ -174,3 +174,39 @@ ex AS ({_EXTREMES})
 SELECT summary.*, st.n_returns, st.mean_return, st.std_return, st.annual_return, st.annual_volatility,
   st.sharpe, mo.skewness, mo.kurtosis, ex.max_return, ex.max_date, ex.min_return, ex.min_date
 FROM summary LEFT JOIN st USING (symbol) LEFT JOIN mo USING (symbol) LEFT JOIN ex USING (symbol)"""
+
+
+def _poly_sql(coefs: list[float], x: str) -> str:
+    expr = repr(coefs[-1])
+    for c in reversed(coefs[:-1]):
+        expr = f"({expr}) * ({x}) + {c!r}"
+    return expr
+
+
+def _normal_quantile_sql(p: str) -> str:
+    """Inverse standard normal CDF (AS 241) as a DuckDB expression of ``p``."""
+    from tickframe.functions import columns as c
+
+    q = f"(({p}) - 0.5)"
+    r_central = f"(0.180625 - {q} * {q})"
+    central = f"{q} * ({_poly_sql(c._AS241_A, r_central)}) / ({_poly_sql(c._AS241_B, r_central)})"
+    r = f"sqrt(-ln(least({p}, 1 - ({p}))))"
+    near, far = f"({r} - 1.6)", f"({r} - 5.0)"
+    tail = (f"CASE WHEN {r} <= 5.0 THEN ({_poly_sql(c._AS241_C, near)}) / ({_poly_sql(c._AS241_D, near)}) "
+            f"ELSE ({_poly_sql(c._AS241_E, far)}) / ({_poly_sql(c._AS241_F, far)}) END")
+    return f"CASE WHEN abs({q}) <= 0.425 THEN {central} ELSE sign({q}) * ({tail}) END"
+
+
+QQ_POINTS_SQL = f"""{_RETS},
+v AS (SELECT symbol, returns AS sample,
+        CAST(row_number() OVER (PARTITION BY symbol ORDER BY returns) AS INTEGER) AS i,
+        count(*) OVER (PARTITION BY symbol) AS m
+      FROM rets WHERE returns IS NOT NULL),
+p AS (SELECT *, CASE WHEN i = m THEN pow(0.5, 1.0 / m) WHEN i = 1 THEN 1 - pow(0.5, 1.0 / m)
+                     ELSE (i - 0.3175) / (m + 0.365) END AS pp FROM v),
+t AS (SELECT symbol, i, sample, {_normal_quantile_sql('pp')} AS theoretical FROM p),
+line AS (SELECT symbol,
+           CASE WHEN regr_sxx(sample, theoretical) > 0 THEN regr_slope(sample, theoretical) END AS slope,
+           CASE WHEN regr_sxx(sample, theoretical) > 0 THEN regr_intercept(sample, theoretical) END AS intercept
+         FROM t GROUP BY symbol)
+SELECT t.symbol, t.i, t.theoretical, t.sample, line.slope, line.intercept FROM t JOIN line USING (symbol)"""
