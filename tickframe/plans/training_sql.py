@@ -96,3 +96,44 @@ ASSIGN_BATCHES_SQL = f"""WITH s AS ({SPLIT_FLOOR_SQL})
 SELECT symbol, target_date, split,
   CAST(floor((row_number() OVER (PARTITION BY symbol, split ORDER BY target_date) - 1) / 64) AS BIGINT) AS batch_id
 FROM s"""
+
+
+def _scaled_return_rows() -> str:
+    cols = [RETURN_SOURCES.get(f, f) for f in RETURN_FEATURES] + ["forward_return"]
+    aggs = ", ".join(f"min({c}) AS mn_{c}, max({c}) AS mx_{c}" for c in cols)
+    scaled = ", ".join(f"(r.{c} - mn_{c}) / CASE WHEN mx_{c} - mn_{c} = 0 THEN 1.0 ELSE mx_{c} - mn_{c} END AS s_{c}"
+                       for c in cols)
+    return f"""{_REL_ROWS},
+sc AS (SELECT symbol, {aggs} FROM rows GROUP BY symbol),
+scaled AS (SELECT r.symbol, r.date, {scaled} FROM rows r JOIN sc USING (symbol)),
+win AS (SELECT * FROM (
+  SELECT symbol, date AS target_date,
+    {_window_list([f"s_{RETURN_SOURCES.get(f, f)}" for f in RETURN_FEATURES], 30)} AS x,
+    s_forward_return AS y FROM scaled) WHERE len(x) = 30)"""
+
+
+# Scaled return windows with their rounded-down split and batches of 64 in time order.
+PREPARE_BASIC_SQL = f"""{_scaled_return_rows()},
+p AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY target_date) - 1 AS pos,
+             count(*) OVER (PARTITION BY symbol) AS n FROM win),
+s AS (SELECT *, CASE WHEN pos < floor(n * {1 - 0.2 - 0.1!r}) THEN 'train'
+                     WHEN pos < floor(n * {1 - 0.2 - 0.1!r}) + floor(n * 0.1) THEN 'val' ELSE 'test' END AS split
+      FROM p)
+SELECT symbol, target_date, x, y, split,
+  CAST(floor((row_number() OVER (PARTITION BY symbol, split ORDER BY target_date) - 1) / 64) AS BIGINT) AS batch_id
+FROM s"""
+
+# Every current, well-shaped ridge save applied to all scaled return windows of its symbol.
+SCORE_RIDGE_SQL = f"""{_scaled_return_rows()},
+cur AS (SELECT * FROM checkpoints WHERE model = 'ridge'
+        QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY saved_at DESC, checkpoint_id DESC) = 1),
+ok AS (SELECT run_id, symbol,
+         CAST([t.data for t in tensors if t.name = 'coef'][1] AS DOUBLE[]) AS coef,
+         CAST([t.data for t in tensors if t.name = 'intercept'][1][1] AS DOUBLE) AS intercept
+       FROM cur
+       WHERE coalesce(list_bool_and([len(t.data) = list_reduce(list_prepend(1, t.shape), lambda a, b: a * b)
+                                     for t in tensors]), true))
+SELECT ok.run_id, win.symbol, win.target_date,
+  list_sum(list_transform(range(1, len(flatten(win.x)) + 1), lambda k: flatten(win.x)[k] * ok.coef[k]))
+    + ok.intercept AS y_pred
+FROM win JOIN ok USING (symbol)"""
