@@ -1,10 +1,10 @@
 """Fitting and scoring as Spark jobs.
 
-Ridge regression is fitted from sufficient statistics: every (series, year)
-block of training windows contributes its sums (count, sum of inputs, of the
-label, of input cross products and of input times label), the blocks of a
-series are added up and the penalised normal equations are solved. No task
-ever holds more than one block of windows.
+Ridge regression is fitted from sufficient statistics: each task adds up, per
+series, the sums of the training windows it already holds (count, sum of
+inputs, of the label, of input cross products and of input times label) -- a
+map-side combine, so windows are never shuffled -- then the partial sums of a
+series are added up and the penalised normal equations are solved.
 
 Saved networks are applied to windows in NumPy inside ``cogroup`` tasks
 keyed by (run, year block): each task receives one block of windows and one
@@ -36,13 +36,23 @@ def flat_windows(windows: DataFrame) -> DataFrame:
 
 
 def _partial_sums(keys: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(pdf["v"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(n=len(y), sx=x.sum(axis=0).tolist(), sy=float(y.sum()),
-                   sxx=(x.T @ x).ravel().tolist(), sxy=(x.T @ y).tolist())
-        return pd.DataFrame([row])
+    """Map-side combiner: sufficient statistics per group within one partition."""
+    def run(batches):
+        acc: dict[tuple, list] = {}
+        for pdf in batches:
+            for key, grp in pdf.groupby(keys, sort=False, dropna=False):
+                x = np.stack(grp["v"].to_numpy()).astype(float)
+                y = grp["y"].to_numpy(dtype=float)
+                part = [len(y), x.sum(axis=0), float(y.sum()), x.T @ x, x.T @ y]
+                key = key if isinstance(key, tuple) else (key,)
+                if key in acc:
+                    acc[key] = [a + b for a, b in zip(acc[key], part)]
+                else:
+                    acc[key] = part
+        if acc:
+            rows = [dict(zip(keys, key), n=p[0], sx=p[1].tolist(), sy=p[2], sxx=p[3].ravel().tolist(),
+                         sxy=p[4].tolist()) for key, p in acc.items()]
+            yield pd.DataFrame(rows)
     return run
 
 
@@ -74,14 +84,13 @@ def fit_ridge(train: DataFrame, alpha: float | str, keys: Iterable[str] = ("symb
     Returns keys, n_train, coef (array<double>) and intercept.
     """
     keys = list(keys)
-    d = flat_windows(train).withColumn("block", F.year("target_date"))
+    d = flat_windows(train)
     d = d.withColumn("alpha", F.lit(float(alpha)) if not isinstance(alpha, str) else F.col(alpha))
     key_schema = ", ".join(f"{k} {t}" for k, t in d.select(*keys).dtypes)
     partial_schema = (f"{key_schema}, alpha double, n bigint, sx array<double>, sy double, "
                       f"sxx array<double>, sxy array<double>")
-    blocks = d.select(*keys, "alpha", "block", "v", "y").groupBy(*keys, "alpha", "block").applyInPandas(
-        _partial_sums([*keys, "alpha"]), partial_schema)
-    return blocks.groupBy(*keys).applyInPandas(
+    partials = d.select(*keys, "alpha", "v", "y").mapInPandas(_partial_sums([*keys, "alpha"]), partial_schema)
+    return partials.groupBy(*keys).applyInPandas(
         _solve_ridge(keys), f"{key_schema}, n_train bigint, coef array<double>, intercept double")
 
 
