@@ -8,6 +8,7 @@ import statistics
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tickframe.operators import stats
 
@@ -98,9 +99,10 @@ def test_qq_points_positions_and_line(spark):
     assert math.isclose(rows[0].intercept, intercept, rel_tol=1e-7, abs_tol=1e-12)
 
 
-def test_autocorrelation_of_overlapping_pairs(spark):
+@pytest.mark.parametrize("block_rows", [65536, 50])
+def test_autocorrelation_of_overlapping_pairs(spark, block_rows):
     values = _sample(100, seed=5)
-    rows = {r.lag: r for r in stats.autocorrelation(_rets(spark, [None] + values)).collect()}
+    rows = {r.lag: r for r in stats.autocorrelation(_rets(spark, [None] + values), block_rows=block_rows).collect()}
     assert set(rows) == set(range(20))
     for k in (0, 1, 7, 19):
         want = 1.0 if k == 0 else np.corrcoef(values[k:], values[:-k])[0, 1]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.shipping import ship_by_value
 from tickframe.functions.columns import div, normal_quantile, pair_corr
+from tickframe.operators.series import BLOCK_ROWS, blocked
 
 KEYS = ("symbol",)
 TRADING_DAYS = 252
@@ -159,16 +160,22 @@ def qq_points(rets: DataFrame, keys=KEYS, r: str = "returns") -> DataFrame:
         *keys, F.col("i").cast("int").alias("i"), "theoretical", "sample", "slope", "intercept")
 
 
-def autocorrelation(rets: DataFrame, max_lags: int = 40, keys=KEYS, r: str = "returns") -> DataFrame:
+def autocorrelation(rets: DataFrame, max_lags: int = 40, keys=KEYS, r: str = "returns",
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pearson correlation of (r_t, r_{t-k}) over the non-null returns, per lag k.
 
     Lags run from 0 to min(max_lags, m // 5) - 1; band = 1.96 / sqrt(m). Each
     return is paired with at most ``max_lags`` earlier ones, so the work is
-    linear in the series length.
+    linear in the series length; the lags are taken in row blocks of each
+    series with the preceding returns copied in as context.
     """
     valid = rets.where(F.col(r).isNotNull()).select(*keys, "date", F.col(r).alias("_r"))
-    w = Window.partitionBy(*keys).orderBy("date")
-    lagged = valid.select(*keys, "_r", F.array(*[F.lag("_r", k).over(w) for k in range(max_lags)]).alias("_lags"))
+
+    def add_lags(df: DataFrame, ks) -> DataFrame:
+        w = Window.partitionBy(*ks).orderBy("date")
+        return df.withColumn("_lags", F.array(*[F.lag("_r", k).over(w) for k in range(max_lags)]))
+
+    lagged = blocked(valid, add_lags, max_lags - 1, keys=keys, block_rows=block_rows)
     pairs = lagged.select(*keys, "_r", F.posexplode("_lags").alias("lag", "_past"))
     sums = pairs.groupBy(*keys, "lag").agg(pair_corr("_r", "_past").alias("acf"))
     m = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))

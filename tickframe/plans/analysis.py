@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import indicators as ind
 from tickframe.operators import stats
+from tickframe.operators.series import blocked
 from tickframe.plans.market import load_bars
 from tickframe.session import output_path
 
 
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars with their daily simple return."""
-    return ind.add_returns(load_bars(spark, data_dir))
+    """Bars with their daily simple return (computed in row blocks of each series)."""
+    return blocked(load_bars(spark, data_dir), lambda df, keys: ind.add_returns(df, keys=keys), 1)
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    vol = ind.add_annualized_volatility(load_bars(spark, data_dir), (21,))
+    vol = blocked(load_bars(spark, data_dir),
+                  lambda df, keys: ind.add_annualized_volatility(df, (21,), keys=keys), 21)
     return stats.value_histogram(vol, "vol_21", 30)
 
 
