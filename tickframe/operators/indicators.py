@@ -6,10 +6,11 @@ columns. Lags and frames count rows, never calendar days. All indicators of
 one call share ``Window.partitionBy(keys).orderBy(order)``, so Spark plans a
 single hash exchange on the keys and a single sort for any number of them.
 
-Clean bars are unique per (symbol, date), so one series holds at most one row
-per trading day: a window partition is bounded by the calendar, not by the
-data volume. The only recursive indicator, the EMA, is computed in monthly
-blocks (see ``ema``) so that even its work is split below the series.
+The jobs run these operators in row blocks of each series
+(``tickframe.operators.series.blocked``) with ``keys`` extended by the block,
+so a long series is spread over tasks. The only recursive indicator, the
+EMA, cannot be cut that way and is computed as a block scan over months
+(see ``add_ema``).
 """
 
 from __future__ import annotations
