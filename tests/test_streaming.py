@@ -18,12 +18,12 @@ def _land(spark, rows, path):
 
 def test_quote_stream_upserts_and_survives_a_restart(spark, tmp_path):
     root = str(tmp_path)
-    landing, bars, bad, chk, stage = (f"{root}/{n}" for n in ("landing", "bars", "bad", "chk", "stage"))
+    landing, bars, bad, chk = (f"{root}/{n}" for n in ("landing", "bars", "bad", "chk"))
     # Made-up deliveries: a first file, then a late restatement of an old date
     # plus a new date and a bad line, then an older duplicate delivery.
     _land(spark, [(1, "AAA", HEADER, T0, 2, "2024-01-02,1,1,1,1,1"),
                   (1, "AAA", HEADER, T0, 3, "2024-01-03,2,2,2,2,2")], landing)
-    quote_ingest.start_quote_ingest(spark, landing, bars, bad, chk, stage).awaitTermination()
+    quote_ingest.start_quote_ingest(spark, landing, bars, bad, chk).awaitTermination()
     first = {r.date: r.close for r in quote_ingest.read_ingested_bars(spark, bars).collect()}
     assert first == {dt.date(2024, 1, 2): 1.0, dt.date(2024, 1, 3): 2.0}
 
@@ -31,10 +31,10 @@ def test_quote_stream_upserts_and_survives_a_restart(spark, tmp_path):
                   (2, "AAA", HEADER, T0 + dt.timedelta(days=30), 3, "2024-01-04,3,3,3,3,3"),
                   (2, "AAA", HEADER, T0 + dt.timedelta(days=30), 4, "2024-01-05,N/A,3,3,3,3")], landing)
     _land(spark, [(3, "AAA", HEADER, T0 - dt.timedelta(days=30), 2, "2024-01-03,7,7,7,7,7")], landing)
-    quote_ingest.start_quote_ingest(spark, landing, bars, bad, chk, stage).awaitTermination()
+    quote_ingest.start_quote_ingest(spark, landing, bars, bad, chk).awaitTermination()
     final = {r.date: (r.close, r.file_id) for r in quote_ingest.read_ingested_bars(spark, bars).collect()}
     assert final == {dt.date(2024, 1, 2): (9.0, 2), dt.date(2024, 1, 3): (2.0, 1), dt.date(2024, 1, 4): (3.0, 2)}
-    errors = spark.read.parquet(bad).collect()
+    errors = quote_ingest.read_bad_lines(spark, bad).collect()
     assert [(r.file_id, r.line_no, r.reason) for r in errors] == [(2, 4, "missing_value")]
 
 
@@ -48,7 +48,7 @@ def test_training_monitor_matches_the_replay(spark, tmp_path):
              (1, 4, 1.0, 6.0, 0.1, T0 + dt.timedelta(minutes=3)), (1, 5, 1.0, 1.0, 0.1, T0 + dt.timedelta(minutes=4)),
              (2, 1, 1.0, 3.0, 0.1, T0 + dt.timedelta(minutes=9))]
     landing = f"{root}/landing"
-    args = (runs, configs, f"{root}/status", f"{root}/chk", f"{root}/stage")
+    args = (runs, configs, f"{root}/status", f"{root}/chk")
     spark.createDataFrame(log, training_monitor.LOG_SCHEMA).write.parquet(landing)
     training_monitor.start_training_monitor(spark, landing, *args).awaitTermination()
     spark.createDataFrame(later, training_monitor.LOG_SCHEMA).write.mode("append").parquet(landing)

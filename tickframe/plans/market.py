@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import indicators as ind
 from tickframe.operators.series import blocked, head_tail, with_index
-from tickframe.session import output_path, path_exists
+from tickframe.session import list_dirs, output_path, path_exists, replace_mode, table_root
 from tickframe.sources import quotes, tables
 
 
@@ -20,23 +20,36 @@ BARS_TABLE_SCHEMA = ("date date, open double, high double, low double, close dou
 
 
 def _fingerprint_path(bars_path: str) -> str:
-    return f"{bars_path}_source"
+    # Folders starting with an underscore are not part of the Parquet table.
+    return f"{bars_path}/_source"
+
+
+def current_bars_table(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest complete bars table written from exactly the quote files now in
+    ``data_dir`` (same paths, sizes and modification times), if any."""
+    fingerprint = None
+    for run in reversed(list_dirs(spark, table_root(spark, data_dir, "bars"))):
+        marker = _fingerprint_path(run)
+        if not path_exists(spark, marker):
+            continue
+        if fingerprint is None:
+            fingerprint = tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)
+        if spark.read.text(marker).first()[0] == fingerprint:
+            return run
+    return None
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily bars derived from the delivered quote files.
 
-    When the cleaning job has written the bars table from exactly the quote
-    files now in ``data_dir`` (same paths, sizes and modification times),
-    that table is read; otherwise the bars are derived from the raw lines.
-    Either way the result is the same; reading the table spares every
-    downstream job a parse of all quote lines.
+    When the cleaning job has written a bars table from exactly the quote
+    files now in ``data_dir``, that table is read; otherwise the bars are
+    derived from the raw lines. Either way the result is the same; reading
+    the table spares every downstream job a parse of all quote lines.
     """
-    bars_path = output_path(spark, data_dir, "bars")
-    marker = _fingerprint_path(bars_path)
-    written = spark.read.text(marker).first() if path_exists(spark, marker) else None
-    if written is not None and written[0] == tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES):
-        return read_bars(spark, bars_path)
+    path = current_bars_table(spark, data_dir)
+    if path is not None:
+        return read_bars(spark, path)
     return quotes.clean_bars(tables.quote_lines(spark, data_dir),
                              tables.quote_files(spark, data_dir))
 
@@ -49,7 +62,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bars(bars: DataFrame, path: str) -> None:
     """Write bars partitioned by symbol, each partition sorted by date."""
     (bars.repartition("symbol").sortWithinPartitions("symbol", "date")
-     .write.mode("overwrite").partitionBy("symbol").parquet(path))
+     .write.mode(replace_mode(path)).partitionBy("symbol").parquet(path))
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -61,8 +74,10 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning job: every delivered quote file to one current bar per (symbol, date).
 
     Parses all header layouts, writes the bars table (partitioned by symbol)
-    and the quarantine table of lines that yield no bar, both by overwrite so
-    that a rerun or a restart leaves the same tables. The input is only read.
+    and the quarantine table of lines that yield no bar into this run's
+    folders; a rerun or restart writes the same tables again. The input is
+    only read, and a marker of the input files is written last so that
+    readers use the table only once it is complete.
     """
     source = tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)
     bars_path = output_path(spark, data_dir, "bars")
@@ -70,12 +85,13 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         write_bars(quotes.current_bars(parsed), bars_path)
         quarantine = quotes.line_errors(parsed)
-        quarantine.write.mode("overwrite").parquet(output_path(spark, data_dir, "quote_quarantine"))
+        quarantine_path = output_path(spark, data_dir, "quote_quarantine")
+        quarantine.write.mode(replace_mode(quarantine_path)).parquet(quarantine_path)
     finally:
         parsed.unpersist()
     # Recorded last: the table counts as current only once it is complete.
-    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(_fingerprint_path(bars_path))
+    marker = _fingerprint_path(bars_path)
+    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode(replace_mode(marker)).text(marker)
     return read_bars(spark, bars_path)
 
 
@@ -86,7 +102,7 @@ def quote_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     errors = quotes.line_errors(_parsed(spark, data_dir))
     path = output_path(spark, data_dir, "quote_line_errors")
-    errors.write.mode("overwrite").parquet(path)
+    errors.write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -97,7 +113,7 @@ def read_two_header_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = quotes.two_header_rows(_parsed(spark, data_dir))
     path = output_path(spark, data_dir, "two_header_rows")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -18,7 +18,7 @@ from tickframe.operators import evaluate as ev
 from tickframe.operators import models as md
 from tickframe.plans import forecasting, training
 from tickframe.plans.market import load_bars
-from tickframe.session import materialize, output_path
+from tickframe.session import materialize, output_path, replace_mode
 from tickframe.sources import model_store as ms
 from tickframe.sources.tables import config_row, read_table, train_configs
 
@@ -197,7 +197,7 @@ def _fitted_default(split: DataFrame, alpha: float, run_base: str) -> DataFrame:
 def _evaluate(al: DataFrame, config_name: str, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     card = forecasting.scorecard(al.withColumn("config", F.lit(config_name)))
     path = output_path(spark, data_dir, f"forecast_jobs/{name}")
-    card.write.mode("overwrite").parquet(path)
+    card.write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import dataset as ds
 from tickframe.plans import market
 from tickframe.plans.market import load_bars
-from tickframe.session import materialize, output_path
+from tickframe.session import materialize, output_path, replace_mode
 from tickframe.sources.tables import config_row
 
 RETURNS_CONFIG = "lstm_returns"
@@ -63,7 +63,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, fmap, rows, scaler = _returns_scaling(spark, data_dir)
     scaler_path = output_path(spark, data_dir, "scalers/minmax_returns")
-    scaler.write.mode("overwrite").parquet(scaler_path)
+    scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
     scaler = spark.read.parquet(scaler_path)
     return ds.scale_long(rows, scaler, fmap).select("symbol", "date", "feature", "value", "scaled")
 
@@ -72,7 +72,7 @@ def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled return-forecast values mapped back to their units with the stored scaler."""
     _, fmap, rows, scaler = _returns_scaling(spark, data_dir)
     scaler_path = output_path(spark, data_dir, "scalers/minmax_returns")
-    scaler.write.mode("overwrite").parquet(scaler_path)
+    scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
     scaler = spark.read.parquet(scaler_path)
     scaled = ds.scale_long(rows, scaler, fmap).select("symbol", "date", "feature", "scaled")
     return ds.inverse_scale(scaled, scaler).select("symbol", "date", "feature", "restored")
@@ -85,7 +85,7 @@ def _robust(spark: SparkSession, data_dir: str, approx_accuracy: int | None) ->
     scaler = ds.fit_robust(rows, fmap, approx_accuracy=approx_accuracy)
     name = "robust_features_approx" if approx_accuracy else "robust_features"
     path = output_path(spark, data_dir, f"scalers/{name}")
-    scaler.write.mode("overwrite").parquet(path)
+    scaler.write.mode(replace_mode(path)).parquet(path)
     return ds.scale_long(rows, spark.read.parquet(path), fmap)
 
 
@@ -152,9 +152,10 @@ WINDOW_COLUMNS = ["symbol", "target_date", "x", "y", "split", "batch_id"]
 def _finish(spark: SparkSession, data_dir: str, name: str, windows: DataFrame,
             scalers: dict[str, DataFrame]) -> DataFrame:
     for scaler_name, scaler in scalers.items():
-        scaler.write.mode("overwrite").parquet(output_path(spark, data_dir, f"scalers/{scaler_name}"))
+        scaler_path = output_path(spark, data_dir, f"scalers/{scaler_name}")
+        scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
     path = output_path(spark, data_dir, f"windows/{name}")
-    windows.select(*WINDOW_COLUMNS).write.mode("overwrite").parquet(path)
+    windows.select(*WINDOW_COLUMNS).write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path).select(*WINDOW_COLUMNS)
 
 

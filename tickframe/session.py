@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,16 +69,46 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Deterministic location of a table derived from the tables in ``data_dir``.
+# Identifies this process's run: every table it writes goes to a folder of
+# its own, so no job ever replaces files that an earlier run wrote.
+RUN_ID = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
-    The same inputs always map to the same folder, so a rerun overwrites the
-    earlier result instead of adding a second copy.
-    """
+
+def table_root(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Folder holding every run's copy of a table derived from ``data_dir``."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tickframe/{tag}/{table}"
 
 
+def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """This run's folder for a table derived from the tables in ``data_dir``.
+
+    Within a run the folder is replaced when a job runs again, which gives
+    the same table; folders of other runs are only ever read.
+    """
+    return f"{table_root(spark, data_dir, table)}/run-{RUN_ID}"
+
+
+def replace_mode(path: str) -> str:
+    """Write mode for ``path``: replace it only when this run made it.
+
+    Folders of this run (see ``output_path``) may be rewritten when a job runs
+    again in the same run; any other path, given by a caller or written by an
+    earlier run, must not exist yet and is never written over.
+    """
+    return "overwrite" if f"/run-{RUN_ID}" in path else "errorifexists"
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (empty when it does not exist), sorted by name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

@@ -5,7 +5,8 @@ Epoch log rows arrive as a stream. A custom stateful operator keyed by run
 a re-logged epoch (later ``logged_at``) replaces the earlier one and exact
 repeats change nothing. After each update the run's early-stopping replay
 (stop epoch under the run's patience, best epoch, best validation loss) is
-recomputed from that state and upserted into a per-run status table.
+recomputed from that state and appended, with the micro-batch id, to a
+status table whose readers keep each run's latest row.
 
 The state of one run is bounded by its number of epochs. Progress and state
 live in the stream's checkpoint, so a restart neither loses nor double
@@ -99,22 +100,14 @@ def _float(x):
     return None if x is None or (isinstance(x, float) and np.isnan(x)) else float(x)
 
 
-def upsert_status(spark: SparkSession, batch: DataFrame, status_path: str, staging_root: str,
-                  batch_id: int) -> None:
-    """Replace the status rows of the runs in ``batch``; other runs are kept."""
-    batch = batch.select(*STATUS_COLUMNS)
-    if path_exists(spark, status_path):
-        current = spark.read.schema(STATUS_SCHEMA).parquet(status_path)
-        merged = current.join(batch.select("run_id"), "run_id", "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    staging = f"{staging_root}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(status_path)
+def append_status(batch: DataFrame, batch_id: int, status_path: str) -> None:
+    """Append the statuses a micro-batch updated, tagged with the batch id."""
+    batch.select(*STATUS_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        .write.mode("append").parquet(status_path)
 
 
 def start_training_monitor(spark: SparkSession, landing_path: str, runs: DataFrame, configs: DataFrame,
-                           status_path: str, checkpoint_path: str, staging_root: str,
+                           status_path: str, checkpoint_path: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the monitor over epoch-log files landing in ``landing_path``."""
     patience = runs.select("run_id", "config_id").join(
@@ -125,7 +118,7 @@ def start_training_monitor(spark: SparkSession, landing_path: str, runs: DataFra
         update_run, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_status(spark, batch, status_path, staging_root, batch_id)
+        append_status(batch, batch_id, status_path)
 
     writer = status.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path) \
         .outputMode("update")
@@ -134,7 +127,13 @@ def start_training_monitor(spark: SparkSession, landing_path: str, runs: DataFra
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:
-    return spark.read.schema(STATUS_SCHEMA).parquet(status_path).select(*STATUS_COLUMNS)
+    """Per run, the status appended by the latest micro-batch that updated it."""
+    if not path_exists(spark, status_path):
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    rows = spark.read.schema(f"{STATUS_SCHEMA}, batch_id bigint").parquet(status_path)
+    cols = [c for c in STATUS_COLUMNS if c != "run_id"]
+    latest = rows.groupBy("run_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
+    return latest.select("run_id", "s.*").select(*STATUS_COLUMNS)
 
 
 ship_by_value(__name__)
