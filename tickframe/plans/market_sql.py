@@ -161,3 +161,27 @@ rel AS (
 
 RELATIVE_FEATURES_SQL = _with_bars(f"""{_RELATIVE}
 SELECT * FROM rel WHERE COLUMNS(*) IS NOT NULL""")
+
+# Each instrument's bars against its listing period: bars outside it, and
+# weekdays that are not fixed-date holidays (1 Jan, 4 Jul, 25 Dec) without a bar.
+QUOTE_COVERAGE_SQL = _with_bars("""inst AS (SELECT upper(trim(symbol)) AS symbol, listed_on, delisted_on FROM instruments),
+per AS (SELECT symbol, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date FROM bars GROUP BY symbol),
+span AS (SELECT i.symbol, i.listed_on, i.delisted_on, p.n_bars, p.first_date, p.last_date,
+           greatest(coalesce(i.listed_on, p.first_date), p.first_date) AS d_from,
+           least(coalesce(i.delisted_on - 1, p.last_date), p.last_date) AS d_to
+         FROM inst i LEFT JOIN per p USING (symbol)),
+days AS (SELECT symbol, CAST(unnest(generate_series(d_from, d_to, INTERVAL 1 DAY)) AS DATE) AS date
+         FROM span WHERE d_from <= d_to),
+expected AS (SELECT * FROM days WHERE dayofweek(date) BETWEEN 1 AND 5
+             AND NOT ((month(date) = 1 AND day(date) = 1) OR (month(date) = 7 AND day(date) = 4)
+                      OR (month(date) = 12 AND day(date) = 25))),
+missing AS (SELECT e.symbol, count(*) AS m FROM expected e
+            WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = e.symbol AND b.date = e.date)
+            GROUP BY e.symbol),
+outside AS (SELECT b.symbol, count(*) FILTER (WHERE (i.listed_on IS NOT NULL AND b.date < i.listed_on)
+                                             OR (i.delisted_on IS NOT NULL AND b.date >= i.delisted_on)) AS o
+            FROM bars b JOIN inst i USING (symbol) GROUP BY b.symbol)
+SELECT s.symbol, CAST(coalesce(s.n_bars, 0) AS BIGINT) AS n_bars, s.first_date, s.last_date, s.listed_on,
+  s.delisted_on, CAST(coalesce(o.o, 0) AS BIGINT) AS bars_outside_listing,
+  CAST(coalesce(m.m, 0) AS BIGINT) AS missing_days
+FROM span s LEFT JOIN outside o USING (symbol) LEFT JOIN missing m USING (symbol)""")
