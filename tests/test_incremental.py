@@ -31,3 +31,21 @@ def test_merging_the_same_files_again_changes_nothing(spark, small_dir, tmp_path
     assert changed.count() == 0
     after = incremental.read_bars_table(spark, path).toPandas()
     assert_frames_match(after[before.columns], before, ["symbol", "date"])
+
+
+def test_compaction_keeps_the_current_view(spark, small_dir, tmp_path):
+    from tickframe.sources import tables
+
+    files = tables.quote_files(spark, small_dir)
+    lines = tables.quote_lines(spark, small_dir)
+    t = sorted(r[0] for r in files.select(F.col("received_at").cast("double")).collect())
+    early = files.where(F.col("received_at").cast("double") <= t[len(t) // 2])
+    path, log = str(tmp_path / "bars"), str(tmp_path / "log")
+    incremental.build_bars_table(spark, lines.join(early.select("file_id"), "file_id", "left_semi"), early, path, log)
+    incremental.merge_files(spark, lines, files, path, log, str(tmp_path / "staging"))
+    incremental.compact_bars_table(spark, path, str(tmp_path / "compact"))
+    before = incremental.read_bars_table(spark, path).toPandas()
+    after = incremental.read_bars_table(spark, str(tmp_path / "compact")).toPandas()
+    assert_frames_match(after[before.columns], before, ["symbol", "date"])
+    assert_frames_match(before[market.load_bars(spark, small_dir).columns].drop(columns=[]),
+                        market.load_bars(spark, small_dir).toPandas(), ["symbol", "date"])

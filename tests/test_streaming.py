@@ -59,3 +59,15 @@ def test_training_monitor_matches_the_replay(spark, tmp_path):
     assert got[2].last_logged_at == T0 + dt.timedelta(minutes=9)
     # A first epoch without a loss already exhausts a patience of 1.
     assert training_monitor.replay_early_stopping(np.array([1, 2]), np.array([np.nan, 1.0]), 1) == (2, 1, None, None)
+
+
+def test_compacted_stream_table_reads_the_same(spark, tmp_path):
+    root = str(tmp_path)
+    _land(spark, [(1, "AAA", HEADER, T0, 2, "2024-01-02,1,1,1,1,1"),
+                  (2, "AAA", HEADER, T0 + dt.timedelta(days=1), 2, "2024-01-02,2,2,2,2,2")], f"{root}/landing")
+    quote_ingest.start_quote_ingest(spark, f"{root}/landing", f"{root}/bars", f"{root}/bad",
+                                    f"{root}/chk").awaitTermination()
+    quote_ingest.compact_ingested_bars(spark, f"{root}/bars", f"{root}/compact")
+    a = sorted(map(tuple, quote_ingest.read_ingested_bars(spark, f"{root}/bars").collect()))
+    b = sorted(map(tuple, quote_ingest.read_ingested_bars(spark, f"{root}/compact").collect()))
+    assert a == b and a[0][5] == 2.0

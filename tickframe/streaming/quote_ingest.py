@@ -75,3 +75,15 @@ def read_bad_lines(spark: SparkSession, errors_path: str) -> DataFrame:
     if not path_exists(spark, errors_path):
         return spark.createDataFrame([], ERRORS_SCHEMA).drop("batch_id")
     return spark.read.schema(ERRORS_SCHEMA).parquet(errors_path).drop("batch_id").distinct()
+
+
+def compact_ingested_bars(spark: SparkSession, bars_path: str, out_path: str) -> None:
+    """Write the current view of an ingested bars table to a new folder.
+
+    Appending candidates keeps every micro-batch's rows; from time to time the
+    reduced view is written once to ``out_path`` (which must not exist yet),
+    and the stream can be pointed at the compact copy. Nothing is removed.
+    """
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(bars_path)
+    (winning_bars(rows).repartition("symbol").sortWithinPartitions("symbol", "date")
+     .write.mode("errorifexists").partitionBy("symbol").parquet(out_path))
