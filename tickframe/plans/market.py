@@ -24,16 +24,33 @@ def _fingerprint_path(bars_path: str) -> str:
     return f"{bars_path}/_source"
 
 
+def _parser_digest() -> str:
+    """Digest of the code that turns quote lines into bars: a table written by
+    other parsing rules never counts as current."""
+    import hashlib
+    import inspect
+
+    from tickframe.functions import columns
+
+    text = inspect.getsource(quotes) + inspect.getsource(columns)
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def _source_marker(spark: SparkSession, data_dir: str) -> str:
+    return f"{tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)}:{_parser_digest()}"
+
+
 def current_bars_table(spark: SparkSession, data_dir: str) -> str | None:
     """The newest complete bars table written from exactly the quote files now in
-    ``data_dir`` (same paths, sizes and modification times), if any."""
+    ``data_dir`` (same paths, sizes and modification times) by the same parsing
+    code, if any."""
     fingerprint = None
     for run in reversed(list_dirs(spark, table_root(spark, data_dir, "bars"))):
         marker = _fingerprint_path(run)
         if not path_exists(spark, marker):
             continue
         if fingerprint is None:
-            fingerprint = tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)
+            fingerprint = _source_marker(spark, data_dir)
         if spark.read.text(marker).first()[0] == fingerprint:
             return run
     return None
@@ -79,7 +96,7 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     only read, and a marker of the input files is written last so that
     readers use the table only once it is complete.
     """
-    source = tables.input_fingerprint(spark, data_dir, tables.QUOTE_TABLES)
+    source = _source_marker(spark, data_dir)
     bars_path = output_path(spark, data_dir, "bars")
     parsed = _parsed(spark, data_dir).persist()
     try:
