@@ -9,8 +9,20 @@ KEYS = ("symbol",)
 
 
 def with_index(df: DataFrame, keys=KEYS, order: str = "date", name: str = "idx") -> DataFrame:
-    """0-based position of each row within its series in ``order``."""
-    return df.withColumn(name, (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).cast("bigint"))
+    """0-based position of each row within its series in ``order`` (a date).
+
+    Rows are numbered within (series, year) and offset by the sizes of the
+    series' earlier years, a small table; no step holds a whole series.
+    """
+    keys = list(keys)
+    d = df.withColumn("__yr", F.year(order))
+    d = d.withColumn("__p", F.row_number().over(Window.partitionBy(*keys, "__yr").orderBy(order)) - 1)
+    sizes = d.groupBy(*keys, "__yr").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__yr").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return (d.join(sizes, [*keys, "__yr"])
+            .withColumn(name, (F.col("__start") + F.col("__p")).cast("bigint"))
+            .drop("__yr", "__p", "__start"))
 
 
 def head_tail(df: DataFrame, k: int, keys=KEYS, order: str = "date", last: bool = False,
@@ -47,20 +59,13 @@ def blocked(df: DataFrame, fn, before: int, after: int = 0, keys=KEYS, order: st
     if block_rows < before + after + 1:
         raise ValueError("a block must be longer than the context it needs")
     keys = list(keys)
-    d = df.withColumn("__yr", F.year(order))
-    wy = Window.partitionBy(*keys, "__yr").orderBy(order)
-    d = d.withColumn("__p", F.row_number().over(wy) - 1)
-    sizes = d.groupBy(*keys, "__yr").agg(F.count(F.lit(1)).alias("__n"))
-    ws = Window.partitionBy(*keys).orderBy("__yr").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("__start", F.coalesce(F.sum("__n").over(ws), F.lit(0))).drop("__n")
-    d = d.join(sizes, [*keys, "__yr"]).withColumn("__g", F.col("__start") + F.col("__p"))
+    d = with_index(df, keys, order, "__g")
     home = F.floor(F.col("__g") / block_rows)
     offset = F.col("__g") - home * block_rows
     targets = F.array(
         F.struct(home.alias("__blk"), F.lit(True).alias("__own")),
         F.when(offset >= block_rows - before, F.struct((home + 1).alias("__blk"), F.lit(False).alias("__own"))),
         F.when((offset < after) & (home > 0), F.struct((home - 1).alias("__blk"), F.lit(False).alias("__own"))))
-    copies = d.select("*", F.inline(F.filter(targets, lambda t: t.isNotNull()))) \
-        .drop("__yr", "__p", "__start", "__g")
+    copies = d.select("*", F.inline(F.filter(targets, lambda t: t.isNotNull()))).drop("__g")
     out = fn(copies, [*keys, "__blk"])
     return out.where("__own").drop("__blk", "__own")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.shipping import ship_by_value
 from tickframe.functions.columns import div, normal_quantile, pair_corr
-from tickframe.operators.series import BLOCK_ROWS, blocked
+from tickframe.operators.series import BLOCK_ROWS, blocked, with_index
 
 KEYS = ("symbol",)
 TRADING_DAYS = 252
@@ -214,9 +214,9 @@ def price_volume_regression(bars: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def with_position(df: DataFrame, keys=KEYS, order: str = "date") -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumns({"idx": F.row_number().over(w) - 1,
-                           "n_rows": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+    """Rows with their 0-based position ``idx`` and their series' row count ``n_rows``."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    return with_index(df, keys, order).join(counts, list(keys))
 
 
 def price_trend(bars: DataFrame, keys=KEYS) -> DataFrame:
