@@ -155,3 +155,17 @@ def test_correlations_are_null_for_constant_columns(spark):
     assert len(got) == 36
     assert got[("open", "high")] is None and got[("volume", "volume")] is None
     assert got[("high", "high")] == 1.0 and got[("high", "returns")] == got[("returns", "high")]
+
+
+def test_value_ranks_are_exact_across_many_tasks(spark):
+    rng = np.random.default_rng(12)
+    rows = [("AAA", D0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(rng.normal(0, 1, 3000))]
+    rows += [("BBB", D0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(rng.integers(0, 5, 40))]
+    df = spark.createDataFrame(rows, RETS_SCHEMA).repartition(9)
+    got = stats.value_ranks(df, "returns").collect()
+    for sym in ("AAA", "BBB"):
+        mine = sorted((r.i, r.returns) for r in got if r.symbol == sym)
+        vals = sorted(r[2] for r in rows if r[0] == sym)
+        assert [i for i, _ in mine] == list(range(1, len(vals) + 1))
+        assert [v for _, v in mine] == vals
+        assert {r.m for r in got if r.symbol == sym} == {len(vals)}

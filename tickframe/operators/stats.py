@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.shipping import ship_by_value
 from tickframe.functions.columns import div, normal_quantile, pair_corr
 from tickframe.operators.series import BLOCK_ROWS, blocked, with_index
+from tickframe.session import materialize
 
 KEYS = ("symbol",)
 TRADING_DAYS = 252
@@ -140,12 +141,33 @@ def normal_fit_curve(rets: DataFrame, points: int = 100, keys=KEYS, r: str = "re
     return g.select(*keys, F.col("i").cast("int").alias("i"), "x", pdf.alias("pdf"))
 
 
+def value_ranks(df: DataFrame, value: str, keys=KEYS) -> DataFrame:
+    """Rank ``i`` (1-based, ascending ``value``) within each series, and its size ``m``.
+
+    A range-partitioned sort spreads even one huge series over many tasks;
+    each task numbers its rows in order, and a small table of per-task counts
+    gives every task's offset within its series.
+    """
+    keys = list(keys)
+    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Checkpointed once numbered: the counts and the rows must see the same
+    # partition bounds and ids, which a recomputation need not reproduce.
+    srt = materialize(df.repartitionByRange(int(parts), *keys, value).sortWithinPartitions(*keys, value)
+                      .withColumns({"__pid": F.spark_partition_id(), "__id": F.monotonically_increasing_id()}))
+    counts = srt.groupBy(*keys, "__pid").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    counts = counts.withColumns({"__off": F.coalesce(F.sum("__n").over(before), F.lit(0)),
+                                 "m": F.sum("__n").over(whole)})
+    out = srt.join(counts.select(*keys, "__pid", "__first", "__off", "m"), [*keys, "__pid"])
+    return out.withColumn("i", (F.col("__id") - F.col("__first") + F.col("__off") + 1).cast("int")) \
+        .drop("__pid", "__id", "__first", "__off")
+
+
 def qq_points(rets: DataFrame, keys=KEYS, r: str = "returns") -> DataFrame:
     """Normal QQ points (Filliben plotting positions) and their least-squares line."""
     valid = rets.where(F.col(r).isNotNull()).select(*keys, F.col(r).alias("sample"))
-    w = Window.partitionBy(*keys).orderBy("sample")
-    ranked = valid.withColumns({"i": F.row_number().over(w),
-                                "m": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+    ranked = value_ranks(valid, "sample", keys)
     m = F.col("m").cast("double")
     last = F.pow(F.lit(0.5), 1.0 / m)
     p = (F.when(F.col("i") == F.col("m"), last)
