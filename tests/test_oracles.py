@@ -17,6 +17,7 @@ CASES = [
     (market.read_two_header_quotes, quotes.READ_TWO_HEADER_QUOTES_SQL, ["file_id", "line_no"]),
     (market.order_series, market_sql.ORDER_SERIES_SQL, ["symbol", "date"]),
     (market.quote_coverage, market_sql.QUOTE_COVERAGE_SQL, ["symbol"]),
+    (market.vendor_restatements, market_sql.VENDOR_RESTATEMENTS_SQL, ["symbol", "vendor"]),
     (market.latest_bars, market_sql.LATEST_BARS_SQL, ["symbol", "rank"]),
     (market.simple_returns, market_sql.SIMPLE_RETURNS_SQL, ["symbol", "date"]),
     (market.log_returns, market_sql.LOG_RETURNS_SQL, ["symbol", "date"]),

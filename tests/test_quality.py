@@ -57,3 +57,23 @@ def test_blocked_windows_equal_whole_series(spark):
     for k, r in whole.items():
         for c in ind.RELATIVE_COLUMNS:
             assert got[k][c] == r[c], (k, c)
+
+
+def test_vendor_restatements_against_a_direct_count(spark):
+    from tickframe.operators.quality import vendor_restatements
+    from tickframe.sources import quotes
+
+    header = "Date,Open,High,Low,Close,Volume"
+    t0 = dt.datetime(2024, 3, 1)
+    # Made-up deliveries: vendor A first, vendor B restates one date and repeats another.
+    files = spark.createDataFrame([(1, "AAA", header, t0), (2, "AAA", header, t0 + dt.timedelta(days=1))],
+                                  "file_id bigint, symbol string, header string, received_at timestamp")
+    lines = spark.createDataFrame([(1, 2, "2024-01-02,1,1,1,10,1"), (1, 3, "2024-01-03,1,1,1,20,1"),
+                                   (1, 4, "2024-01-04,1,1,1,30,1"), (2, 2, "2024-01-03,1,1,1,22,1"),
+                                   (2, 3, "2024-01-04,1,1,1,30,1")], "file_id bigint, line_no int, line string")
+    vendors = spark.createDataFrame([(1, "vendor_a"), (2, "vendor_b")], "file_id bigint, vendor string")
+    parsed = quotes.parse_lines(lines, files)
+    got = {r.vendor: r for r in vendor_restatements(parsed, vendors, quotes.current_bars(parsed)).collect()}
+    assert (got["vendor_a"].n_dates, got["vendor_a"].n_restated) == (3, 1)
+    assert abs(got["vendor_a"].max_rel_change - (20 / 22 - 1) * -1) < 1e-12
+    assert (got["vendor_b"].n_dates, got["vendor_b"].n_restated, got["vendor_b"].max_rel_change) == (2, 0, None)

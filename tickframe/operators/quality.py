@@ -45,3 +45,28 @@ def listing_coverage(bars: DataFrame, instruments: DataFrame, holidays=DEFAULT_H
         "listed_on", "delisted_on",
         F.coalesce("bars_outside_listing", F.lit(0)).cast("bigint").alias("bars_outside_listing"),
         F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"))
+
+
+def vendor_restatements(parsed: DataFrame, vendors: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per symbol and vendor: dates the vendor delivered and how many of them the
+    current bars state differently, with the largest relative change of the close.
+
+    ``parsed`` are parsed quote lines, ``vendors`` maps file_id to vendor and
+    ``bars`` are the current bars. A vendor's view of a date is its own latest
+    line for it (same order as the cleaning job). Everything is keyed by
+    (symbol, vendor, date) and aggregated map-side; no pairs of lines are formed.
+    """
+    good = parsed.where(F.col("reason").isNull()).join(vendors, "file_id")
+    vals = F.struct("open", "high", "low", "close", "volume")
+    rank = F.struct("received_at", "file_id", "line_no")
+    views = good.groupBy("symbol", "vendor", "date").agg(F.max_by(vals, rank).alias("mine"))
+    cur = bars.select("symbol", "date", F.struct("open", "high", "low", "close", "volume").alias("now"))
+    joined = views.join(cur, ["symbol", "date"])
+    differs = ((F.col("mine.open") != F.col("now.open")) | (F.col("mine.high") != F.col("now.high"))
+               | (F.col("mine.low") != F.col("now.low")) | (F.col("mine.close") != F.col("now.close"))
+               | (F.col("mine.volume") != F.col("now.volume")))
+    change = F.abs(F.try_divide(F.col("mine.close"), F.col("now.close")) - 1)
+    return joined.groupBy("symbol", "vendor").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count_if(differs).cast("bigint").alias("n_restated"),
+        F.max(F.when(differs, change)).alias("max_rel_change"))

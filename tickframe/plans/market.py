@@ -252,3 +252,12 @@ def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickframe.operators.quality import listing_coverage
 
     return listing_coverage(load_bars(spark, data_dir), tables.read_table(spark, data_dir, "instruments"))
+
+
+def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: per symbol and vendor, delivered dates whose values the
+    current bars state differently, and the largest relative change of the close."""
+    from tickframe.operators.quality import vendor_restatements as restatements
+
+    vendors = tables.read_table(spark, data_dir, "quote_files").select("file_id", "vendor")
+    return restatements(_parsed(spark, data_dir), vendors, load_bars(spark, data_dir))

@@ -7,7 +7,7 @@ trailing k-row aggregate is NULL until k values exist.
 
 from __future__ import annotations
 
-from tickframe.sources.quotes import CLEAN_QUOTES_SQL
+from tickframe.sources.quotes import CLEAN_QUOTES_SQL, PARSED_LINES_SQL
 
 
 def _with_bars(body: str) -> str:
@@ -185,3 +185,17 @@ SELECT s.symbol, CAST(coalesce(s.n_bars, 0) AS BIGINT) AS n_bars, s.first_date,
   s.delisted_on, CAST(coalesce(o.o, 0) AS BIGINT) AS bars_outside_listing,
   CAST(coalesce(m.m, 0) AS BIGINT) AS missing_days
 FROM span s LEFT JOIN outside o USING (symbol) LEFT JOIN missing m USING (symbol)""")
+
+# Per symbol and vendor: each vendor's latest line per date against the current bar.
+VENDOR_RESTATEMENTS_SQL = PARSED_LINES_SQL + f""",
+good AS (SELECT c.*, f.vendor FROM classified c JOIN quote_files f USING (file_id) WHERE c.reason IS NULL),
+views AS (SELECT symbol, vendor, date, arg_max(v, (received_at, file_id, line_no)) AS mine
+          FROM good GROUP BY symbol, vendor, date),
+cur AS ({CLEAN_QUOTES_SQL}),
+j AS (SELECT views.*, cur.open, cur.high, cur.low, cur.close, cur.volume,
+        (mine[1] <> cur.open OR mine[2] <> cur.high OR mine[3] <> cur.low OR mine[4] <> cur.close
+         OR mine[5] <> cur.volume) AS differs
+      FROM views JOIN cur USING (symbol, date))
+SELECT symbol, vendor, count(*) AS n_dates, count(*) FILTER (WHERE differs) AS n_restated,
+  max(CASE WHEN differs THEN abs(mine[4] / nullif(close, 0) - 1) END) AS max_rel_change
+FROM j GROUP BY symbol, vendor"""

@@ -141,8 +141,8 @@ def two_header_rows(parsed: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the parser returns, over views named
 # quote_files and quote_lines; they test the Spark jobs with an independent
-# engine. _PARSED_SQL classifies every line; the statements below select from it.
-_PARSED_SQL = r"""
+# engine. PARSED_LINES_SQL classifies every line; the statements below select from it.
+PARSED_LINES_SQL = r"""
 WITH layout AS (
   SELECT file_id, symbol, received_at, starts_with(header, 'Price,') AS two_header,
          list_transform(string_split(header, ','), lambda x: trim(x)) AS hf
@@ -183,7 +183,7 @@ classified AS (
     END AS reason
   FROM typed)"""
 
-CLEAN_QUOTES_SQL = _PARSED_SQL + r""",
+CLEAN_QUOTES_SQL = PARSED_LINES_SQL + r""",
 good AS (SELECT * FROM classified WHERE reason IS NULL)
 SELECT symbol, date,
   arg_max(v[1], (received_at, file_id, line_no)) AS open,
@@ -195,11 +195,11 @@ SELECT symbol, date,
 FROM good GROUP BY symbol, date
 """
 
-QUOTE_LINE_ERRORS_SQL = _PARSED_SQL + r"""
+QUOTE_LINE_ERRORS_SQL = PARSED_LINES_SQL + r"""
 SELECT file_id, line_no, symbol, reason FROM classified WHERE reason IS NOT NULL AND reason <> 'header'
 """
 
-READ_TWO_HEADER_QUOTES_SQL = _PARSED_SQL + r"""
+READ_TWO_HEADER_QUOTES_SQL = PARSED_LINES_SQL + r"""
 SELECT file_id, line_no, symbol, date, v[1] AS open, v[2] AS high, v[3] AS low, v[4] AS close, v[5] AS volume
 FROM classified WHERE two_header AND reason IS NULL
 """
