@@ -128,7 +128,8 @@ def direction_accuracy(aligned: DataFrame) -> DataFrame:
 def baseline_metrics(bars: DataFrame) -> DataFrame:
     """Naive price forecasts per symbol: the previous close, and a forecast of 0.
 
-    The zero forecast's R² is reported as 0, as the project does.
+    The zero forecast's R² is reported as 0 by convention: a price of 0 is a
+    yardstick, not a model to be scored.
     """
     w = Window.partitionBy("symbol").orderBy("date")
     rows = bars.select("symbol", "close", F.lag("close").over(w).alias("prev"))
