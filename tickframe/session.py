@@ -54,18 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting must be provided: a machine-local folder would not survive the
     loss of the machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tickframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -122,6 +119,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder in shared storage and read it back.
+
+    Like ``materialize`` this computes a step once and cuts its lineage; the
+    Parquet copy is compressed and later readers prune its columns. The folder
+    is new for each call, so no earlier result is touched.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tickframe/steps/{label}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
