@@ -178,12 +178,14 @@ def difference_pairs(spokes: DataFrame, percent: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("hub", "set_id").orderBy(F.coalesce("nodes", F.lit(1)), "token"))
     overlap = F.floor((F.col("differs") + c * (F.col("hub_size") - F.col("n_shingles"))) / 2 - 1e-9) + 1
     ranked = rows.join(counts, ["hub", "token"], "left").withColumn("place", place).where(F.col("nodes").isNotNull())
-    ranked = ranked.select("hub", "token", "set_id", "n_shingles", "linked",
+    ranked = ranked.select("hub", "token", "set_id", "n_shingles", "differs", "place", "linked",
                            (F.col("place") <= F.col("differs") - overlap + 1).alias("first"))
-    a = ranked.where("NOT linked").toDF("hub", "token", "a", "a_size", "a_linked", "a_first")
-    b = ranked.where("first").toDF("hub", "token", "b", "b_size", "b_linked", "b_first")
-    # The bound holds for both sides of a pair in which neither links to the hub.
-    near = (F.col("a") != F.col("b")) & (F.col("b_linked") | F.col("a_first")) & fits("a_size", "b_size", percent)
+    a = ranked.where("NOT linked").toDF("hub", "token", "a", "a_size", "a_differs", "a_place", "a_linked", "a_first")
+    b = ranked.where("first").toDF("hub", "token", "b", "b_size", "b_differs", "b_place", "b_linked", "b_first")
+    # After their first common n-gram, both differences must have enough left for the overlap.
+    left = 1 + F.least(F.col("a_differs") - F.col("a_place"), F.col("b_differs") - F.col("b_place"))
+    needed = (F.col("a_differs") + F.col("b_differs") - c * (F.col("a_size") + F.col("b_size"))) / 2 - 1e-9
+    near = (F.col("a") != F.col("b")) & (left >= needed) & fits("a_size", "b_size", percent)
     return a.join(b, ["hub", "token"]).where(near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
