@@ -100,6 +100,8 @@ def repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
         anchors, keys, new = anchors[distinct], keys[distinct], new[distinct]
         # One document speaks for each anchor; the others are known to repeat.
         many = np.r_[~new[1:], False] & new
+        order = np.argsort(keys)  # equal keys side by side take less room in the shuffle
+        anchors, keys, new, many = anchors[order], keys[order], new[order], many[order]
         group = np.where(new, anchors % np.uint64(groups), np.uint64(groups) + anchors % np.uint64(groups)).astype(np.int64)
         return by_group(group, {"anchors": anchors.view(np.int64), "keys": keys, "many": many.astype(np.int64)})
 

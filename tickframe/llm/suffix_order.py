@@ -23,17 +23,27 @@ def rises(text: np.ndarray) -> np.ndarray:
     return up
 
 
+def next_bytes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The eight characters from each place on as one number; zeros follow the end."""
+    padded = np.r_[text, np.zeros(depth + 16, np.uint8)].astype(np.uint64)
+    joined = padded[:-7].copy()
+    for k in range(1, 8):
+        joined <<= np.uint64(8)
+        joined |= padded[k:len(padded) - 7 + k]
+    return joined
+
+
 def sort_directly(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
     """``places`` in the order of their suffixes' first ``depth`` characters."""
-    padded = np.r_[text, np.zeros(depth + 8, np.uint8)]
+    ahead = next_bytes(text, depth)
     rank = np.zeros(len(places), np.uint64)
     done = 0
     while done < depth and len(places):
         # As many characters as fit beside the rank of what is sorted so far.
-        room = min(8, (64 - int(rank.max()).bit_length()) // 8, depth - done)
-        key = rank
-        for k in range(done, done + room):
-            key = (key << np.uint64(8)) | padded[places + k]
+        room = min(8, (64 - int(rank[-1]).bit_length()) // 8)
+        key = ahead[places + done] >> np.uint64(64 - 8 * room)
+        if done:
+            key |= rank << np.uint64(8 * room)
         order = np.argsort(key)
         places, key = places[order], key[order]
         rank = np.r_[np.uint64(0), np.cumsum(key[1:] != key[:-1], dtype=np.uint64)]
@@ -83,10 +93,11 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Length of the prefix that each suffix shares with the one before it, up to ``depth``."""
-    padded = np.r_[text, np.zeros(depth, np.uint8)]
+    ahead = next_bytes(text, depth)
     shared = np.zeros(len(order), np.int64)
     alive = np.arange(1, len(order))
-    for k in range(depth):
-        alive = alive[padded[order[alive] + k] == padded[order[alive - 1] + k]]
-        shared[alive] += 1
-    return shared
+    for done in range(0, depth, 8):
+        differs = ahead[order[alive] + done] ^ ahead[order[alive - 1] + done]
+        shared[alive] += sum((differs < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(8))
+        alive = alive[differs == 0]
+    return np.minimum(shared, depth)
