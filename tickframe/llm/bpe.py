@@ -35,6 +35,8 @@ ship_by_value(__name__)
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A task forgets its encoded words beyond this many, which bounds its memory.
 CACHED_WORDS = 400_000
+SHORT_WORD = 200        # bytes up to which a plain search for the next merge is fastest
+NO_MERGE = 1 << 62
 
 
 def byte_symbols() -> dict[str, int]:
@@ -69,39 +71,54 @@ class Vocabulary:
         self.merges = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+            self.merges[ids[left], ids[right]] = rank << 32 | ids[left + right]
+        self.table = table_of([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)])
         # Greedy matching may only propose tokens that merging can reach.
         self.whole = {value: ids[token] for token, value in raw.items()
                       if self.merge(value) == [ids[token]]}
-        self.longest = max(map(len, self.whole))
+        # The longest token that starts with two given bytes.
+        self.reach: dict[bytes, int] = {}
+        for value in self.whole:
+            self.reach[value[:2]] = max(len(value), self.reach.get(value[:2], 1))
 
     def merge(self, word: bytes) -> list[int]:
         """Exact BPE: join the pair of lowest rank, leftmost first, until none is left."""
         tokens = [self.byte_ids[b] for b in word]
-        if len(tokens) < 2:
-            return tokens
         merges, end = self.merges, len(tokens)
+        if end <= SHORT_WORD:
+            find = merges.get
+            found = [find(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
+            while found and (best := min(found)) != NO_MERGE:
+                i = found.index(best)
+                tokens[i:i + 2] = [best & 0xFFFFFFFF]
+                del found[i]
+                if i:
+                    found[i - 1] = find((tokens[i - 1], tokens[i]), NO_MERGE)
+                if i < len(found):
+                    found[i] = find((tokens[i], tokens[i + 1]), NO_MERGE)
+            return tokens
+        # A queue keeps long words from taking time with the square of their length.
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = [(*merges[pair], i, pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]
+        queue = [(merges[pair], i, pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]
         heapq.heapify(queue)
         while queue:
-            _, joined, i, pair = heapq.heappop(queue)
+            best, i, pair = heapq.heappop(queue)
             j = after[i]
             if j >= end or (tokens[i], tokens[j]) != pair:
                 continue
-            tokens[i], tokens[j] = joined, -1
+            tokens[i], tokens[j] = best & 0xFFFFFFFF, -1
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
             for a, b in ((before[i], i), (i, k)):
                 if a >= 0 and b < end and (tokens[a], tokens[b]) in merges:
-                    heapq.heappush(queue, (*merges[tokens[a], tokens[b]], a, (tokens[a], tokens[b])))
+                    heapq.heappush(queue, (merges[tokens[a], tokens[b]], a, (tokens[a], tokens[b])))
         return [t for t in tokens if t >= 0]
 
     def longest_match(self, word: bytes) -> list[int]:
-        whole, found, i, n = self.whole, [], 0, len(word)
+        whole, reach, found, i, n = self.whole, self.reach, [], 0, len(word)
         while i < n:
-            for j in range(min(n, i + self.longest), i, -1):
+            for j in range(min(n, i + reach.get(word[i:i + 2], 1)), i, -1):
                 token = whole.get(word[i:j])
                 if token is not None:
                     found.append(token)
@@ -188,8 +205,7 @@ class Encoder:
 
 def decode_rows(vocabulary: Vocabulary, tokens: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The text of each row of tokens; bytes that are no UTF-8 become U+FFFD."""
-    table, starts = table_of([vocabulary.bytes_of.get(i, b"") for i in range(max(vocabulary.bytes_of) + 1)])
-    chars, ends = gather(table, starts, tokens)
+    chars, ends = gather(*vocabulary.table, tokens)
     edges = np.r_[0, ends][offsets]
     joined = chars.tobytes()
     return [joined[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]

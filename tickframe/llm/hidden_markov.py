@@ -105,10 +105,10 @@ class Model:
 
     @classmethod
     def from_counts(cls, first: np.ndarray, follow: np.ndarray, emit: np.ndarray) -> Model:
-        """Normalised counts; each state shares half of one pass of mean use as smoothing."""
+        """Normalised counts. A tenth of each state's words, and 200 more, are drawn by their overall frequency."""
         use = emit.sum(1, keepdims=True)
         share = (use + 0.5) / (use.sum() + 0.5 * len(use))
-        emit = emit + 2.0 * share
+        emit = emit + (0.1 * emit.sum(0) + 200) * share
         first, follow = first + 0.1, follow + 0.1
         return cls(first / first.sum(), follow / follow.sum(1, keepdims=True), emit / emit.sum(0))
 
