@@ -74,9 +74,13 @@ def parse_day(field: str | Column) -> Column:
     return F.coalesce(iso, us)
 
 
-def safe_corr(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Pearson correlation from co-moment sums; NULL if either side is constant."""
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+def varies(value: Column) -> Column:
+    """Aggregate: whether a column has two different values.
+
+    Merged partial variances of a constant column can come out just above 0,
+    so a variance does not tell.
+    """
+    return F.min(value) < F.max(value)
 
 
 def pair_corr(a: str | Column, b: str | Column) -> Column:
@@ -86,7 +90,8 @@ def pair_corr(a: str | Column, b: str | Column) -> Column:
     correlation is assembled from the regression sums instead.
     """
     a, b = col_(a), col_(b)
-    return safe_corr(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a))
+    both = varies(F.when(b.isNotNull(), a)) & varies(F.when(a.isNotNull(), b))
+    return F.when(both, F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))))
 
 
 # Coefficients of Wichura's algorithm AS 241 (PPND16) for the inverse of the

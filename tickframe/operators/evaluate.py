@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import div
+from tickframe.functions.columns import varies, div
 
 
 def current_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def error_metrics(df: DataFrame, group: list[str], y_true: str = "y_true", y_pre
         F.avg(e * e).alias("mse"),
         F.avg(F.abs(e)).alias("mae"),
         F.sum(e * e).alias("_sse"),
-        (F.var_pop(y_true) * F.count(F.lit(1))).alias("_sst"))
+        F.when(varies(F.col(y_true)), F.var_pop(y_true) * F.count(F.lit(1))).otherwise(0.0).alias("_sst"))
     r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("_sse") / F.col("_sst")))
     out = agg.select(*group, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.shipping import ship_by_value
-from tickframe.functions.columns import div, normal_quantile, pair_corr
+from tickframe.functions.columns import varies, div, normal_quantile, pair_corr
 from tickframe.operators.series import BLOCK_ROWS, blocked, with_index
 from tickframe.session import materialize
 
@@ -45,12 +45,13 @@ def return_stats(rets: DataFrame, keys=KEYS, r: str = "returns",
     out = rets.groupBy(*keys).agg(
         F.count(r).alias("n_returns"),
         F.avg(r).alias("mean_return"),
-        F.stddev_samp(r).alias("std_return"))
+        F.stddev_samp(r).alias("std_return"),
+        varies(F.col(r)).alias("_varies"))
     return out.withColumns({
         "annual_return": F.col("mean_return") * float(periods_per_year),
         "annual_volatility": F.col("std_return") * root,
-        "sharpe": F.when(F.col("std_return") > 0, div("mean_return", "std_return") * root),
-    })
+        "sharpe": F.when(F.col("_varies"), div("mean_return", "std_return") * root),
+    }).drop("_varies")
 
 
 def return_moments(rets: DataFrame, keys=KEYS, r: str = "returns") -> DataFrame:
@@ -136,7 +137,7 @@ def normal_fit_curve(rets: DataFrame, points: int = 100, keys=KEYS, r: str = "re
     g = s.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / float(points - 1)
     g = g.withColumn("x", x)
-    pdf = F.when(F.col("s") > 0, F.exp(-F.pow(F.col("x") - F.col("mu"), 2) / (2 * F.col("s") * F.col("s")))
+    pdf = F.when(F.col("lo") < F.col("hi"), F.exp(-F.pow(F.col("x") - F.col("mu"), 2) / (2 * F.col("s") * F.col("s")))
                  / (F.col("s") * math.sqrt(2 * math.pi)))
     return g.select(*keys, F.col("i").cast("int").alias("i"), "x", pdf.alias("pdf"))
 
@@ -224,11 +225,11 @@ def correlation_matrix(rets: DataFrame, columns=CORRELATION_COLUMNS, keys=KEYS)
 def line_fit(df: DataFrame, y: str, x: Column, keys=KEYS) -> DataFrame:
     """Least-squares line y = slope * x + intercept; NULL when x does not vary."""
     d = df.select(*keys, F.col(y).alias("_y"), x.alias("_x"))
-    varies = F.regr_sxx("_y", "_x") > 0
+    changes = varies(F.when(F.col("_y").isNotNull(), F.col("_x")))
     return d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.when(varies, F.regr_slope("_y", "_x")).alias("slope"),
-        F.when(varies, F.regr_intercept("_y", "_x")).alias("intercept"))
+        F.when(changes, F.regr_slope("_y", "_x")).alias("slope"),
+        F.when(changes, F.regr_intercept("_y", "_x")).alias("intercept"))
 
 
 def price_volume_regression(bars: DataFrame, keys=KEYS) -> DataFrame:
@@ -306,7 +307,8 @@ def price_kde(bars: DataFrame, points: int = 100, keys=KEYS) -> DataFrame:
     """
     s = bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("close").alias("s"),
                                 F.min("close").alias("lo"), F.max("close").alias("hi"))
-    s = s.where(F.col("n") >= 2).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
+    width = F.col("s") * F.pow(F.col("n").cast("double"), -0.2)
+    s = s.where(F.col("n") >= 2).withColumn("h", F.when(F.col("lo") < F.col("hi"), width).otherwise(0.0))
     grid = s.select(*keys, "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
                     "lo", "hi")
     grid = grid.withColumn("x", F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / float(points - 1))

@@ -159,7 +159,7 @@ def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                  ).alias("tensors"),
                          F.to_json(F.struct("config", F.lit(cfg["seq_len"]).alias("seq_len"))).alias("metadata"))
     ms.write_models(models, output_path(spark, data_dir, "models/fit_per_series"))
-    return hist.select("symbol", "config", F.lit(1).alias("epoch"), "train_loss", "val_loss")
+    return hist.select("symbol", "config", F.lit("ridge").alias("model"), F.lit(1).alias("epoch"), "train_loss", "val_loss")
 
 
 def _window_forecasts(scored: DataFrame, split: DataFrame, label_scaler: DataFrame, label: str,
@@ -195,7 +195,9 @@ def _fitted_default(split: DataFrame, alpha: float, run_base: str) -> DataFrame:
 
 
 def _evaluate(al: DataFrame, config_name: str, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    card = forecasting.scorecard(al.withColumn("config", F.lit(config_name)))
+    # Rows of the default fit say so; only saved networks carry the configuration's name.
+    fitted = F.col("run_id") == F.xxhash64(F.lit(name), F.col("symbol"))
+    card = forecasting.scorecard(al.withColumn("config", F.when(fitted, F.lit("ridge")).otherwise(F.lit(config_name))))
     path = output_path(spark, data_dir, f"forecast_jobs/{name}")
     card.write.mode(replace_mode(path)).parquet(path)
     return spark.read.parquet(path)

@@ -26,18 +26,8 @@ BAR_COLUMNS = ("open", "high", "low", "close", "volume")
 BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, "
                "close double, volume double, file_id bigint")
 
-# Fields per line that the parser keeps; every layout has at most seven.
-_FIELD_SLOTS = 10
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(_FIELD_SLOTS))
-_CSV_OPTIONS = {
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    # The parser reads one short line at a time; its default 1M-char input
-    # buffer would otherwise be allocated afresh for every line.
-    "inputBufferSize": "4096",
-}
+# A comma and the field after it; a quoted field may hold commas.
+_FIELD = r',(\s*"(?:[^"]|"")*+"[^,]*|[^,]*)'
 
 # Layout of two-header exports, read by position: index, date, close, high,
 # low, open, volume (1-based positions of the fields named below).
@@ -79,19 +69,19 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     # Split the lines before joining the layouts: a filter on the result is
     # then pushed into the join as cheap lookups on the split fields rather
-    # than as copies of the CSV parser.
-    split = (lines
-             .withColumn("fields", F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS))
-             .withColumn("fields", F.array(*[F.col(f"fields.f{i}") for i in range(_FIELD_SLOTS)])))
+    # than as copies of the splitting.
+    split = lines.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(1)))
     parsed = split.join(file_layouts(files), "file_id")
 
     def field(name: str) -> F.Column:
-        return F.get(F.col("fields"), F.col(f"p_{name}") - 1)
+        raw = F.btrim(F.get(F.col("fields"), F.col(f"p_{name}") - 1), F.lit(" \t"))
+        inner = F.regexp_replace(F.regexp_extract(raw, r'^"((?:[^"]|"")*)"', 1), '""', '"')
+        return F.when(raw.startswith('"'), inner).otherwise(raw)
 
     values = {k: parse_decimal(field(k)) for k in BAR_COLUMNS}
     first = F.trim(F.get(F.col("fields"), 0))
     is_header = F.col("two_header") & first.isin(*TWO_HEADER_MARKERS)
-    blank = F.trim(F.coalesce(F.col("line"), F.lit(""))) == ""
+    blank = F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")
     day = parse_day(field("date"))
     any_missing = F.lit(False)
     for k in BAR_COLUMNS:
@@ -177,7 +167,7 @@ typed AS (
 classified AS (
   SELECT *,
     CASE WHEN two_header AND trim(f[1]) IN ('Price', 'Ticker') THEN 'header'
-         WHEN trim(coalesce(line, '')) = '' THEN 'blank'
+         WHEN regexp_full_match(coalesce(line, ''), '[[:space:]]*') THEN 'blank'
          WHEN date IS NULL THEN 'bad_date'
          WHEN v[1] IS NULL OR v[2] IS NULL OR v[3] IS NULL OR v[4] IS NULL OR v[5] IS NULL THEN 'missing_value'
     END AS reason
