@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.joins import sized
 from tickframe.session import store
 from tickframe.sources.tables import read_table
 
@@ -99,7 +100,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     # Align the words of both texts and compare what stands at the placeholders.
     items = benchmark.groupBy("item_id").agg(F.split(marked_words(F.first("text")), " ").alias("item_words"))
-    texts = docs.join(hits.select("__key").distinct(), "__key").select(
+    texts = docs.join(sized(hits.select("__key").distinct(), "leak-ids"), "__key").select(
         "__key", F.split(marked_words(F.col("__text")), " ").alias("words"))
     skipped = F.greatest(-F.col("shift"), F.lit(0))
     pairs = F.filter(F.transform(
@@ -119,7 +120,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark item; all their columns and rows are kept."""
-    return documents.join(find_leaks(documents, benchmark, key).select(key).distinct(), key, "left_anti")
+    leaks = find_leaks(documents, benchmark, key).select(key).distinct()
+    return documents.join(sized(leaks, "leak-ids"), key, "left_anti")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.shipping import ship_by_value
 from tickframe.llm.arrays import ByteHasher, mixed, shingle_hashes, text_slices, word_spans
 from tickframe.llm.components import connected_components
+from tickframe.llm.joins import sized
 from tickframe.llm.word_counts import count_words
 from tickframe.session import store
 from tickframe.sources.tables import read_table
@@ -204,14 +205,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # Tokens that several nodes have among their first.
     tokens = filled.dropDuplicates(["set_id"]).select("set_id", "n_shingles", F.explode("prefix").alias("token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    shared = store(tokens.join(groups, "token"), "shared-tokens")
+    shared = store(tokens.join(sized(groups, "token-groups"), "token"), "shared-tokens")
     pairs = store(same_token_pairs(shared.where(F.col("nodes") <= SMALL_GROUP), percent), "candidates")
     large = shared.where(F.col("nodes") > SMALL_GROUP)
 
     # Full sets of all nodes that have a candidate or belong to a large group.
     nodes = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().toDF("set_id")
     chosen = filled.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = store(ngram_sets(docs.join(chosen, "doc_id", "left_semi"), orders, size, percent, whole=True)
+    sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), orders, size, percent, whole=True)
                  .dropDuplicates(["set_id"]), "ngram-sets")
 
     spokes = store(hub_differences(large, sets), "hub-differences")
