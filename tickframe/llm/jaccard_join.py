@@ -212,8 +212,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # Full sets of all nodes that have a candidate or belong to a large group.
     nodes = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().toDF("set_id")
     chosen = filled.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), orders, size, percent, whole=True)
-                 .dropDuplicates(["set_id"]), "ngram-sets")
+    sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), orders, size, percent, whole=True), "ngram-sets")
+    if sets.count() > sets.select("set_id").distinct().count():  # only where rows of one id repeat
+        sets = store(sets.dropDuplicates(["set_id"]), "ngram-sets")
 
     spokes = store(hub_differences(large, sets), "hub-differences")
     linked = spokes.where(100 * F.col("shared") >= percent * F.col("joint")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
@@ -221,7 +222,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rest = difference_pairs(spokes, percent).union(
         same_token_pairs(far.select("hub", "token", "set_id", "n_shingles").distinct(), percent, "hub")).distinct()
     rest = store(rest.join(pairs, ["a", "b"], "left_anti"), "candidates")
-    links = verified(pairs, sets, percent).union(verified(rest, sets, percent)).union(linked)
+    links = verified(pairs.union(rest), sets, percent).union(linked)
     roots = connected_components(links)
 
     firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
