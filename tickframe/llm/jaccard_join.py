@@ -203,7 +203,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     filled = rows.where("n_shingles > 0")
 
     # Tokens that several nodes have among their first.
-    tokens = filled.dropDuplicates(["set_id"]).select("set_id", "n_shingles", F.explode("prefix").alias("token"))
+    one = sized(filled.groupBy("set_id").agg(F.min("doc_id").alias("first")), "first-ids")
+    nodes = filled.join(one, "set_id").where(F.col("doc_id").eqNullSafe(F.col("first")))
+    tokens = nodes.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1")
     shared = store(tokens.join(sized(groups, "token-groups"), "token"), "shared-tokens")
     pairs = store(same_token_pairs(shared.where(F.col("nodes") <= SMALL_GROUP), percent), "candidates")
