@@ -43,6 +43,7 @@ LENGTH = 50
 ANCHOR = 14
 SLICE_BYTES = 256 << 10    # small enough for a processor's cache
 GROUP_BYTES = 64 << 20     # text whose anchors meet in one group
+HASHED_PIECES = 10_000
 HELD_ANCHORS, HELD_BYTES = 1_500_000, 24 << 20  # what a task gathers before it hands it on
 
 
@@ -133,6 +134,16 @@ def repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
     return found.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("__anchors"))
 
 
+def piece_hashes(pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of joined pieces, a slice at a time to bound the hasher's arrays."""
+    hasher, ends, out = ByteHasher(), np.r_[0, np.cumsum(sizes)], []
+    for at in range(0, len(sizes), HASHED_PIECES):
+        own = ends[at:at + HASHED_PIECES + 1]
+        hasher.load(pieces[own[0]:own[-1]])
+        out.append(hasher.spans(own[:-1] - own[0], own[1:] - own[0]))
+    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+
 def earlier_windows(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
     """Runs of bytes in each piece covered by windows that a piece of smaller id has too.
 
@@ -164,10 +175,8 @@ def earlier_windows(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray, id
 def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
     """Per document key, ``begins`` and ``ends`` of byte runs to remove; ``docs`` has ``__anchors``."""
     def settle(parts: list[tuple]) -> pa.RecordBatch:
-        pieces, ends, anchors, ids, keys, begins = (np.concatenate(p) for p in zip(*parts))
-        sizes = ends  # lengths of the pieces
+        pieces, sizes, marks, anchors, ids, keys, begins = (np.concatenate(p) for p in zip(*parts))
         starts = np.cumsum(sizes) - sizes
-        marks = ByteHasher().load(pieces).spans(starts, starts + sizes)
         order = np.lexsort((ids, marks))
         new = np.r_[True, marks[order][1:] != marks[order][:-1]]
         least = np.empty(len(ids), np.int64)
@@ -198,7 +207,7 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
                 text, begin, end, anchors = text[found], begin[found], end[found], anchors[found]
                 sizes = end - begin + LENGTH
                 at = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-                parts.append((chars[at], sizes, anchors, ids[first + text], keys[first + text], begin - offsets[text]))
+                parts.append((chars[at], sizes, hasher.spans(begin, end + LENGTH), anchors, ids[first + text], keys[first + text], begin - offsets[text]))
                 if sum(len(p[0]) for p in parts) > HELD_BYTES:
                     yield settle(parts)
                     parts = []
@@ -211,8 +220,7 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
         if table.column("group")[0].as_py() < groups:
             pieces = np.frombuffer(b"".join(table.column("pieces").to_pylist()), np.uint8)
             starts = np.cumsum(sizes) - sizes
-            _, shown, which = np.unique(ByteHasher().load(pieces).spans(starts, starts + sizes),
-                                        return_index=True, return_inverse=True)
+            _, shown, which = np.unique(piece_hashes(pieces, sizes), return_index=True, return_inverse=True)
             least = np.full(len(shown), np.iinfo(np.int64).max)
             np.minimum.at(least, which, ids)
             # An anchor that always stands in the same piece has no other windows to compare.
