@@ -119,16 +119,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder in shared storage and read it back.
 
     Like ``materialize`` this computes a step once and cuts its lineage; the
     Parquet copy is compressed and later readers prune its columns. The folder
-    is new for each call, so no earlier result is touched.
+    is new for each call, so no earlier result is touched. The step's shuffle
+    files have no reader after that and are freed at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tickframe/steps/{label}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
