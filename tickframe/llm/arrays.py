@@ -123,12 +123,23 @@ def shingle_hashes(words: np.ndarray, word_offsets: np.ndarray, size: int) -> tu
 
 
 def gather(table: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries ``ids`` of a table of variable-length rows, joined, with their ends."""
+    """Entries ``ids`` of a table of variable-length rows, joined, with their ends.
+
+    Copies about ``SLICE_BYTES`` entries at a time, as their positions take many
+    times the room of the entries.
+    """
     lengths = offsets[ids + 1] - offsets[ids]
     ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    at = np.repeat(offsets[ids] - (ends - lengths), lengths) + np.arange(total)
-    return table[at], ends
+    out = np.empty(int(ends[-1]) if len(ends) else 0, table.dtype)
+    first = 0
+    while first < len(ids):
+        begin = int(ends[first] - lengths[first])
+        last = max(first + 1, int(np.searchsorted(ends, begin + SLICE_BYTES, "right")))
+        own = slice(first, last)
+        end = int(ends[last - 1])
+        out[begin:end] = table[np.repeat(offsets[ids[own]] - (ends[own] - lengths[own]), lengths[own]) + np.arange(begin, end)]
+        first = last
+    return out, ends
 
 
 def extended(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:

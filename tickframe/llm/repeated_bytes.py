@@ -44,6 +44,7 @@ ANCHOR = 14
 SLICE_BYTES = 256 << 10    # small enough for a processor's cache
 GROUP_BYTES = 64 << 20     # text whose anchors meet in one group
 HASHED_PIECES = 10_000
+SORTED_BYTES = 1 << 20     # pieces in one suffix array, unless one anchor has more
 HELD_ANCHORS, HELD_BYTES = 1_500_000, 24 << 20  # what a task gathers before it hands it on
 
 
@@ -172,6 +173,23 @@ def earlier_windows(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray, id
     return piece[opening], opening - places[piece[opening]], closing - places[piece[opening]] + LENGTH
 
 
+def windows_by_anchor(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.ndarray, anchors: np.ndarray):
+    """``earlier_windows`` of pieces in the order of ``anchors``, some whole anchors at a time.
+
+    Equal windows have equal anchors, so pieces of different anchors need not
+    meet in one suffix array, which takes about a hundred times their room.
+    """
+    ends, found, first = np.cumsum(sizes), [(np.zeros(0, np.int64),) * 3], 0
+    bounds = np.r_[np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]), len(anchors)]
+    while first < len(anchors):
+        fitting = np.searchsorted(ends, ends[first] - sizes[first] + SORTED_BYTES, "right")
+        last = bounds[max(np.searchsorted(bounds, fitting, "right") - 1, np.searchsorted(bounds, first, "right"))]
+        piece, opening, closing = earlier_windows(chars, starts[first:last], sizes[first:last], ids[first:last])
+        found.append((first + piece, opening, closing))
+        first = last
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
     """Per document key, ``begins`` and ``ends`` of byte runs to remove; ``docs`` has ``__anchors``."""
     def settle(parts: list[tuple]) -> pa.RecordBatch:
@@ -190,8 +208,8 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
                                  "tags": (anchors >> np.uint64(32)).astype(np.int64)})
         lengths = np.bincount(group, np.where(known, 0, sizes))[batch.column(0).to_numpy()].astype(np.int64)
         cuts = np.r_[0, np.cumsum(lengths)]
-        raw = text.tobytes()
-        return batch.append_column("pieces", pa.array([raw[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+        joined = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(text)])
+        return batch.append_column("pieces", joined)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, parts = ByteHasher(), []
@@ -226,10 +244,12 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
             # An anchor that always stands in the same piece has no other windows to compare.
             _, tag, variants = np.unique(tags[shown], return_inverse=True, return_counts=True)
             open_ = np.flatnonzero(variants[tag] > 1)
-            piece, opening, closing = earlier_windows(pieces, starts[shown[open_]], sizes[shown[open_]], least[open_])
+            open_ = open_[np.argsort(tag[open_], kind="stable")]
+            piece, opening, closing = windows_by_anchor(
+                pieces, starts[shown[open_]], sizes[shown[open_]], least[open_], tag[open_])
             # What holds for a piece holds wherever its smallest document has it.
             runs = np.bincount(open_[piece], minlength=len(shown))
-            order = np.argsort(piece, kind="stable")
+            order = np.argsort(open_[piece], kind="stable")
             own = np.flatnonzero(ids == least[which])
             times = runs[which[own]]
             at = np.repeat((np.cumsum(runs) - runs)[which[own]] - (np.cumsum(times) - times), times) + np.arange(times.sum())
