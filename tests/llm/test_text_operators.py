@@ -111,6 +111,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontaminate.drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_repeated_phrase_of_an_item_is_no_leak(spark):
+    item = "if seven old trains leave the same station at noon which one will arrive first"
+    phrase = "seven old trains leave the same station at"
+    docs = spark.createDataFrame([(1, f"{phrase} dawn. " * 5), (2, f"so {item} then")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert [(r.doc_id, r.share) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(2, 1.0)]
+
+
 def test_url_verdicts(spark):
     rows = [("http://a.Example.net/en/1", "example.net/en/", "allow"), ("https://x.net/de", "net/", "block"),
             ("http://m.example.com/de/3?q=1", "example.com/de/", "block"), ("http://b.org/fr/#a", "org/fr/", "allow"),

@@ -92,10 +92,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     docs = documents.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
     found = with_windows(docs, "__text", size).join(known, "window")
     shifts = found.groupBy("__key", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.count_distinct("item_position").alias("windows"), F.first("item_windows").alias("item_windows"))
+        F.collect_set("item_position").alias("windows"), F.first("item_windows").alias("item_windows"))
+    # A window counts once, however often the document repeats it.
     held = shifts.groupBy("__key", "item_id").agg(
-        F.least(F.lit(1.0), F.sum("windows") / F.first("item_windows")).alias("share"),
-        F.max_by("shift", "windows").alias("shift"))
+        (F.size(F.array_distinct(F.flatten(F.collect_list("windows")))) / F.first("item_windows")).alias("share"),
+        F.max_by("shift", F.size("windows")).alias("shift"))
     hits = store(held.where(F.col("share") >= min_share), "benchmark-hits")
 
     # Align the words of both texts and compare what stands at the placeholders.
