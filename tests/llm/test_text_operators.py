@@ -145,6 +145,18 @@ def test_page_text(spark):
     assert [got[3 + i] for i in range(3)] == [f"story number {i} has its own words {i * 7} and ends" for i in range(3)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>Story</p></article></div><div class='sidebar'>aside</div>", "Story"),
+    ("<div class='related'><article>Long own story</article></div><div class='related'><article>Tip</article></div>", "Long own story"),
+    ("<form id='search'><main><p>Story</p></main></form>", "Story"),
+    ("<article><div class='entry-header'><h1>Head</h1></div><section id='related-work'>Others</section>"
+     "<div class='ad'>buy</div><form>send</form><ol class='comment-list'><li>reader</li></ol></article>", "Head\nOthers"),
+    ("<main><p>Story</p><section id='comments'><article>reader</article></section></main>", "Story"),
+    ("<body><div class='no-sidebar'><p>Unmarked</p></div><div class='sidebar'>aside</div></body>", "Unmarked")])
+def test_names_of_wrappers_do_not_hide_the_article(page, text):
+    assert "\n".join(main_text.page_blocks(page)[0]) == text
+
+
 def test_held_out_accuracy(spark, mid_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
     rows = [r for r in quality.document_quality(spark, mid_dir).collect() if r.held_out and r.doc_id in labels]
