@@ -157,6 +157,14 @@ def test_names_of_wrappers_do_not_hide_the_article(page, text):
     assert "\n".join(main_text.page_blocks(page)[0]) == text
 
 
+def test_repeated_runs_are_found_on_hosts_of_any_size(spark):
+    # Each run is shared by two pages only, inside blocks that differ.
+    pages = [(i, "http://c.d/x", f"<div>{i} " + " ".join(f"r{i // 2}x{k}" for k in range(8)) + f"</div><div>own{i} story{i}</div>")
+             for i in range(1200)]
+    got = main_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"own{i} story{i}" for i, _, _ in pages}
+
+
 def test_held_out_accuracy(spark, mid_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
     rows = [r for r in quality.document_quality(spark, mid_dir).collect() if r.held_out and r.doc_id in labels]
