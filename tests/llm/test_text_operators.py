@@ -73,6 +73,20 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_common_phrase_in_new_surroundings_is_sorted_in_small_groups(spark, monkeypatch):
+    rng, limit, sort = random.Random(4), 1_000, repeated_bytes.earlier_windows
+
+    def bounded(chars, starts, sizes, ids):
+        assert sizes.sum() <= limit
+        return sort(chars, starts, sizes, ids)
+
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", limit)
+    monkeypatch.setattr(repeated_bytes, "earlier_windows", bounded)
+    rows = [(i, "a very common phrase, here".join("".join(rng.choices(string.ascii_letters, k=60)) for _ in range(2))) for i in range(3000)]
+    docs = spark.createDataFrame(rows + [(3000, rows[7][1])], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_bytes.remove_repeats(docs).where("n_removed > 0").collect()} == {3000: 146}
+
+
 def test_suffix_order():
     rng = random.Random(2)
     for _ in range(60):

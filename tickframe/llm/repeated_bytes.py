@@ -9,8 +9,9 @@ corpus at once:
    share anchors; only about one byte in twenty starts one.
 2. Anchors are compared across the corpus. Windows whose anchor occurs in one
    document only cannot repeat and are done with.
-3. The other windows go, joined to short pieces of text, to groups by anchor. In
-   each group a suffix array brings equal windows together; the smallest
+3. The other windows go, joined to short pieces of text, to groups by anchor and
+   the text beside it, so that a common phrase in ever new surroundings does not
+   gather in one group. In each group a suffix array brings equal windows together; the smallest
    document id among them decides which are removed.
 
 Strings that recur within one task are settled there and do not travel, which
@@ -41,6 +42,7 @@ ship_by_value(__name__)
 
 LENGTH = 50
 ANCHOR = 14
+BESIDE = (LENGTH - ANCHOR) // 2  # a window holds at least so many bytes before or after its anchor
 SLICE_BYTES = 256 << 10    # small enough for a processor's cache
 GROUP_BYTES = 64 << 20     # text whose anchors meet in one group
 HASHED_PIECES = 10_000
@@ -49,11 +51,11 @@ HELD_ANCHORS, HELD_BYTES = 1_500_000, 24 << 20  # what a task gathers before it
 
 
 def anchored_windows(chars: np.ndarray, offsets: np.ndarray, hasher: ByteHasher):
-    """Runs of windows with one anchor: text number, first and last start, anchor hash."""
+    """Runs of windows with one anchor: text number, first and last start, anchor hash and start."""
     size, reach = len(chars), LENGTH - ANCHOR + 1
     hasher.load(chars)
     if size < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     at = np.arange(size - ANCHOR + 1)
     hashes = hasher.spans(at, at + ANCHOR)
     bits = np.uint64(size.bit_length())
@@ -71,7 +73,21 @@ def anchored_windows(chars: np.ndarray, offsets: np.ndarray, hasher: ByteHasher)
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]]) if len(least) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(least)] - 1 if len(first) else first
     anchor = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], hashes[anchor]
+    return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], hashes[anchor], anchor
+
+
+def split_beside(begin: np.ndarray, end: np.ndarray, anchor: np.ndarray, hasher: ByteHasher):
+    """Each run cut into windows with ``BESIDE`` bytes after their anchor and those with as many before it.
+
+    Returns the runs' numbers, first and last starts, and the hash of the anchor
+    with these bytes. Equal windows have equal hashes.
+    """
+    middle = anchor - BESIDE
+    after, before = np.flatnonzero(end >= middle), np.flatnonzero(begin < middle)
+    run = np.r_[after, before]
+    marks = np.r_[anchor[after], middle[before]]
+    return (run, np.r_[np.maximum(begin, middle)[after], begin[before]],
+            np.r_[end[after], np.minimum(end, middle - 1)[before]], hasher.spans(marks, marks + ANCHOR + BESIDE))
 
 
 def lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType = pa.int64()) -> pa.ListArray:
@@ -112,7 +128,7 @@ def repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, _, chars, offsets in text_slices(batch.column(1), SLICE_BYTES):
-                text, _, _, anchors = anchored_windows(chars, offsets, hasher)
+                text, _, _, anchors, _ = anchored_windows(chars, offsets, hasher)
                 if len(anchors):
                     parts.append((anchors, keys[first + text]))
                 if sum(len(a) for a, _ in parts) > HELD_ANCHORS:
@@ -217,12 +233,13 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
             keys, ids = batch.column("__key").to_numpy(), batch.column("__id").to_numpy()
             marked = batch.column("__anchors")
             for first, last, chars, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                text, begin, end, anchors = anchored_windows(chars, offsets, hasher)
+                text, begin, end, anchors, places = anchored_windows(chars, offsets, hasher)
                 own = marked.slice(first, last - first)
                 owner = np.repeat(np.arange(last - first), own.value_lengths().to_numpy())
                 wanted = own.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * np.uint64(ByteHasher.BASE)
                 found = np.isin(anchors + text.astype(np.uint64) * np.uint64(ByteHasher.BASE), wanted)
-                text, begin, end, anchors = text[found], begin[found], end[found], anchors[found]
+                which, begin, end, anchors = split_beside(begin[found], end[found], places[found], hasher)
+                text = text[found][which]
                 sizes = end - begin + LENGTH
                 at = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
                 parts.append((chars[at], sizes, hasher.spans(begin, end + LENGTH), anchors, ids[first + text], keys[first + text], begin - offsets[text]))
