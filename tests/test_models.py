@@ -8,7 +8,10 @@ import math
 import numpy as np
 
 from tickframe.operators import models as md
+from tickframe.plans import modeling
+from tickframe.session import output_path
 from tickframe.sources import model_store as ms
+from tickframe.sources.tables import train_configs
 
 D0 = dt.date(2015, 1, 1)
 T0 = dt.datetime(2024, 1, 1)
@@ -135,3 +138,13 @@ def test_checkpoint_report_and_round_trip(spark, tmp_path):
     assert rep[7].config is None and rep[7].n_values == 5
     assert rep[8].metadata_ok is False and rep[9].metadata_ok is False
     assert rep[8].shapes_ok is True and rep[8].n_tensors == 1
+
+
+def test_every_configuration_is_fitted_on_its_own_windows(spark, small_dir):
+    configs = {r.name: r.seq_len * len(r.features) for r in train_configs(spark, small_dir).collect()}
+    history = modeling.fit_per_series(spark, small_dir).collect()
+    assert {r.config for r in history} == set(configs)
+    assert all(r.train_loss is not None for r in history)
+    saved = ms.read_models(spark, output_path(spark, small_dir, "models/fit_per_series"))
+    sizes = saved.select("config", ms.tensor("coef")["shape"][0].alias("size")).distinct().collect()
+    assert sorted((r.config, r["size"]) for r in sizes) == sorted(configs.items())

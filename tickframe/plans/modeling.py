@@ -9,6 +9,7 @@ window, fitted from per-block sufficient statistics.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,26 +121,68 @@ def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.batch_losses(scored, split).select("run_id", "n_batches", "mse_loss", "huber_loss")
 
 
+WINDOW_SETTINGS = ("features", "target", "seq_len", "horizon", "split_rule", "test_frac", "val_frac", "batch_size",
+                   "shuffle", "scaler")
+ONE_BATCH = 2 ** 31 - 1  # for configurations without a batch size
+
+
+def _source_rows(spark: SparkSession, data_dir: str, cfg: dict, known: dict[str, DataFrame]) -> DataFrame:
+    """The feature rows a configuration needs; ``known`` holds those computed before."""
+    if cfg["target"] == "forward_return":
+        kind, build = "relative", training.relative_rows
+    elif {*cfg["features"], cfg["target"]} <= {"open", "high", "low", "close", "volume"}:
+        kind, build = "bars", lambda *at: materialize(load_bars(*at))
+    else:
+        kind, build = "advanced", training.advanced_rows
+    if kind not in known:
+        known[kind] = build(spark, data_dir)
+    return known[kind]
+
+
+def _config_windows(rows: DataFrame, cfg: dict) -> DataFrame:
+    """Windows of ``rows`` with the features, scaling, split and batches of one configuration."""
+    fmap, label = training.feature_map(cfg), {"__label": "__label"}
+    rows = rows.withColumn("__label", F.col(cfg["target"]))
+    fits = {"minmax": ds.fit_minmax, "robust_features_minmax_target": ds.fit_robust}
+    scaled = ds.scale_wide(rows, fits[cfg["scaler"]](rows, fmap), fmap, suffix="__scaled")
+    scaled = ds.scale_wide(scaled, ds.fit_minmax(rows, label), label, suffix="__scaled")
+    return ds.training_windows(scaled, [f"{n}__scaled" for n in fmap], "__label__scaled", cfg["seq_len"], cfg["horizon"],
+                               cfg["split_rule"], cfg["test_frac"], cfg["val_frac"], cfg["batch_size"] or ONE_BATCH,
+                               bool(cfg["shuffle"]), training.SHUFFLE_SEED)
+
+
 def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every symbol under every return-forecast configuration in parallel.
+    """Fit every symbol under every configuration in parallel.
 
-    The default model is ridge regression on the flattened window with the
+    Each configuration has its own features, scaling, windows and split. The
+    default model is ridge regression on the flattened window with the
     configuration's weight decay as penalty. Training and validation loss
     (the configuration's loss, as a mean of batch means) are recorded per
     epoch (a closed-form fit has one) and the weights are stored in the model
     table. Returns the loss history.
     """
-    # The configuration table is fixed and small: its return-forecast rows are
-    # read once and every window is fanned out to each of them.
-    rows = (train_configs(spark, data_dir).where(F.col("target") == "forward_return")
-            .select("name", "weight_decay", "loss").collect())
-    settings = F.array(*[F.struct(F.lit(r["name"]).alias("config"),
-                                  F.lit(float(r["weight_decay"] or 0.0)).alias("weight_decay"),
-                                  F.lit(r["loss"]).alias("loss")) for r in rows])
-    split, _, cfg = _split_windows(spark, data_dir)
+    # The configuration table is fixed and small: it is read once, and windows
+    # are built once for all configurations that agree on them.
+    alike: dict[str, list[dict]] = {}
+    for row in train_configs(spark, data_dir).orderBy("name").collect():
+        cfg = row.asDict(recursive=True)
+        alike.setdefault(json.dumps([cfg[k] for k in WINDOW_SETTINGS]), []).append(cfg)
+    known: dict[str, DataFrame] = {}
+    parts = [_fit_configs(materialize(_config_windows(_source_rows(spark, data_dir, cfgs[0], known), cfgs[0])), cfgs)
+             for cfgs in alike.values()]
+    models, history = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
+    ms.write_models(models, output_path(spark, data_dir, "models/fit_per_series"))
+    return history
+
+
+def _fit_configs(split: DataFrame, cfgs: list[dict]) -> tuple[DataFrame, DataFrame]:
+    """Model rows and loss history of the configurations that share the windows ``split``."""
+    settings = F.array(*[F.struct(F.lit(c["name"]).alias("config"),
+                                  F.lit(float(c["weight_decay"] or 0.0)).alias("weight_decay"),
+                                  F.lit(c["loss"]).alias("loss")) for c in cfgs])
     per_cfg = split.select("*", F.inline(settings))
-    fits = md.fit_ridge(per_cfg.where(F.col("split") == "train").withColumnRenamed("weight_decay", "alpha"),
-                        "alpha", ("symbol", "config"))
+    fits = materialize(md.fit_ridge(
+        per_cfg.where(F.col("split") == "train").withColumnRenamed("weight_decay", "alpha"), "alpha", ("symbol", "config")))
     scored = (md.flat_windows(per_cfg.where(F.col("split").isin("train", "val")))
               .join(fits, ["symbol", "config"])
               .withColumn("y_pred", md.ridge_predict(F.col("v"), F.col("coef"), F.col("intercept"))))
@@ -157,9 +200,8 @@ def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.struct(F.lit("intercept").alias("name"), F.array(F.lit(1)).alias("shape"),
                                           F.array(F.col("intercept").cast("float")).alias("data"))
                                  ).alias("tensors"),
-                         F.to_json(F.struct("config", F.lit(cfg["seq_len"]).alias("seq_len"))).alias("metadata"))
-    ms.write_models(models, output_path(spark, data_dir, "models/fit_per_series"))
-    return hist.select("symbol", "config", F.lit("ridge").alias("model"), F.lit(1).alias("epoch"), "train_loss", "val_loss")
+                         F.to_json(F.struct("config", F.lit(cfgs[0]["seq_len"]).alias("seq_len"))).alias("metadata"))
+    return models, hist.select("symbol", "config", F.lit("ridge").alias("model"), F.lit(1).alias("epoch"), "train_loss", "val_loss")
 
 
 def _window_forecasts(scored: DataFrame, split: DataFrame, label_scaler: DataFrame, label: str,
