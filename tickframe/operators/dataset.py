@@ -36,6 +36,25 @@ def fit_minmax(df: DataFrame, features, keys=KEYS) -> DataFrame:
     return out.withColumn("scale", F.when(F.col("scale") == 0, F.lit(1.0)).otherwise(F.col("scale")))
 
 
+def training_only(rows: DataFrame, features, target: str, length: int, test_frac: float, val_frac: float,
+                  keys=KEYS, order: str = "date") -> DataFrame:
+    """Rows with only the values that training windows hold, for scalers that later data must not reach.
+
+    Windows, labelled with the row after them, are split in time order with rounded-down
+    sizes. Features keep the rows inside training windows and the target keeps training
+    labels; other values become NULL. Series without a training window are left out.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    d = rows.withColumns({"__i": F.row_number().over(w) - 1,
+                          "__train": F.floor((n - length) * F.lit(1 - test_frac - val_frac))}).where("__train > 0")
+    inside = F.col("__i") < F.col("__train") + length - 1
+    labels = F.col("__i").between(length, F.col("__train") + length - 1)
+    sources = {c for name, c in _feature_map(features).items() if name != target}
+    return d.select(*keys, order, *[F.when(inside, F.col(c)).alias(c) for c in sorted(sources)],
+                    F.when(labels, F.col(target)).alias(target))
+
+
 def fit_robust(df: DataFrame, features, keys=KEYS, approx_accuracy: int | None = None) -> DataFrame:
     """Per series and feature: center = median, scale = q75 - q25 (1 where that is 0).
 
@@ -112,6 +131,13 @@ def sliding_windows(df: DataFrame, features: Sequence[str], target: str, length:
     return out.where((F.size("x") == length) & F.col("__has_label").isNotNull()).drop("__has_label")
 
 
+def window_dates(rows: DataFrame, length: int, keys=KEYS, order: str = "date") -> DataFrame:
+    """Keys and target date of every window of ``length`` rows, without building the windows."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return (rows.select(*keys, order).withColumn("__i", position).where(F.col("__i") > length)
+            .select(*keys, F.col(order).alias("target_date")))
+
+
 def chronological_split(windows: DataFrame, rule: str, test_frac: float, val_frac: float,
                         keys=KEYS, order: str = "target_date") -> DataFrame:
     """Label each series' windows 'train', 'val' or 'test' in time order.

@@ -56,21 +56,23 @@ def align_actuals(forecasts: DataFrame, runs: DataFrame, configs: DataFrame, bar
 
 
 def error_metrics(df: DataFrame, group: list[str], y_true: str = "y_true", y_pred: str = "y_pred",
-                  prefix: str = "") -> DataFrame:
-    """n, MSE, RMSE, MAE and R² = 1 - SSE/SST per group.
+                  prefix: str = "", more: dict[str, Column] | None = None) -> DataFrame:
+    """n, MSE, RMSE, MAE and R² = 1 - SSE/SST per group, and the aggregates in ``more``.
 
     With SST = 0, R² is 1 when SSE = 0 and 0 otherwise.
     """
+    more = more or {}
     e = F.col(y_pred) - F.col(y_true)
     agg = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(e * e).alias("mse"),
         F.avg(F.abs(e)).alias("mae"),
         F.sum(e * e).alias("_sse"),
-        F.when(varies(F.col(y_true)), F.var_pop(y_true) * F.count(F.lit(1))).otherwise(0.0).alias("_sst"))
+        F.when(varies(F.col(y_true)), F.var_pop(y_true) * F.count(F.lit(1))).otherwise(0.0).alias("_sst"),
+        *[c.alias(name) for name, c in more.items()])
     r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("_sse") / F.col("_sst")))
-    out = agg.select(*group, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))
+    out = agg.select(*group, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"), *more)
     if prefix:
         out = out.select(*group, *[F.col(c).alias(f"{prefix}{c}") for c in ("n", "mse", "rmse", "mae", "r2")])
     return out
@@ -119,10 +121,14 @@ def direction_confusion(aligned: DataFrame) -> DataFrame:
     return ret.groupBy("run_id").agg(*[F.count_if(v).cast("bigint").alias(k) for k, v in cells.items()])
 
 
+def same_direction() -> Column:
+    """Aggregate: share of rows whose predicted and actual values are both above 0 or both not."""
+    return F.avg((_up("y_true") == _up("y_pred")).cast("double"))
+
+
 def direction_accuracy(aligned: DataFrame) -> DataFrame:
     ret = aligned.where(F.col("target") == "forward_return")
-    hit = (_up("y_true") == _up("y_pred")).cast("double")
-    return ret.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
+    return ret.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), same_direction().alias("accuracy"))
 
 
 def baseline_metrics(bars: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, data_dir: str, config_name: str, rule: str) -> DataFrame:
     cfg = config_row(spark, data_dir, config_name)
-    windows = sliding_windows(spark, data_dir).select("symbol", "target_date")
+    length = config_row(spark, data_dir, RETURNS_CONFIG)["seq_len"]
+    windows = ds.window_dates(market.relative_features(spark, data_dir), length)
     return ds.chronological_split(windows, rule, cfg["test_frac"], cfg["val_frac"])
 
 
