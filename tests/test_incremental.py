@@ -1,51 +1,95 @@
-"""Incremental upsert and feature refresh equal the from-scratch jobs."""
+"""Incremental upsert and feature refresh equal the from-scratch jobs, also after a stop."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_frames_match
 from tickframe.plans import incremental, market
+from tickframe.sources import tables
+from tickframe.sources.table_log import TableLog
 
+KEYS = ["symbol", "date"]
 
-def test_upsert_and_refresh_equal_full_builds(spark, small_dir):
+
+@pytest.fixture(scope="module")
+def arrivals(spark, small_dir):
+    files = spark.read.parquet(f"{small_dir}/quote_files.parquet")
+    return sorted(r[0] for r in files.select(F.col("received_at").cast("double")).collect())
+
+
+def test_upsert_and_refresh_equal_full_builds(spark, small_dir, arrivals):
     bars = market.load_bars(spark, small_dir).toPandas()
     feats = market.relative_features(spark, small_dir).toPandas()
-    files = spark.read.parquet(f"{small_dir}/quote_files.parquet")
-    times = sorted(r[0] for r in files.select(F.col("received_at").cast("double")).collect())
-    for cutoff in (times[0] - 1, times[len(times) // 3], times[-1]):
-        assert_frames_match(incremental.upsert_bars(spark, small_dir, cutoff).toPandas(), bars, ["symbol", "date"])
-        assert_frames_match(incremental.refresh_features_incremental(spark, small_dir, cutoff).toPandas(), feats,
-                            ["symbol", "date"])
+    for cutoff in (arrivals[0] - 1, arrivals[len(arrivals) // 3], arrivals[-1]):
+        assert_frames_match(incremental.upsert_bars(spark, small_dir, cutoff).toPandas(), bars, KEYS)
+        assert_frames_match(incremental.refresh_features_incremental(spark, small_dir, cutoff).toPandas(), feats, KEYS)
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, small_dir, tmp_path):
-    from tickframe.sources import tables
+    path = str(tmp_path / "bars")
+    before = incremental.upsert_bars(spark, small_dir, table=path).toPandas()
+    commits = TableLog(spark, path).commits()
+    assert len(commits) == 2
+    assert_frames_match(incremental.upsert_bars(spark, small_dir, table=path).toPandas(), before, KEYS)
+    assert TableLog(spark, path).commits() == commits
+
+
+@pytest.mark.parametrize("step", ["bars", "files", "features", "publish"])
+def test_a_stopped_job_completes_on_restart(spark, small_dir, tmp_path, monkeypatch, arrivals, step):
+    bars, feats = str(tmp_path / "bars"), str(tmp_path / "features")
+    files, lines = tables.quote_files(spark, small_dir), tables.quote_lines(spark, small_dir)
+    incremental.merge_files(spark, lines, files.where(F.col("received_at").cast("double") <= arrivals[5]), bars)
+    incremental.refresh_features(spark, bars, feats)
+    before = incremental.read_bars_table(spark, bars).toPandas()
 
-    files = tables.quote_files(spark, small_dir)
-    lines = tables.quote_lines(spark, small_dir)
-    path, log = str(tmp_path / "bars"), str(tmp_path / "log")
-    incremental.build_bars_table(spark, lines, files, path, log)
-    before = incremental.read_bars_table(spark, path).toPandas()
-    changed = incremental.merge_files(spark, lines, files, path, log, str(tmp_path / "staging"))
-    assert changed.count() == 0
-    after = incremental.read_bars_table(spark, path).toPandas()
-    assert_frames_match(after[before.columns], before, ["symbol", "date"])
+    def stop(self, version, folders, **notes):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        if step == "publish":
+            patch.setattr(TableLog, "commit", stop)
+        else:
+            patch.setattr(TableLog, "write", stopping_after(TableLog.write, step))
+        with pytest.raises(KeyboardInterrupt):
+            incremental.refresh_features_incremental(spark, small_dir, bars_table=bars, features_table=feats)
+    if step != "features":
+        assert_frames_match(incremental.read_bars_table(spark, bars).toPandas(), before, KEYS)
+    found = incremental.refresh_features_incremental(spark, small_dir, bars_table=bars, features_table=feats)
+    assert_frames_match(found.toPandas(), market.relative_features(spark, small_dir).toPandas(), KEYS)
+
+
+def stopping_after(write, step):
+    """``TableLog.write`` that stops the job once it has written table ``step``."""
+    def stopping(self, df, table, partition_by=None):
+        folder = write(self, df, table, partition_by)
+        if table == step:
+            raise KeyboardInterrupt
+        return folder
+    return stopping
+
+
+def test_two_refreshes_in_a_row_equal_a_full_build(spark, small_dir, tmp_path, arrivals):
+    bars, feats = str(tmp_path / "bars"), str(tmp_path / "features")
+    files, lines = tables.quote_files(spark, small_dir), tables.quote_lines(spark, small_dir)
+    for k in (len(arrivals) // 3, 2 * len(arrivals) // 3, len(arrivals) - 1):
+        incremental.merge_files(spark, lines, files.where(F.col("received_at").cast("double") <= arrivals[k]), bars)
+        incremental.refresh_features(spark, bars, feats)
+    expected = market.relative_features(spark, small_dir).toPandas()
+    assert_frames_match(incremental.read_feature_table(spark, feats).toPandas(), expected, KEYS)
 
 
 def test_compaction_keeps_the_current_view(spark, small_dir, tmp_path):
-    from tickframe.sources import tables
-
-    files = tables.quote_files(spark, small_dir)
-    lines = tables.quote_lines(spark, small_dir)
-    t = sorted(r[0] for r in files.select(F.col("received_at").cast("double")).collect())
-    early = files.where(F.col("received_at").cast("double") <= t[len(t) // 2])
-    path, log = str(tmp_path / "bars"), str(tmp_path / "log")
-    incremental.build_bars_table(spark, lines.join(early.select("file_id"), "file_id", "left_semi"), early, path, log)
-    incremental.merge_files(spark, lines, files, path, log, str(tmp_path / "staging"))
-    incremental.compact_bars_table(spark, path, str(tmp_path / "compact"))
-    before = incremental.read_bars_table(spark, path).toPandas()
-    after = incremental.read_bars_table(spark, str(tmp_path / "compact")).toPandas()
-    assert_frames_match(after[before.columns], before, ["symbol", "date"])
-    assert_frames_match(before[market.load_bars(spark, small_dir).columns].drop(columns=[]),
-                        market.load_bars(spark, small_dir).toPandas(), ["symbol", "date"])
+    path, compact = str(tmp_path / "bars"), str(tmp_path / "compact")
+    before = incremental.upsert_bars(spark, small_dir, table=path).toPandas()
+    incremental.compact_bars_table(spark, path, compact)
+    assert_frames_match(incremental.upsert_bars(spark, small_dir, table=compact).toPandas(), before, KEYS)
+    assert len(TableLog(spark, compact).commits()) == 1
+    assert_frames_match(before, market.load_bars(spark, small_dir).toPandas(), KEYS)
+
+
+def test_results_survive_a_rerun(spark, small_dir):
+    first = market.clean_quotes(spark, small_dir)
+    again = market.clean_quotes(spark, small_dir)
+    assert_frames_match(first.toPandas(), again.toPandas(), KEYS)

@@ -39,9 +39,16 @@ def cut_windows(rows: np.ndarray, length: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(rows, length, axis=0)[:-1].transpose(0, 2, 1)
 
 
-def split_sizes(windows: int, test_frac: float, val_frac: float) -> tuple[int, int]:
-    """Sizes of the training and validation parts, both rounded down; the rest is for testing."""
-    return math.floor(windows * (1 - test_frac - val_frac)), math.floor(windows * val_frac)
+def split_sizes(windows: int, test_frac: float, val_frac: float, rule: str = "floor") -> tuple[int, int]:
+    """Sizes of the training and validation parts; the rest is for testing.
+
+    ``floor`` rounds both down, ``ceil`` rounds the testing and validation parts up.
+    """
+    if rule == "floor":
+        return math.floor(windows * (1 - test_frac - val_frac)), math.floor(windows * val_frac)
+    tested = math.ceil(windows * test_frac)
+    n_val = math.ceil((windows - tested) * (val_frac / (1 - test_frac)))
+    return windows - tested - n_val, n_val
 
 
 def mean_label(x: np.ndarray, y: np.ndarray, val_x: np.ndarray, val_y: np.ndarray) -> Predictor:
@@ -58,22 +65,86 @@ def solve_ridge(n: float, sx: np.ndarray, sy: float, sxx: np.ndarray, sxy: np.nd
     return coef, my - float(mx @ coef)
 
 
+class LinearModel:
+    """Predicts from the flattened window, oldest row first."""
+
+    def __init__(self, coef: Sequence[float], intercept: float) -> None:
+        self.coef, self.intercept = np.asarray(coef, np.float64), intercept
+
+    def __call__(self, windows: np.ndarray) -> np.ndarray:
+        return windows.reshape(len(windows), -1) @ self.coef + self.intercept
+
+    @property
+    def tensors(self) -> dict[str, np.ndarray]:
+        return {"coef": self.coef, "intercept": np.array([self.intercept])}
+
+
 def ridge(alpha: float) -> Fit:
-    """Ridge regression on the flattened window, oldest row first."""
+    """Ridge regression on the flattened window."""
 
-    def fit(x: np.ndarray, y: np.ndarray, val_x: np.ndarray, val_y: np.ndarray) -> Predictor:
+    def fit(x: np.ndarray, y: np.ndarray, val_x: np.ndarray, val_y: np.ndarray) -> LinearModel:
         v = x.reshape(len(x), -1)
         mean = v.mean(axis=0)
         v = v - mean
         coef, intercept = solve_ridge(len(y), v.sum(axis=0), y.sum(), v.T @ v, v.T @ y, alpha)
-        return lambda windows: (windows.reshape(len(windows), -1) - mean) @ coef + intercept
+        return LinearModel(coef, intercept - float(mean @ coef))
 
     return fit
 
 
+def batch_loss(errors: np.ndarray, loss: str, batch_size: int | None) -> float | None:
+    """Mean over batches of their mean loss (``mse``, or ``huber`` with delta 1); None without errors."""
+    if not len(errors):
+        return None
+    size = np.abs(errors)
+    each = np.where(size <= 1, errors ** 2 / 2, size - 0.5) if loss == "huber" else errors ** 2
+    starts = np.arange(0, len(each), batch_size or len(each))
+    return float((np.add.reduceat(each, starts) / np.diff(np.r_[starts, len(each)])).mean())
+
+
+TRAINED = ("n_train bigint, epoch int, train_loss double, val_loss double, "
+           "tensors array<struct<name string, shape array<int>, data array<double>>>")
+
+
+def train_series(rows: DataFrame, features: Sequence[str], label: str, length: int, configs: Sequence[dict],
+                 fit_of: Callable[[dict], Fit], keys: Iterable[str] = KEYS, order: str = "date") -> DataFrame:
+    """Train a model of every series under every configuration and keep its weights.
+
+    ``fit_of`` turns a configuration into its fit function. ``configs`` agree on
+    windows and split and name their loss and batch size. A model may have
+    ``tensors``, a dict of arrays to keep, and ``history``, a list of training and
+    validation losses by epoch; without the latter it has one epoch, whose losses
+    are worked out here. Returns a row for each series, configuration and epoch;
+    the last one has the tensors. Series without a training window are left out.
+    """
+    keys, first = list(keys), configs[0]
+
+    def run(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(order)
+        ahead = first["horizon"] - 1
+        y = series[label].to_numpy(np.float64)[length + ahead:]
+        x = cut_windows(series[list(features)].to_numpy(np.float64), length)[:len(y)]
+        n_train, n_val = split_sizes(len(y), first["test_frac"], first["val_frac"], first["split_rule"])
+        train, val, out = slice(0, n_train), slice(n_train, n_train + n_val), []
+        for cfg in configs if n_train > 0 else ():
+            model = fit_of(cfg)(x[train], y[train], x[val], y[val])
+            history = getattr(model, "history", None) or [tuple(
+                batch_loss(model(x[part]) - y[part], cfg["loss"], cfg["batch_size"]) if part.stop > part.start else None
+                for part in (train, val))]
+            tensors = [{"name": name, "shape": list(np.shape(data)), "data": np.ravel(data)}
+                       for name, data in getattr(model, "tensors", {}).items()]
+            for epoch, losses in enumerate(history, 1):
+                out.append((*series[keys].iloc[0], cfg["name"], n_train, epoch, *losses, tensors if epoch == len(history) else None))
+        return pd.DataFrame(out, columns=[*keys, "config", "n_train", "epoch", "train_loss", "val_loss", "tensors"])
+
+    types = dict(rows.dtypes)
+    schema = ", ".join([*(f"`{k}` {types[k]}" for k in keys), "config string", TRAINED])
+    return rows.select(*dict.fromkeys([*keys, order, *features, label])).groupBy(*keys).applyInPandas(run, schema)
+
+
 def fit_series(rows: DataFrame, features: Sequence[str], label: str, length: int, test_frac: float, val_frac: float,
-               fits: dict[str, Fit], first: int | None = None, carry: Sequence[str] = (), keys: Iterable[str] = KEYS,
-               order: str = "date") -> DataFrame:
+               fits: dict[str, Fit], first: int | None = None, carry: Sequence[str] = (), rule: str = "floor",
+               keys: Iterable[str] = KEYS, order: str = "date") -> DataFrame:
     """Fit every function of ``fits`` to the training windows of each series and predict all its windows.
 
     Windows are labelled with the row after them, from row ``first`` (``length``
@@ -90,8 +161,8 @@ def fit_series(rows: DataFrame, features: Sequence[str], label: str, length: int
         x = cut_windows(series[list(features)].to_numpy(np.float64), length)[first - length:]
         labelled = series.iloc[first:]
         y = labelled[label].to_numpy(np.float64)
-        n_train, n_val = split_sizes(len(y), test_frac, val_frac)
-        if not n_train:
+        n_train, n_val = split_sizes(len(y), test_frac, val_frac, rule)
+        if n_train <= 0:
             return pd.DataFrame(columns=columns)
         split = np.repeat(["train", "val", "test"], [n_train, n_val, len(y) - n_train - n_val])
         val = slice(n_train, n_train + n_val)
@@ -245,12 +316,6 @@ def pooled_ridge(rows: DataFrame, features: Sequence[str], label: str, length: i
     return sums.mapInPandas(solved, "n_train bigint, coef array<double>, intercept double")
 
 
-def linear(coef: Sequence[float], intercept: float) -> Predictor:
-    """Predict from the flattened window with given coefficients."""
-    weights = np.asarray(coef, np.float64)
-    return lambda windows: windows.reshape(len(windows), -1) @ weights + intercept
-
-
 def predict_series(rows: DataFrame, features: Sequence[str], length: int, predict: Predictor | None,
                    carry: Sequence[str] = (), keys: Iterable[str] = KEYS, order: str = "date") -> DataFrame:
     """Apply one model to every window of every series; without a model predictions are null.

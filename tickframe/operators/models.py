@@ -6,9 +6,9 @@ inputs, of the label, of input cross products and of input times label) -- a
 map-side combine, so windows are never shuffled -- then the partial sums of a
 series are added up and the penalised normal equations are solved.
 
-Saved networks are applied to windows in NumPy inside ``cogroup`` tasks
-keyed by (run, year block): each task receives one block of windows and one
-copy of the run's weights, so windows are never joined row by row with the
+Saved networks are applied in NumPy inside ``cogroup`` tasks keyed by run:
+each receives its symbol's feature rows and one copy of the run's weights and
+cuts the windows itself, so windows are neither shuffled nor joined with the
 weights. The forward functions follow the published PyTorch layouts (gate
 order input, forget, cell, output; two bias vectors per layer; ``_reverse``
 weights for the backward direction; cross-correlation convolutions; batch
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.shipping import ship_by_value
+from tickframe.operators.fitting import cut_windows
 from tickframe.sources.model_store import current_checkpoints, shapes_ok, tensor
 
 BN_EPS = 1e-5
@@ -174,7 +175,7 @@ def bilstm_forward(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
                          weights[f"lstm.bias_ih_l{k}_reverse"], weights[f"lstm.bias_hh_l{k}_reverse"],
                          reverse=True)
         h = np.concatenate([fwd, bwd], axis=2)
-    last = _batch_norm(h[:, -1, :], weights, "bn")
+    last = _batch_norm(h[:, -1, :], weights, "batch_norm")
     hidden = np.maximum(last @ weights["fc1.weight"].T + weights["fc1.bias"], 0.0)
     return (hidden @ weights["fc2.weight"].T + weights["fc2.bias"])[:, 0]
 
@@ -192,21 +193,21 @@ def conv1d(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
 def cnn_forward(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     """Convolution blocks (conv, batch norm, ReLU, max-pool 2), flatten by channel,
     then dense layers with ReLU between; x is [B, L, F] and becomes [B, F, L]."""
+    blocks = sum(f"conv_blocks.{k}.0.weight" in weights for k in range(len(weights)))
+    dense = sorted(int(name.split(".")[1]) for name in weights if name.startswith("fc_layers.") and name.endswith(".weight"))
+    if not blocks or not dense:
+        raise ValueError("the saved network has no conv_blocks or no fc_layers")
     h = np.transpose(x, (0, 2, 1))
-    k = 0
-    while f"conv{k}.weight" in weights:
-        h = conv1d(h, weights[f"conv{k}.weight"], weights[f"conv{k}.bias"])
-        h = np.maximum(_batch_norm(h, weights, f"bn{k}"), 0.0)
+    for k in range(blocks):
+        h = conv1d(h, weights[f"conv_blocks.{k}.0.weight"], weights[f"conv_blocks.{k}.0.bias"])
+        h = np.maximum(_batch_norm(h, weights, f"conv_blocks.{k}.1"), 0.0)
         cut = (h.shape[2] // 2) * 2
         h = h[:, :, :cut].reshape(h.shape[0], h.shape[1], -1, 2).max(axis=3)
-        k += 1
     h = h.reshape(h.shape[0], -1)
-    j = 0
-    while f"fc{j}.weight" in weights:
-        h = h @ weights[f"fc{j}.weight"].T + weights[f"fc{j}.bias"]
-        if f"fc{j + 1}.weight" in weights:
+    for j in dense:
+        h = h @ weights[f"fc_layers.{j}.weight"].T + weights[f"fc_layers.{j}.bias"]
+        if j != dense[-1]:
             h = np.maximum(h, 0.0)
-        j += 1
     return h[:, 0]
 
 
@@ -223,34 +224,43 @@ def weights_from_tensors(tensors) -> dict[str, np.ndarray]:
     return out
 
 
-def _scorer(kind: str):
+SCORED_WINDOWS = 1024  # windows that a network is applied to at once
+
+
+def _scorer(kind: str, inputs: list[str], length: int):
     forward = FORWARDS[kind]
 
-    def run(wins: pd.DataFrame, ckpt: pd.DataFrame) -> pd.DataFrame:
-        if wins.empty or ckpt.empty:
-            return pd.DataFrame({"run_id": [], "symbol": [], "target_date": [], "y_pred": []})
-        weights = weights_from_tensors(ckpt["tensors"].iloc[0])
-        x = np.stack([np.stack(w) for w in wins["x"].to_numpy()]).astype(np.float64)
-        y = forward(x, weights)
-        return pd.DataFrame({"run_id": wins["run_id"].to_numpy(), "symbol": wins["symbol"].to_numpy(),
-                             "target_date": wins["target_date"].to_numpy(), "y_pred": y.astype(float)})
+    def run(rows: pd.DataFrame, saved: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        x = cut_windows(rows[inputs].to_numpy(np.float64), length)
+        out = rows.iloc[length:][["run_id", "symbol", "date"]].rename(columns={"date": "target_date"})
+        if not len(x) or saved.empty:
+            return out[:0].assign(y_pred=np.zeros(0))
+        weights = weights_from_tensors(saved["tensors"].iloc[0])
+        parts = [forward(x[i:i + SCORED_WINDOWS], weights) for i in range(0, len(x), SCORED_WINDOWS)]
+        return out.assign(y_pred=np.concatenate(parts).astype(float))
     return run
 
 
-def score_network(windows: DataFrame, checkpoints: DataFrame, kind: str) -> DataFrame:
-    """Apply every current, well-shaped save of model ``kind`` to all windows of its symbol."""
-    ck = current_checkpoints(checkpoints.where(F.col("model") == kind)).where(shapes_ok())
-    runs = ck.select("run_id", "symbol")
-    pairs = (windows.select("symbol", "target_date", "x").join(runs, "symbol")
-             .withColumn("block", F.year("target_date")))
+def score_network(rows: DataFrame, inputs: Iterable[str], length: int, saves: DataFrame, kind: str) -> DataFrame:
+    """Apply each of ``saves``, one per run, to all windows of its symbol's feature rows.
+
+    Rows (symbol, date, ``inputs``) travel to the run's task, which cuts them into
+    windows of ``length`` rows; each prediction carries the date of the row after
+    its window. Returns run_id, symbol, target_date and y_pred.
+    """
+    inputs = list(inputs)
     # Fresh column identities keep the two cogrouped sides apart: both derive
     # from the same saves.
-    blocks = pairs.select(F.col("run_id").alias("w_run"), F.col("block").alias("w_block")).distinct()
-    weights = (ck.select(F.col("run_id").alias("w_run"), "tensors").join(blocks, "w_run")
-               .select(F.col("w_run").alias("run_id"), F.col("w_block").alias("block"), "tensors"))
-    return (pairs.groupBy("run_id", "block")
-            .cogroup(weights.groupBy("run_id", "block"))
-            .applyInPandas(_scorer(kind), "run_id bigint, symbol string, target_date date, y_pred double"))
+    runs = saves.select(F.col("run_id").alias("w_run"), "symbol")
+    pairs = rows.select("symbol", "date", *inputs).join(runs, "symbol").withColumnRenamed("w_run", "run_id")
+    return (pairs.groupBy("run_id").cogroup(saves.select("run_id", "tensors").groupBy("run_id"))
+            .applyInPandas(_scorer(kind, inputs, length), "run_id bigint, symbol string, target_date date, y_pred double"))
+
+
+def usable_checkpoints(checkpoints: DataFrame, kind: str) -> DataFrame:
+    """Current saves of model ``kind`` whose tensors are as long as their shapes say."""
+    return current_checkpoints(checkpoints.where(F.col("model") == kind)).where(shapes_ok())
 
 
 def batch_losses(scored: DataFrame, windows: DataFrame, split: str = "val") -> DataFrame:

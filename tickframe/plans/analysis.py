@@ -8,7 +8,7 @@ from tickframe.operators import indicators as ind
 from tickframe.operators import stats
 from tickframe.operators.series import blocked
 from tickframe.plans.market import load_bars
-from tickframe.session import output_path, replace_mode
+from tickframe.session import write_table
 
 
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +124,12 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "correlations": stats.correlation_matrix(rets),
         }
         for name, table in charts.items():
-            chart_path = output_path(spark, data_dir, f"eda/{name}")
-            table.write.mode(replace_mode(chart_path)).parquet(chart_path)
+            write_table(table, data_dir, f"eda/{name}")
         summary = stats.series_summary(rets)
         joined = (summary
                   .join(stats.return_stats(rets), "symbol", "left")
                   .join(stats.return_moments(rets).drop("n_returns"), "symbol", "left")
                   .join(stats.extreme_returns(rets), "symbol", "left"))
-        path = output_path(spark, data_dir, "eda/summary")
-        joined.select(*EDA_COLUMNS).write.mode(replace_mode(path)).parquet(path)
+        return write_table(joined.select(*EDA_COLUMNS), data_dir, "eda/summary")
     finally:
         rets.unpersist()
-    return spark.read.parquet(path).select(*EDA_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import evaluate as ev
 from tickframe.plans.market import load_bars
-from tickframe.session import materialize, output_path, replace_mode
+from tickframe.session import materialize, write_table
 from tickframe.sources.tables import read_table, train_configs, training_runs
 
 ALIGNED_COLUMNS = ["run_id", "symbol", "config", "target", "target_date", "y_true", "y_pred"]
@@ -97,10 +97,7 @@ def scorecard(al: DataFrame) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard of every run, also written as the scorecard table."""
-    card = scorecard(aligned(spark, data_dir))
-    path = output_path(spark, data_dir, "scorecard")
-    card.write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path).select(*SCORECARD_COLUMNS)
+    return write_table(scorecard(aligned(spark, data_dir)), data_dir, "scorecard")
 
 
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

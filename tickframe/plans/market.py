@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import indicators as ind
 from tickframe.operators.series import blocked, head_tail, with_index
-from tickframe.session import list_dirs, output_path, path_exists, replace_mode, table_root
+from tickframe.session import list_dirs, output_path, path_exists, table_root, write_table
 from tickframe.sources import quotes, tables
 
 
@@ -79,7 +79,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bars(bars: DataFrame, path: str) -> None:
     """Write bars partitioned by symbol, each partition sorted by date."""
     (bars.repartition("symbol").sortWithinPartitions("symbol", "date")
-     .write.mode(replace_mode(path)).partitionBy("symbol").parquet(path))
+     .write.partitionBy("symbol").parquet(path))
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -90,25 +90,24 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning job: every delivered quote file to one current bar per (symbol, date).
 
-    Parses all header layouts, writes the bars table (partitioned by symbol)
-    and the quarantine table of lines that yield no bar into this run's
-    folders; a rerun or restart writes the same tables again. The input is
-    only read, and a marker of the input files is written last so that
-    readers use the table only once it is complete.
+    Parses all header layouts and writes the bars table (partitioned by symbol)
+    and the quarantine table of lines that yield no bar. A rerun or restart
+    writes the same tables to new folders, so results read from earlier ones
+    stay valid. The input is only read, and a marker of the input files is
+    written last so that readers use the table only once it is complete.
     """
     source = _source_marker(spark, data_dir)
     bars_path = output_path(spark, data_dir, "bars")
-    parsed = _parsed(spark, data_dir).persist()
+    # Both tables read the parsed lines; their text is not needed for either.
+    parsed = _parsed(spark, data_dir).drop("line").persist()
     try:
         write_bars(quotes.current_bars(parsed), bars_path)
-        quarantine = quotes.line_errors(parsed)
-        quarantine_path = output_path(spark, data_dir, "quote_quarantine")
-        quarantine.write.mode(replace_mode(quarantine_path)).parquet(quarantine_path)
+        write_table(quotes.line_errors(parsed), data_dir, "quote_quarantine")
     finally:
         parsed.unpersist()
     # Recorded last: the table counts as current only once it is complete.
     marker = _fingerprint_path(bars_path)
-    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode(replace_mode(marker)).text(marker)
+    spark.createDataFrame([(source,)], "value string").coalesce(1).write.text(marker)
     return read_bars(spark, bars_path)
 
 
@@ -117,10 +116,7 @@ def quote_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also written as the quarantine table for follow-up with the vendors.
     """
-    errors = quotes.line_errors(_parsed(spark, data_dir))
-    path = output_path(spark, data_dir, "quote_line_errors")
-    errors.write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path)
+    return write_table(quotes.line_errors(_parsed(spark, data_dir)), data_dir, "quote_line_errors")
 
 
 def read_two_header_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +124,7 @@ def read_two_header_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The repaired rows go to a new table; the input tables are never written.
     """
-    rows = quotes.two_header_rows(_parsed(spark, data_dir))
-    path = output_path(spark, data_dir, "two_header_rows")
-    rows.write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path)
+    return write_table(quotes.two_header_rows(_parsed(spark, data_dir)), data_dir, "two_header_rows")
 
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,28 @@
 """Model store, fitting, scoring and whole forecasting jobs.
 
 No neural-network trainer runs here: networks are trained elsewhere and
-arrive as saved tensors in ``checkpoints``; this package applies them at
-scale. The fitting job's default model is ridge regression on the flattened
-window, fitted from per-block sufficient statistics.
+arrive as saved tensors in ``checkpoints`` and ``network_saves``; this package
+applies them at scale. The fitting job trains whatever its caller passes; its
+default model is ridge regression on the flattened window.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators import dataset as ds
 from tickframe.operators import evaluate as ev
+from tickframe.operators import fitting
 from tickframe.operators import models as md
 from tickframe.plans import forecasting, training
 from tickframe.plans.market import load_bars
-from tickframe.session import materialize, output_path, replace_mode
+from tickframe.session import materialize, output_path, write_table
 from tickframe.sources import model_store as ms
+from tickframe.sources import networks
 from tickframe.sources.tables import config_row, read_table, train_configs
 
 RIDGE_CONFIG = "ridge_returns"
@@ -40,36 +42,22 @@ def load_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.checkpoint_report(ms.read_models(spark, path)).select(*REPORT_COLUMNS)
 
 
-def _split_windows(spark: SparkSession, data_dir: str, config: str = training.RETURNS_CONFIG,
-                   reused: bool = True):
-    """Scaled return windows with split and batch, the scaler and the configuration.
+def _fitted_models(trained: DataFrame, config: dict | None = None, model: str = "ridge") -> DataFrame:
+    """Trained models as model-store rows with tensors in single precision."""
+    meta = {"seq_len": config["seq_len"], "features": list(config["features"]), "target": config["target"]} if config else {}
+    return trained.where("tensors is not null").select(
+        "symbol", F.lit(model).alias("model"), "config", F.col("tensors").cast(ms.TENSORS_TYPE).alias("tensors"),
+        F.to_json(F.struct("config", *[F.lit(v).alias(k) if not isinstance(v, list) else F.array(*map(F.lit, v)).alias(k)
+                                       for k, v in meta.items()])).alias("metadata"))
 
-    Checkpointed when ``reused``: the windows then feed several branches
-    (fits, scoring, losses) without being rebuilt.
-    """
-    cfg = config_row(spark, data_dir, config)
-    fmap = training.feature_map(cfg)
-    fit_map = dict(fmap)
-    fit_map[cfg["target"]] = cfg["target"]
-    rows = training.relative_rows(spark, data_dir)
-    scaler = ds.fit_minmax(rows, fit_map)
-    scaled = ds.scale_wide(rows, scaler, fit_map, suffix="__scaled")
-    windows = ds.training_windows(scaled, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled",
-                                  cfg["seq_len"], cfg["horizon"], cfg["split_rule"], cfg["test_frac"],
-                                  cfg["val_frac"], cfg["batch_size"], bool(cfg["shuffle"]), training.SHUFFLE_SEED)
-    return (materialize(windows) if reused else windows), scaler, cfg
-
-
-def ridge_models(fits: DataFrame, config: dict) -> DataFrame:
-    """Ridge fits as model-store rows: tensors ``coef`` [L*F] and ``intercept`` [1]."""
-    meta = json.dumps({"config": config["name"], "seq_len": config["seq_len"],
-                       "features": list(config["features"]), "target": config["target"]})
-    coef = F.struct(F.lit("coef").alias("name"), F.array(F.size("coef").cast("int")).alias("shape"),
-                    F.col("coef").cast("array<float>").alias("data"))
-    icpt = F.struct(F.lit("intercept").alias("name"), F.array(F.lit(1)).alias("shape"),
-                    F.array(F.col("intercept").cast("float")).alias("data"))
-    return fits.select("symbol", F.lit("ridge").alias("model"), F.lit(config["name"]).alias("config"),
-                       F.array(coef, icpt).alias("tensors"), F.lit(meta).alias("metadata"))
+
+def _train(scaled: training.ScaledRows, configs: list[dict], fit_of: Callable[[dict], fitting.Fit]) -> DataFrame:
+    return materialize(fitting.train_series(scaled.rows, scaled.inputs, scaled.label, scaled.config["seq_len"], configs, fit_of))
+
+
+def ridge_of(cfg: dict) -> fitting.Fit:
+    """The default model of a configuration: ridge regression with its weight decay as penalty."""
+    return fitting.ridge(float(cfg["weight_decay"] or 0.0))
 
 
 def ridge_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,171 +66,156 @@ def ridge_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     The penalty is the ridge setting's weight decay; each symbol's fit is
     stored in the model table.
     """
-    split, _, _ = _split_windows(spark, data_dir, reused=False)
     ridge_cfg = config_row(spark, data_dir, RIDGE_CONFIG)
-    fits = md.fit_ridge(split.where(F.col("split") == "train"), float(ridge_cfg["weight_decay"]))
-    path = output_path(spark, data_dir, "models/fitted")
-    ms.write_models(ridge_models(fits, ridge_cfg), path)
-    return fits.select("symbol", "n_train", "coef", "intercept")
+    fits = _train(training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG), [ridge_cfg], ridge_of)
+    ms.write_models(_fitted_models(fits, ridge_cfg), output_path(spark, data_dir, "models/fitted"))
+    return fits.select("symbol", "n_train", ms.tensor("coef")["data"].alias("coef"),
+                       F.get(ms.tensor("intercept")["data"], 0).alias("intercept"))
 
 
 def score_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current ridge save applied to all return windows of its symbol (scaled units)."""
-    windows, _, _ = training.prepare_basic_windows(spark, data_dir)
-    return md.score_ridge(windows, read_table(spark, data_dir, "checkpoints"))
+    scaled = training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG)
+    return md.score_ridge(training.training_set(scaled), read_table(spark, data_dir, "checkpoints"))
+
+
+def _score(scaled: training.ScaledRows, saves: DataFrame, kind: str) -> DataFrame:
+    return md.score_network(scaled.rows, scaled.inputs, scaled.config["seq_len"], saves, kind)
 
 
 def score_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current LSTM save applied to all return windows of its symbol (scaled units)."""
-    windows, _, _ = training.prepare_basic_windows(spark, data_dir)
-    return md.score_network(windows, read_table(spark, data_dir, "checkpoints"), "lstm")
+    return _score(training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG),
+                  md.usable_checkpoints(read_table(spark, data_dir, "checkpoints"), "lstm"), "lstm")
+
 
+NETWORK_CONFIGS = {"bilstm": training.ROBUST_CONFIG, "cnn": training.CONV_CONFIG}
 
-def _robust_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.prepare_robust(spark, data_dir)
+
+def saved_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest complete save of each run; incomplete saves are written to a table with what they lack."""
+    checked = networks.check_networks(read_table(spark, data_dir, "network_saves"))
+    write_table(checked.where(F.size("lacks") > 0).select("save_id", "run_id", "symbol", "model", "saved_at", "lacks"),
+                data_dir, "incomplete_networks")
+    return networks.usable_networks(checked)
+
+
+def _score_saved(spark: SparkSession, data_dir: str, kind: str, saves: DataFrame) -> tuple[DataFrame, training.ScaledRows]:
+    scaled = training.scaled_rows(spark, data_dir, NETWORK_CONFIGS[kind])
+    return _score(scaled, saves.where(F.col("model") == kind), kind), scaled
 
 
 def score_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current bidirectional LSTM save applied to the robust windows of its symbol."""
-    return md.score_network(_robust_windows(spark, data_dir), read_table(spark, data_dir, "checkpoints"),
-                            "bilstm")
+    """Every complete bidirectional LSTM save applied to the robust windows of its symbol."""
+    return _score_saved(spark, data_dir, "bilstm", saved_networks(spark, data_dir))[0]
 
 
 def score_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current convolutional save applied to the 20-row windows of its symbol."""
-    return md.score_network(training.prepare_conv(spark, data_dir),
-                            read_table(spark, data_dir, "checkpoints"), "cnn")
+    """Every complete convolutional save applied to the 20-row windows of its symbol."""
+    return _score_saved(spark, data_dir, "cnn", saved_networks(spark, data_dir))[0]
+
+
+def network_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close prices predicted by every complete saved network, next to the actual closes.
+
+    Bidirectional LSTMs see the windows of the robust forecast, convolutional
+    networks those of the price forecast.
+    """
+    saves = saved_networks(spark, data_dir)
+    closes = load_bars(spark, data_dir).select("symbol", F.col("date").alias("target_date"), F.col("close").alias("actual_close"))
+    parts = []
+    for kind in NETWORK_CONFIGS:
+        scored, scaled = _score_saved(spark, data_dir, kind, saves)
+        parts.append(scored.join(scaled.label_scaler, "symbol").select(
+            "run_id", "target_date", "symbol", F.lit(kind).alias("model"),
+            (F.col("y_pred") * F.col("scale") + F.col("center")).alias("predicted_close")))
+    return reduce(DataFrame.unionByName, parts).join(closes, ["symbol", "target_date"]).select(
+        "run_id", "target_date", "symbol", "model", "predicted_close", "actual_close")
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next close of every run's symbol, predicted by its saved return model from the latest data.
+
+    Also written as the table of current forecasts.
+    """
+    scaled = training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG)
+    length = scaled.config["seq_len"]
+    newest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    latest = materialize(scaled.rows.withColumn("back", newest).where(F.col("back") <= length).drop("back"))
+    # The window ends with the newest row, so a row without values stands for the day it predicts.
+    after = latest.groupBy("symbol").agg(F.date_add(F.max("date"), 1).alias("date"))
+    rows = latest.select("symbol", "date", *scaled.inputs).unionByName(after, allowMissingColumns=True)
+    checkpoints = read_table(spark, data_dir, "checkpoints")
+    lstm = _score(scaled._replace(rows=rows), md.usable_checkpoints(checkpoints, "lstm"), "lstm").withColumn("model", F.lit("lstm"))
+    window = latest.groupBy("symbol").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("date", F.array(*scaled.inputs).alias("row")))), lambda r: r["row"]).alias("x"),
+        F.max("date").alias("target_date")).where(F.size("x") == length)
+    ridge = md.score_ridge(window, checkpoints).withColumn("model", F.lit("ridge"))
+    bars = load_bars(spark, data_dir).groupBy("symbol").agg(F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"))
+    predicted = F.col("y_pred") * F.col("scale") + F.col("center")
+    forecast = (lstm.unionByName(ridge).join(scaled.label_scaler, "symbol").join(bars, "symbol")
+                .withColumn("predicted_return", predicted)
+                .select("run_id", "symbol", "model", "last_date", "last_close", "predicted_return",
+                        (F.col("last_close") * (1 + F.col("predicted_return"))).alias("predicted_close")))
+    return write_table(forecast, data_dir, "next_day_forecasts")
 
 
 def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss of each scored LSTM run: mean of batch means, MSE and Huber."""
-    split, _, _ = _split_windows(spark, data_dir)
-    scored = md.score_network(split, read_table(spark, data_dir, "checkpoints"), "lstm")
-    return md.batch_losses(scored, split).select("run_id", "n_batches", "mse_loss", "huber_loss")
-
-
-WINDOW_SETTINGS = ("features", "target", "seq_len", "horizon", "split_rule", "test_frac", "val_frac", "batch_size",
-                   "shuffle", "scaler")
-ONE_BATCH = 2 ** 31 - 1  # for configurations without a batch size
-
-
-def _source_rows(spark: SparkSession, data_dir: str, cfg: dict, known: dict[str, DataFrame]) -> DataFrame:
-    """The feature rows a configuration needs; ``known`` holds those computed before."""
-    if cfg["target"] == "forward_return":
-        kind, build = "relative", training.relative_rows
-    elif {*cfg["features"], cfg["target"]} <= {"open", "high", "low", "close", "volume"}:
-        kind, build = "bars", lambda *at: materialize(load_bars(*at))
-    else:
-        kind, build = "advanced", training.advanced_rows
-    if kind not in known:
-        known[kind] = build(spark, data_dir)
-    return known[kind]
-
-
-def _config_windows(rows: DataFrame, cfg: dict) -> DataFrame:
-    """Windows of ``rows`` with the features, scaling, split and batches of one configuration."""
-    fmap, label = training.feature_map(cfg), {"__label": "__label"}
-    rows = rows.withColumn("__label", F.col(cfg["target"]))
-    fits = {"minmax": ds.fit_minmax, "robust_features_minmax_target": ds.fit_robust}
-    scaled = ds.scale_wide(rows, fits[cfg["scaler"]](rows, fmap), fmap, suffix="__scaled")
-    scaled = ds.scale_wide(scaled, ds.fit_minmax(rows, label), label, suffix="__scaled")
-    return ds.training_windows(scaled, [f"{n}__scaled" for n in fmap], "__label__scaled", cfg["seq_len"], cfg["horizon"],
-                               cfg["split_rule"], cfg["test_frac"], cfg["val_frac"], cfg["batch_size"] or ONE_BATCH,
-                               bool(cfg["shuffle"]), training.SHUFFLE_SEED)
-
-
-def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    scaled = training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG)
+    scored = _score(scaled, md.usable_checkpoints(read_table(spark, data_dir, "checkpoints"), "lstm"), "lstm")
+    return md.batch_losses(scored, training.training_set(scaled)).select("run_id", "n_batches", "mse_loss", "huber_loss")
+
+
+WINDOW_SETTINGS = ("features", "target", "seq_len", "horizon", "split_rule", "test_frac", "val_frac", "scaler")
+
+
+def fit_per_series(spark: SparkSession, data_dir: str, fit_of: Callable[[dict], fitting.Fit] = ridge_of,
+                   model: str = "ridge") -> DataFrame:
     """Fit every symbol under every configuration in parallel.
 
-    Each configuration has its own features, scaling, windows and split. The
-    default model is ridge regression on the flattened window with the
-    configuration's weight decay as penalty. Training and validation loss
-    (the configuration's loss, as a mean of batch means) are recorded per
-    epoch (a closed-form fit has one) and the weights are stored in the model
-    table. Returns the loss history.
+    ``fit_of`` gives the fit function of a configuration (see
+    ``operators.fitting``) and ``model`` names its kind; the default is ridge regression. Each configuration has
+    its own features, scaling, windows and split. Training and validation loss are
+    recorded per epoch and the weights are stored in the model table. Returns the
+    loss history.
     """
-    # The configuration table is fixed and small: it is read once, and windows
-    # are built once for all configurations that agree on them.
+    # The configuration table is fixed and small: it is read once, and rows are
+    # scaled once for all configurations that agree on them.
     alike: dict[str, list[dict]] = {}
     for row in train_configs(spark, data_dir).orderBy("name").collect():
         cfg = row.asDict(recursive=True)
         alike.setdefault(json.dumps([cfg[k] for k in WINDOW_SETTINGS]), []).append(cfg)
-    known: dict[str, DataFrame] = {}
-    parts = [_fit_configs(materialize(_config_windows(_source_rows(spark, data_dir, cfgs[0], known), cfgs[0])), cfgs)
-             for cfgs in alike.values()]
-    models, history = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
-    ms.write_models(models, output_path(spark, data_dir, "models/fit_per_series"))
-    return history
-
-
-def _fit_configs(split: DataFrame, cfgs: list[dict]) -> tuple[DataFrame, DataFrame]:
-    """Model rows and loss history of the configurations that share the windows ``split``."""
-    settings = F.array(*[F.struct(F.lit(c["name"]).alias("config"),
-                                  F.lit(float(c["weight_decay"] or 0.0)).alias("weight_decay"),
-                                  F.lit(c["loss"]).alias("loss")) for c in cfgs])
-    per_cfg = split.select("*", F.inline(settings))
-    fits = materialize(md.fit_ridge(
-        per_cfg.where(F.col("split") == "train").withColumnRenamed("weight_decay", "alpha"), "alpha", ("symbol", "config")))
-    scored = (md.flat_windows(per_cfg.where(F.col("split").isin("train", "val")))
-              .join(fits, ["symbol", "config"])
-              .withColumn("y_pred", md.ridge_predict(F.col("v"), F.col("coef"), F.col("intercept"))))
-    e = F.col("y_pred") - F.col("y")
-    loss = F.when(F.col("loss") == "huber", F.when(F.abs(e) <= 1, e * e / 2).otherwise(F.abs(e) - 0.5)) \
-        .otherwise(e * e)
-    per_batch = scored.groupBy("symbol", "config", "split", "batch_id").agg(F.avg(loss).alias("_l"))
-    hist = per_batch.groupBy("symbol", "config").agg(
-        F.avg(F.when(F.col("split") == "train", F.col("_l"))).alias("train_loss"),
-        F.avg(F.when(F.col("split") == "val", F.col("_l"))).alias("val_loss"))
-    models = fits.select("symbol", F.lit("ridge").alias("model"), "config",
-                         F.array(F.struct(F.lit("coef").alias("name"),
-                                          F.array(F.size("coef").cast("int")).alias("shape"),
-                                          F.col("coef").cast("array<float>").alias("data")),
-                                 F.struct(F.lit("intercept").alias("name"), F.array(F.lit(1)).alias("shape"),
-                                          F.array(F.col("intercept").cast("float")).alias("data"))
-                                 ).alias("tensors"),
-                         F.to_json(F.struct("config", F.lit(cfgs[0]["seq_len"]).alias("seq_len"))).alias("metadata"))
-    return models, hist.select("symbol", "config", F.lit("ridge").alias("model"), F.lit(1).alias("epoch"), "train_loss", "val_loss")
-
-
-def _window_forecasts(scored: DataFrame, split: DataFrame, label_scaler: DataFrame, label: str,
-                      bars: DataFrame, price_target: bool) -> DataFrame:
-    """Test-window predictions in original units, shaped for the evaluation operators.
-
-    Return forecasts predict the return from the window's target date to the
-    next bar, so the actual price is the next bar's close and the path starts
-    from the close on the first target date.
+    trained = reduce(DataFrame.unionByName, [
+        _train(training.scaled_rows(spark, data_dir, configs[0]), configs, fit_of) for configs in alike.values()])
+    ms.write_models(_fitted_models(trained, model=model), output_path(spark, data_dir, "models/fit_per_series"))
+    return trained.select("symbol", "config", F.lit(model).alias("model"), "epoch", "train_loss", "val_loss")
+
+
+def _evaluate(spark: SparkSession, data_dir: str, name: str, scaled: training.ScaledRows, saved: DataFrame,
+              penalty: float) -> DataFrame:
+    """Scorecard of saved networks and of the default fit on the test windows, also written as a table.
+
+    Return forecasts predict the return from the window's target date to the next
+    bar, so the actual price is the next bar's close and the path starts from the
+    close on the first target date.
     """
-    sc = label_scaler.where(F.col("feature") == label).select("symbol", "center", "scale")
-    test = split.where(F.col("split") == "test").select("symbol", "target_date", "y")
-    nxt = ev.bars_with_returns(bars).select("symbol", F.col("date").alias("target_date"), "close")
-    rows = (scored.join(test, ["symbol", "target_date"]).join(sc, "symbol").join(nxt, ["symbol", "target_date"]))
-    y_true = F.col("y") * F.col("scale") + F.col("center")
-    y_pred = F.col("y_pred") * F.col("scale") + F.col("center")
-    if price_target:
-        return rows.select("run_id", "symbol", F.lit("close").alias("target"), "target_date",
-                           y_true.alias("y_true"), y_pred.alias("y_pred"), "close",
-                           F.lit(None).cast("double").alias("prev_close"))
-    return rows.select("run_id", "symbol", F.lit("forward_return").alias("target"), "target_date",
-                       y_true.alias("y_true"), y_pred.alias("y_pred"),
-                       (F.col("close") * (1 + y_true)).alias("close"), F.col("close").alias("prev_close"))
-
-
-def _fitted_default(split: DataFrame, alpha: float, run_base: str) -> DataFrame:
-    """Default ridge fit per symbol, scored on every window; run_id is a stable hash."""
-    fits = md.fit_ridge(split.where(F.col("split") == "train"), alpha)
-    scored = (md.flat_windows(split).join(fits, "symbol")
-              .select("symbol", "target_date",
-                      md.ridge_predict(F.col("v"), F.col("coef"), F.col("intercept")).alias("y_pred")))
-    return scored.withColumn("run_id", F.xxhash64(F.lit(run_base), F.col("symbol")))
-
-
-def _evaluate(al: DataFrame, config_name: str, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # Rows of the default fit say so; only saved networks carry the configuration's name.
-    fitted = F.col("run_id") == F.xxhash64(F.lit(name), F.col("symbol"))
-    card = forecasting.scorecard(al.withColumn("config", F.when(fitted, F.lit("ridge")).otherwise(F.lit(config_name))))
-    path = output_path(spark, data_dir, f"forecast_jobs/{name}")
-    card.write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path)
+    cfg, target = scaled.config, scaled.config["target"]
+    fitted = fitting.fit_series(scaled.rows, scaled.inputs, scaled.label, cfg["seq_len"], cfg["test_frac"], cfg["val_frac"],
+                                {"ridge": fitting.ridge(penalty)}, rule=cfg["split_rule"])
+    fitted = fitted.select(F.xxhash64(F.lit(name), "symbol").alias("run_id"), "symbol", "target_date", "y_pred",
+                           F.lit("ridge").alias("config"))
+    scored = saved.withColumn("config", F.lit(cfg["name"])).unionByName(fitted)
+    test = training.training_set(scaled).where(F.col("split") == "test").select("symbol", "target_date", "y")
+    closes = ev.bars_with_returns(load_bars(spark, data_dir)).select("symbol", F.col("date").alias("target_date"), "close")
+    y_true, y_pred = (F.col(c) * F.col("scale") + F.col("center") for c in ("y", "y_pred"))
+    returns = target == "forward_return"
+    aligned = scored.join(test, ["symbol", "target_date"]).join(scaled.label_scaler, "symbol").join(
+        closes, ["symbol", "target_date"]).select(
+            "run_id", "symbol", "config", F.lit(target).alias("target"), "target_date", y_true.alias("y_true"), y_pred.alias("y_pred"),
+            (F.col("close") * (1 + y_true) if returns else F.col("close")).alias("close"),
+            (F.col("close") if returns else F.lit(None).cast("double")).alias("prev_close"))
+    return write_table(forecasting.scorecard(aligned), data_dir, f"forecast_jobs/{name}")
 
 
 def lstm_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,41 +225,27 @@ def lstm_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one scorecard row per fitted or saved model.
     """
-    split, scaler, cfg = _split_windows(spark, data_dir)
-    checkpoints = read_table(spark, data_dir, "checkpoints")
-    saved = md.score_network(split, checkpoints, "lstm")
-    ridge_cfg = config_row(spark, data_dir, RIDGE_CONFIG)
-    fitted = _fitted_default(split, float(ridge_cfg["weight_decay"]), "lstm_return_forecast")
-    scored = saved.unionByName(fitted.select(*saved.columns))
-    al = _window_forecasts(scored, split, scaler, cfg["target"], load_bars(spark, data_dir), False)
-    ms.write_models(ms.current_checkpoints(checkpoints.where(F.col("model") == "lstm")),
-                    output_path(spark, data_dir, "models/lstm_return_forecast"))
-    return _evaluate(al, cfg["name"], spark, data_dir, "lstm_return_forecast")
+    scaled = training.scaled_rows(spark, data_dir, training.RETURNS_CONFIG)
+    saves = md.usable_checkpoints(read_table(spark, data_dir, "checkpoints"), "lstm")
+    ms.write_models(saves, output_path(spark, data_dir, "models/lstm_return_forecast"))
+    penalty = float(config_row(spark, data_dir, RIDGE_CONFIG)["weight_decay"])
+    return _evaluate(spark, data_dir, "lstm_return_forecast", scaled, _score(scaled, saves, "lstm"), penalty)
+
+
+def _price_forecast(spark: SparkSession, data_dir: str, kind: str, name: str) -> DataFrame:
+    saved, scaled = _score_saved(spark, data_dir, kind, saved_networks(spark, data_dir))
+    return _evaluate(spark, data_dir, name, scaled, saved, float(scaled.config["weight_decay"]))
 
 
 def cnn_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole price-forecast job: clean bars, 20-row windows of open, high, low and
     volume, fit per symbol (default ridge, plus saved convolutional models),
     score, unscale the close and evaluate on the test windows."""
-    cfg = config_row(spark, data_dir, training.CONV_CONFIG)
-    windows = training.prepare_conv(spark, data_dir)
-    scaler = spark.read.parquet(output_path(spark, data_dir, "scalers/minmax_conv"))
-    saved = md.score_network(windows, read_table(spark, data_dir, "checkpoints"), "cnn")
-    fitted = _fitted_default(windows, float(cfg["weight_decay"]), "cnn_price_forecast")
-    scored = saved.unionByName(fitted.select(*saved.columns))
-    al = _window_forecasts(scored, windows, scaler, cfg["target"], load_bars(spark, data_dir), True)
-    return _evaluate(al, cfg["name"], spark, data_dir, "cnn_price_forecast")
+    return _price_forecast(spark, data_dir, "cnn", "cnn_price_forecast")
 
 
 def robust_lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole robust-forecast job: 17 indicators, robust-scaled windows, fit per
     symbol (default ridge, plus saved bidirectional LSTMs), score, unscale the
     close and evaluate on the test windows."""
-    cfg = config_row(spark, data_dir, training.ROBUST_CONFIG)
-    windows = training.prepare_robust(spark, data_dir)
-    scaler = spark.read.parquet(output_path(spark, data_dir, "scalers/minmax_close"))
-    saved = md.score_network(windows, read_table(spark, data_dir, "checkpoints"), "bilstm")
-    fitted = _fitted_default(windows, float(cfg["weight_decay"]), "robust_lstm_forecast")
-    scored = saved.unionByName(fitted.select(*saved.columns))
-    al = _window_forecasts(scored, windows, scaler, cfg["target"], load_bars(spark, data_dir), True)
-    return _evaluate(al, cfg["name"], spark, data_dir, "robust_lstm_forecast")
+    return _price_forecast(spark, data_dir, "bilstm", "robust_lstm_forecast")

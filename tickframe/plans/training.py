@@ -12,13 +12,15 @@ Three settings are used, named in the configuration table:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import dataset as ds
 from tickframe.plans import market
 from tickframe.plans.market import load_bars
-from tickframe.session import materialize, output_path, replace_mode
+from tickframe.session import materialize, write_table
 from tickframe.sources.tables import config_row
 
 RETURNS_CONFIG = "lstm_returns"
@@ -47,12 +49,60 @@ def advanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(market.advanced_features(spark, data_dir))
 
 
+BAR_FEATURES = {"open", "high", "low", "close", "volume"}
+
+
+def source_rows(spark: SparkSession, data_dir: str, cfg: dict) -> tuple[str, DataFrame]:
+    """Name and rows of the feature table that holds a configuration's features and target."""
+    if cfg["target"] == "forward_return":
+        return "relative", relative_rows(spark, data_dir)
+    if {*cfg["features"], cfg["target"]} <= BAR_FEATURES:
+        return "bars", materialize(load_bars(spark, data_dir))
+    return "advanced", advanced_rows(spark, data_dir)
+
+
+class ScaledRows(NamedTuple):
+    """Feature rows whose inputs and label are scaled, to be cut into windows."""
+
+    rows: DataFrame
+    inputs: list[str]
+    label: str
+    label_scaler: DataFrame  # symbol, center, scale
+    config: dict
+
+
+SCALER_TABLES = {RETURNS_CONFIG: "minmax_returns", CONV_CONFIG: "minmax_conv"}
+
+
+def scaled_rows(spark: SparkSession, data_dir: str, cfg: dict | str, rows: DataFrame | None = None) -> ScaledRows:
+    """Scale a configuration's features and target per symbol, fitted on all its rows.
+
+    The scaler tables are written first and then read for scaling, so that the
+    stored scaler is the one that was used.
+    """
+    cfg = config_row(spark, data_dir, cfg) if isinstance(cfg, str) else cfg
+    features, target = feature_map(cfg), cfg["target"]
+    rows = source_rows(spark, data_dir, cfg)[1] if rows is None else rows
+    if cfg["scaler"] == "minmax":
+        names = {**features, target: target}
+        scaler = write_table(ds.fit_minmax(rows, names), data_dir, f"scalers/{SCALER_TABLES.get(cfg['name'], cfg['name'])}")
+        scaled, label = ds.scale_wide(rows, scaler, names, suffix="__scaled"), f"{target}__scaled"
+    else:
+        inputs = write_table(ds.fit_robust(rows, features), data_dir, "scalers/robust_features")
+        scaler = write_table(ds.fit_minmax(rows, [target]), data_dir, "scalers/minmax_close")
+        # The target may be a feature too, scaled in another way.
+        scaled, label = ds.scale_wide(rows, inputs, features, suffix="__scaled"), f"{target}__label"
+        scaled = ds.scale_wide(scaled, scaler, [target], suffix="__label")
+    own = scaler.where(F.col("feature") == target).select("symbol", "center", "scale")
+    return ScaledRows(scaled, [f"{name}__scaled" for name in features], label, own, cfg)
+
+
 def _returns_scaling(spark: SparkSession, data_dir: str):
     cfg = config_row(spark, data_dir, RETURNS_CONFIG)
     fmap = feature_map(cfg)
     fmap[cfg["target"]] = cfg["target"]
     rows = relative_rows(spark, data_dir)
-    return cfg, fmap, rows, ds.fit_minmax(rows, fmap)
+    return fmap, rows, write_table(ds.fit_minmax(rows, fmap), data_dir, "scalers/minmax_returns")
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +111,13 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     Fitted on all of a symbol's rows, as the forecast does; the scaler table
     (symbol, feature, center, scale) is written next to the result.
     """
-    _, fmap, rows, scaler = _returns_scaling(spark, data_dir)
-    scaler_path = output_path(spark, data_dir, "scalers/minmax_returns")
-    scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
-    scaler = spark.read.parquet(scaler_path)
+    fmap, rows, scaler = _returns_scaling(spark, data_dir)
     return ds.scale_long(rows, scaler, fmap).select("symbol", "date", "feature", "value", "scaled")
 
 
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled return-forecast values mapped back to their units with the stored scaler."""
-    _, fmap, rows, scaler = _returns_scaling(spark, data_dir)
-    scaler_path = output_path(spark, data_dir, "scalers/minmax_returns")
-    scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
-    scaler = spark.read.parquet(scaler_path)
+    fmap, rows, scaler = _returns_scaling(spark, data_dir)
     scaled = ds.scale_long(rows, scaler, fmap).select("symbol", "date", "feature", "scaled")
     return ds.inverse_scale(scaled, scaler).select("symbol", "date", "feature", "restored")
 
@@ -82,11 +126,9 @@ def _robust(spark: SparkSession, data_dir: str, approx_accuracy: int | None) ->
     cfg = config_row(spark, data_dir, ROBUST_CONFIG)
     fmap = feature_map(cfg)
     rows = advanced_rows(spark, data_dir)
-    scaler = ds.fit_robust(rows, fmap, approx_accuracy=approx_accuracy)
     name = "robust_features_approx" if approx_accuracy else "robust_features"
-    path = output_path(spark, data_dir, f"scalers/{name}")
-    scaler.write.mode(replace_mode(path)).parquet(path)
-    return ds.scale_long(rows, spark.read.parquet(path), fmap)
+    scaler = write_table(ds.fit_robust(rows, fmap, approx_accuracy=approx_accuracy), data_dir, f"scalers/{name}")
+    return ds.scale_long(rows, scaler, fmap)
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,34 +192,12 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_COLUMNS = ["symbol", "target_date", "x", "y", "split", "batch_id"]
 
 
-def _finish(spark: SparkSession, data_dir: str, name: str, windows: DataFrame,
-            scalers: dict[str, DataFrame]) -> DataFrame:
-    for scaler_name, scaler in scalers.items():
-        scaler_path = output_path(spark, data_dir, f"scalers/{scaler_name}")
-        scaler.write.mode(replace_mode(scaler_path)).parquet(scaler_path)
-    path = output_path(spark, data_dir, f"windows/{name}")
-    windows.select(*WINDOW_COLUMNS).write.mode(replace_mode(path)).parquet(path)
-    return spark.read.parquet(path).select(*WINDOW_COLUMNS)
-
-
-def _training_set(scaled: DataFrame, cfg: dict, features: list[str], target: str) -> DataFrame:
-    return ds.training_windows(scaled, features, target, cfg["seq_len"], cfg["horizon"], cfg["split_rule"],
+def training_set(scaled: ScaledRows) -> DataFrame:
+    """Windows, split and batches of a configuration's scaled rows."""
+    cfg = scaled.config
+    return ds.training_windows(scaled.rows, scaled.inputs, scaled.label, cfg["seq_len"], cfg["horizon"], cfg["split_rule"],
                                cfg["test_frac"], cfg["val_frac"], cfg["batch_size"], bool(cfg["shuffle"]),
-                               SHUFFLE_SEED)
-
-
-def prepare_basic_windows(spark: SparkSession, data_dir: str, name: str = RETURNS_CONFIG) -> DataFrame:
-    """Scaled windows of a return-forecast configuration (not written)."""
-    cfg = config_row(spark, data_dir, name)
-    fmap = feature_map(cfg)
-    fit_map = dict(fmap)
-    fit_map[cfg["target"]] = cfg["target"]
-    rows = relative_rows(spark, data_dir)
-    scaler = ds.fit_minmax(rows, fit_map)
-    scaled = ds.scale_wide(rows, scaler, fit_map, suffix="__scaled")
-    windows = ds.sliding_windows(scaled, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled",
-                                 cfg["seq_len"])
-    return windows, scaler, cfg
+                               SHUFFLE_SEED).select(*WINDOW_COLUMNS)
 
 
 def prepare_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,15 +206,7 @@ def prepare_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the windows table and the scaler table.
     """
-    cfg = config_row(spark, data_dir, RETURNS_CONFIG)
-    fmap = feature_map(cfg)
-    fit_map = dict(fmap)
-    fit_map[cfg["target"]] = cfg["target"]
-    rows = relative_rows(spark, data_dir)
-    scaler = ds.fit_minmax(rows, fit_map)
-    scaled = ds.scale_wide(rows, scaler, fit_map, suffix="__scaled")
-    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
-    return _finish(spark, data_dir, "returns", windows, {"minmax_returns": scaler})
+    return write_table(training_set(scaled_rows(spark, data_dir, RETURNS_CONFIG)), data_dir, "windows/returns")
 
 
 def prepare_robust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,16 +215,7 @@ def prepare_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the windows table and both scaler tables.
     """
-    cfg = config_row(spark, data_dir, ROBUST_CONFIG)
-    fmap = feature_map(cfg)
-    rows = advanced_rows(spark, data_dir).withColumn("__label", F.col(cfg["target"]))
-    feat_scaler = ds.fit_robust(rows, fmap)
-    label_scaler = ds.fit_minmax(rows, {cfg["target"]: "__label"})
-    scaled = ds.scale_wide(rows, feat_scaler, fmap, suffix="__scaled")
-    scaled = ds.scale_wide(scaled, label_scaler, {cfg["target"]: "__label"}, suffix="__scaled")
-    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
-    return _finish(spark, data_dir, "robust", windows,
-                   {"robust_features": feat_scaler, "minmax_close": label_scaler})
+    return write_table(training_set(scaled_rows(spark, data_dir, ROBUST_CONFIG)), data_dir, "windows/robust")
 
 
 def prepare_conv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,12 +225,4 @@ def prepare_conv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the windows table and the scaler table.
     """
-    cfg = config_row(spark, data_dir, CONV_CONFIG)
-    fmap = feature_map(cfg)
-    fit_map = dict(fmap)
-    fit_map[cfg["target"]] = cfg["target"]
-    bars = materialize(load_bars(spark, data_dir))
-    scaler = ds.fit_minmax(bars, fit_map)
-    scaled = ds.scale_wide(bars, scaler, fit_map, suffix="__scaled")
-    windows = _training_set(scaled, cfg, [f"{n}__scaled" for n in fmap], f"{cfg['target']}__scaled")
-    return _finish(spark, data_dir, "conv", windows, {"minmax_conv": scaler})
+    return write_table(training_set(scaled_rows(spark, data_dir, CONV_CONFIG)), data_dir, "windows/conv")

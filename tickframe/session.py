@@ -66,34 +66,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Identifies this process's run: every table it writes goes to a folder of
-# its own, so no job ever replaces files that an earlier run wrote.
-RUN_ID = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-
-
 def table_root(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Folder holding every run's copy of a table derived from ``data_dir``."""
+    """Folder holding every copy of a table derived from ``data_dir``."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tickframe/{tag}/{table}"
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """This run's folder for a table derived from the tables in ``data_dir``.
+    """A new folder for a copy of a table derived from the tables in ``data_dir``.
 
-    Within a run the folder is replaced when a job runs again, which gives
-    the same table; folders of other runs are only ever read.
+    Every call gives another folder, and later ones sort behind earlier ones. A
+    job that runs again therefore never touches a table that results may still
+    be read from.
     """
-    return f"{table_root(spark, data_dir, table)}/run-{RUN_ID}"
+    return f"{table_root(spark, data_dir, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_mode(path: str) -> str:
-    """Write mode for ``path``: replace it only when this run made it.
+def latest_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """Folder of the newest complete copy of a table derived from ``data_dir``, if any."""
+    copies = list_dirs(spark, table_root(spark, data_dir, table))
+    return next((path for path in reversed(copies) if path_exists(spark, f"{path}/_SUCCESS")), None)
 
-    Folders of this run (see ``output_path``) may be rewritten when a job runs
-    again in the same run; any other path, given by a caller or written by an
-    earlier run, must not exist yet and is never written over.
-    """
-    return "overwrite" if f"/run-{RUN_ID}" in path else "errorifexists"
+
+def write_table(df: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Write ``df`` as a new copy of a table derived from ``data_dir`` and read it back."""
+    spark = df.sparkSession
+    path = output_path(spark, data_dir, table)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
