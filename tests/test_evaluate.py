@@ -114,3 +114,46 @@ def test_baseline_metrics_previous_close_and_zero(spark):
     sst = ((actual - actual.mean()) ** 2).sum()
     assert math.isclose(got["previous_close"].r2, 1 - ((prev - actual) ** 2).sum() / sst)
     assert math.isclose(got["zero"].mae, actual.mean()) and got["zero"].r2 == 0.0
+
+
+def test_backtest_matches_a_step_by_step_loop(spark):
+    rng = np.random.default_rng(8)
+    rows, expected = [], {}
+    for run, target, n in ((1, "forward_return", 900), (2, "close", 400), (3, "close", 1), (4, "forward_return", 30)):
+        close, wealth, peak, fall, earned, held, hold = 100.0, 1.0, 1.0, 0.0, [], 0, 1.0
+        for i in range(n):
+            r = 0.0 if run == 4 else float(rng.normal(0, 0.03))
+            before, close = close, close * (1 + r)
+            r = close / before - 1
+            signal = float(rng.normal(0, 0.02))
+            up = signal > 0
+            rows.append((run, "AAA", "c", target, dt.date(2020, 1, 1) + dt.timedelta(days=i), signal if target == "forward_return"
+                         else before * (1 + signal), close, before))
+            earned.append(r if up else 0.0)
+            held, hold = held + up, hold * (1 + r)
+            wealth *= 1 + earned[-1]
+            peak = max(peak, wealth)
+            fall = max(fall, 1 - wealth / peak)
+        varied = n > 1 and min(earned) < max(earned)
+        expected[run] = (n, held, wealth - 1, hold - 1, np.mean(earned) / np.std(earned, ddof=1) * 252 ** 0.5 if varied else None, fall)
+    rows.append((1, "AAA", "c", "forward_return", dt.date(2019, 1, 1), 1.0, 5.0, None))  # no return known
+    df = spark.createDataFrame(rows, "run_id long, symbol string, config string, target string, target_date date, y_pred double, "
+                                     "close double, prev_close double")
+    found = {r.run_id: tuple(r)[3:] for r in ev.backtest(df.repartition(3)).collect()}
+    assert found.keys() == expected.keys()
+    for run, values in expected.items():
+        assert all(a is b is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(found[run], values)), run
+
+
+def test_configs_meet_on_common_days(spark):
+    """Made-up forecasts: b is right on every day, a only on one; an older run of a is ignored."""
+    day = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    rows = [(1, "S", "a", "forward_return", day[0], 0.1, 110.0, 100.0), (1, "S", "a", "forward_return", day[1], -0.1, 121.0, 110.0),
+            (2, "S", "b", "close", day[1], 121.0, 121.0, 110.0), (2, "S", "b", "close", day[0], 110.0, 110.0, 100.0),
+            (2, "S", "b", "close", day[2], 1.0, 121.0, 121.0), (3, "S", "a", "forward_return", day[0], 9.0, 110.0, 100.0)]
+    df = spark.createDataFrame(rows, "run_id long, symbol string, config string, target string, target_date date, y_pred double, "
+                                     "close double, prev_close double")
+    started = spark.createDataFrame([(1, 5), (2, 1), (3, 4)], "run_id long, started_at int")
+    (r,) = ev.architecture_summary(ev.compare_configs(df, started)).collect()
+    assert (r.config_a, r.config_b, r.n_symbols, r.n_days, r.direction_a, r.direction_b, r.wins_a, r.wins_b) == ("a", "b", 1, 2, 0.5, 1.0, 0, 1)
+    assert math.isclose(r.mse_a, 0.02, rel_tol=1e-9) and abs(r.mse_b) < 1e-20 and math.isclose(r.mse_no_change, 0.01, rel_tol=1e-9)

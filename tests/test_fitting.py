@@ -112,7 +112,7 @@ def test_pooled_ridge_equals_one_fit_over_all_windows(spark, batch):
     parts = [(*windows(series), series["used"].to_numpy()[LENGTH:]) for _, series in rows.groupby("symbol") if len(series) > LENGTH]
     x, y = (np.concatenate([part[i][part[2]] for part in parts]) for i in (0, 1))
     assert model.n_train == len(y)
-    assert np.allclose(fitting.linear(model.coef, model.intercept)(x), direct_ridge(x, y, 2.0)(x), rtol=1e-7, atol=1e-9)
+    assert np.allclose(fitting.LinearModel(model.coef, model.intercept)(x), direct_ridge(x, y, 2.0)(x), rtol=1e-7, atol=1e-9)
 
 
 def test_training_scaler_sees_only_training_windows(spark):

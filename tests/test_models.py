@@ -9,7 +9,7 @@ import numpy as np
 
 from tickframe.operators import models as md
 from tickframe.plans import modeling
-from tickframe.session import output_path
+from tickframe.session import latest_path
 from tickframe.sources import model_store as ms
 from tickframe.sources.tables import train_configs
 
@@ -70,19 +70,28 @@ def _naive_lstm(seq, w):
     return float(w["fc.weight"][0] @ inp[-1] + w["fc.bias"][0])
 
 
+def _rows(spark, n, feats, seed=2, symbol="AAA"):
+    """Made-up feature rows, one a week."""
+    x = np.random.default_rng(seed).uniform(0, 1, (n, feats))
+    days = [D0 + dt.timedelta(days=7 * i) for i in range(n)]
+    names = [f"f{j}" for j in range(feats)]
+    rows = [(symbol, day, *map(float, row)) for day, row in zip(days, x)]
+    return spark.createDataFrame(rows, "symbol string, date date, " + ", ".join(f"{c} double" for c in names)), names, x, days
+
+
 def test_lstm_scoring_matches_gate_equations(spark):
     rng = np.random.default_rng(1)
     tensors = _lstm_weights(rng, feats=3, hidden=5, layers=2)
-    wins, x, _ = _windows(spark, 40, 6, 3, seed=2)
+    rows, names, x, days = _rows(spark, 46, 3)
     ck = spark.createDataFrame(
         [(10, 1, "AAA", "lstm", 3, T0, tensors, "{}"), (11, 1, "AAA", "lstm", 2, T0 - dt.timedelta(days=1), tensors[:2], "{}")],
         f"checkpoint_id bigint, run_id bigint, symbol string, model string, epoch int, saved_at timestamp, "
         f"tensors {ms.TENSORS_TYPE}, metadata string")
-    got = {r.target_date: r.y_pred for r in md.score_network(wins, ck, "lstm").collect()}
+    got = {r.target_date: r.y_pred for r in md.score_network(rows, names, 6, md.usable_checkpoints(ck, "lstm"), "lstm").collect()}
     weights = md.weights_from_tensors(tensors)
     assert len(got) == 40
     for i in range(40):
-        assert math.isclose(got[D0 + dt.timedelta(days=7 * i)], _naive_lstm(x[i], weights), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[days[i + 6]], _naive_lstm(x[i:i + 6], weights), rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_lstm_forward_is_independent_of_batch_size():
@@ -145,6 +154,27 @@ def test_every_configuration_is_fitted_on_its_own_windows(spark, small_dir):
     history = modeling.fit_per_series(spark, small_dir).collect()
     assert {r.config for r in history} == set(configs)
     assert all(r.train_loss is not None for r in history)
-    saved = ms.read_models(spark, output_path(spark, small_dir, "models/fit_per_series"))
+    saved = ms.read_models(spark, latest_path(spark, small_dir, "models/fit_per_series"))
     sizes = saved.select("config", ms.tensor("coef")["shape"][0].alias("size")).distinct().collect()
     assert sorted((r.config, r["size"]) for r in sizes) == sorted(configs.items())
+
+
+def test_a_callers_model_is_trained_and_its_history_and_weights_kept(spark, small_dir):
+    class Steps:
+        """Made-up trainer that learns the mean label in three steps."""
+
+        def __init__(self, x, y):
+            self.level = float(y.mean())
+            self.history = [(3.0, 4.0), (2.0, 5.0), (1.0, 6.0)]
+            self.tensors = {"level": np.array([self.level]), "shape": np.zeros(x.shape[1:])}
+
+        def __call__(self, windows):
+            return np.full(len(windows), self.level)
+
+    history = modeling.fit_per_series(spark, small_dir, lambda cfg: lambda x, y, val_x, val_y: Steps(x, y), "steps").collect()
+    configs = {r.name: [r.seq_len, len(r.features)] for r in train_configs(spark, small_dir).collect()}
+    assert {(r.config, r.epoch, r.train_loss, r.val_loss) for r in history} == {
+        (c, e, 4.0 - e, 3.0 + e) for c in configs for e in (1, 2, 3)}
+    saved = ms.read_models(spark, latest_path(spark, small_dir, "models/fit_per_series")).where("model = 'steps'").collect()
+    assert {r.config: r.tensors[1]["shape"] for r in saved} == configs
+    assert len(saved) == len(history) / 3

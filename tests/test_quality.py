@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from tickframe.operators.quality import listing_coverage
+from tickframe.plans import market
+from tickframe.sources import quotes
 
 
 def test_listing_coverage_counts_missing_days_and_bars_outside(spark):
@@ -77,3 +79,25 @@ def test_vendor_restatements_against_a_direct_count(spark):
     assert (got["vendor_a"].n_dates, got["vendor_a"].n_restated) == (3, 1)
     assert abs(got["vendor_a"].max_rel_change - (20 / 22 - 1) * -1) < 1e-12
     assert (got["vendor_b"].n_dates, got["vendor_b"].n_restated, got["vendor_b"].max_rel_change) == (2, 0, None)
+
+
+def test_stale_runs_equal_cleaning_at_both_times(spark, small_dir):
+    """For each run, clean only the files it could see and compare bar by bar."""
+    found = {r.run_id: r for r in market.stale_models(spark, small_dir).collect()}
+    files = spark.read.parquet(f"{small_dir}/quote_files.parquet").select("file_id", "symbol", "header", "received_at")
+    lines = spark.read.parquet(f"{small_dir}/quote_lines.parquet")
+    good = quotes.parse_lines(lines, files).where("reason is null").toPandas()
+    good = good.sort_values(["received_at", "file_id", "line_no"])
+    runs = spark.read.parquet(f"{small_dir}/training_runs.parquet").where("status = 'finished'").toPandas()
+    assert found.keys() == set(runs.run_id)
+    values = ["open", "high", "low", "close", "volume"]
+    for run in runs.itertuples():
+        own = good[(good.symbol == run.symbol) & (good.date >= run.data_from) & (good.date <= run.data_to)]
+        now = own.groupby("date")[values].last()
+        then = own[own.received_at <= run.started_at].groupby("date")[values].last()
+        both = now.loc[then.index]
+        changed = (both != then).any(axis=1).sum()
+        largest = (both.close / then.close - 1).abs().max() if len(then) else None
+        row = found[run.run_id]
+        assert (row.n_seen, row.n_added, row.n_changed) == (len(then), len(now) - len(then), changed)
+        assert row.max_close_change is None if largest is None else abs(row.max_close_change - largest) < 2e-9

@@ -8,6 +8,8 @@ work is split across runs and combined map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +133,90 @@ def direction_accuracy(aligned: DataFrame) -> DataFrame:
     return ret.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), same_direction().alias("accuracy"))
 
 
+def predicted_return() -> Column:
+    """The simple return that an aligned forecast predicts for its date."""
+    return F.when(F.col("target") == "close", div(F.col("y_pred"), F.col("prev_close")) - 1).otherwise(F.col("y_pred"))
+
+
+def backtest(aligned: DataFrame) -> DataFrame:
+    """What holding each run's symbol on days with a rising forecast would have earned.
+
+    A run's days are folded year by year into the product of what they earned, its
+    highest and lowest values, and the largest fall from a peak. Years then merge in
+    the same way, so no step needs more than a year of days or one entry per year.
+    """
+    actual = div(F.col("close"), F.col("prev_close")) - 1
+    rises = F.when(F.col("target") == "close", F.col("y_pred") > F.col("prev_close")).otherwise(F.col("y_pred") > 0)
+    days = aligned.select("run_id", "symbol", "config", "target_date", actual.alias("r"), rises.alias("held")).where(
+        F.col("r").isNotNull()).withColumn("earned", F.when(F.col("held"), F.col("r")).otherwise(0.0))
+
+    def path(product: Column, peak: Column, low: Column, fall: Column) -> Column:
+        return F.struct(product.alias("product"), peak.alias("peak"), low.alias("low"), fall.alias("fall"))
+
+    def joined(a: Column, b: Column) -> Column:
+        return path(a["product"] * b["product"], F.greatest(a["peak"], a["product"] * b["peak"]),
+                    F.least(a["low"], a["product"] * b["low"]),
+                    F.greatest(a["fall"], b["fall"], 1 - a["product"] * b["low"] / a["peak"]))
+
+    def day(earned: Column) -> Column:
+        grown = 1 + earned
+        return path(grown, F.greatest(grown, F.lit(1.0)), F.least(grown, F.lit(1.0)), F.greatest(-earned, F.lit(0.0)))
+
+    start = path(*[F.lit(x) for x in (1.0, 1.0, 1.0, 0.0)])
+    years = days.groupBy("run_id", "symbol", "config", F.year("target_date").alias("year")).agg(
+        F.count("*").alias("n"), F.count_if("held").alias("held"), F.product(1 + F.col("r")).alias("hold"),
+        F.sum("earned").alias("sum"), F.sum(F.col("earned") ** 2).alias("squares"),
+        F.min("earned").alias("least"), F.max("earned").alias("most"),
+        F.aggregate(F.sort_array(F.collect_list(F.struct("target_date", "earned"))), start,
+                    lambda a, d: joined(a, day(d["earned"]))).alias("path"))
+    runs = years.groupBy("run_id", "symbol", "config").agg(
+        F.sum("n").alias("n_days"), F.sum("held").alias("n_held"), (F.product("hold") - 1).alias("hold_return"),
+        F.sum("sum").alias("sum"), F.sum("squares").alias("squares"), F.min("least").alias("least"), F.max("most").alias("most"),
+        F.aggregate(F.sort_array(F.collect_list(F.struct("year", "path"))), start, lambda a, y: joined(a, y["path"])).alias("path"))
+    mean = F.col("sum") / F.col("n_days")
+    deviation = F.sqrt((F.col("squares") - F.col("n_days") * mean * mean) / (F.col("n_days") - 1))
+    sharpe = F.when((F.col("n_days") > 1) & (F.col("least") < F.col("most")), mean / deviation * math.sqrt(252))
+    return runs.select("run_id", "symbol", "config", "n_days", "n_held", (F.col("path.product") - 1).alias("strategy_return"),
+                       "hold_return", sharpe.alias("sharpe"), F.col("path.fall").alias("max_drawdown"))
+
+
+def compare_configs(aligned: DataFrame, started: DataFrame) -> DataFrame:
+    """Errors of every two configurations on the symbols and days that both forecast, per symbol.
+
+    Forecasts of prices count by the return they imply. Of several runs of one
+    configuration and symbol the latest started counts; ``started`` holds run_id and
+    started_at.
+    """
+    rows = aligned.withColumns({"p": predicted_return(), "r": div(F.col("close"), F.col("prev_close")) - 1}).where(
+        F.col("config").isNotNull() & F.col("p").isNotNull() & F.col("r").isNotNull())
+    latest = rows.select("run_id", "symbol", "config").distinct().join(started, "run_id").groupBy("symbol", "config").agg(
+        F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
+    rows = rows.join(latest, ["run_id", "symbol", "config"], "left_semi")
+    one = rows.select("symbol", "target_date", "r", F.col("config").alias("config_a"), F.col("p").alias("p_a"))
+    other = rows.select("symbol", "target_date", F.col("config").alias("config_b"), F.col("p").alias("p_b"))
+    pairs = one.join(other, ["symbol", "target_date"]).where("config_a < config_b")
+
+    def hit(p: str) -> Column:
+        return F.count_if((F.col(p) > 0) == (F.col("r") > 0))
+
+    return pairs.groupBy("config_a", "config_b", "symbol").agg(
+        F.count("*").alias("n_days"), *[F.sum((F.col(f"p_{s}") - F.col("r")) ** 2).alias(f"sse_{s}") for s in "ab"],
+        F.sum(F.col("r") ** 2).alias("sse_no_change"), *[hit(f"p_{s}").alias(f"hits_{s}") for s in "ab"])
+
+
+def architecture_summary(per_symbol: DataFrame) -> DataFrame:
+    """``compare_configs`` over all symbols, and on how many each configuration has the lower error."""
+    def wins(own: str, other: str) -> Column:
+        return F.count_if(F.col(own) < F.col(other) * (1 - 1e-9))
+
+    days = F.sum("n_days")
+    return per_symbol.groupBy("config_a", "config_b").agg(
+        F.count("*").alias("n_symbols"), days.alias("n_days"),
+        *[(F.sum(f"sse_{s}") / days).alias(f"mse_{s}") for s in ("a", "b", "no_change")],
+        *[(F.sum(f"hits_{s}") / days).alias(f"direction_{s}") for s in "ab"],
+        wins("sse_a", "sse_b").alias("wins_a"), wins("sse_b", "sse_a").alias("wins_b"))
+
+
 def baseline_metrics(bars: DataFrame) -> DataFrame:
     """Naive price forecasts per symbol: the previous close, and a forecast of 0.
 

@@ -1,10 +1,12 @@
-"""Data-quality checks of the bars against the instruments' listing periods."""
+"""Data-quality checks: bars against listing periods, vendors against the current bars, models against corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.columns import div
+
 # Fixed-date market holidays (month, day) of the expected trading calendar:
 # New Year's Day, Independence Day and Christmas Day.
 DEFAULT_HOLIDAYS = ((1, 1), (7, 4), (12, 25))
@@ -70,3 +72,32 @@ def vendor_restatements(parsed: DataFrame, vendors: DataFrame, bars: DataFrame)
         F.count(F.lit(1)).alias("n_dates"),
         F.count_if(differs).cast("bigint").alias("n_restated"),
         F.max(F.when(differs, change)).alias("max_rel_change"))
+
+
+def stale_runs(runs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per run, how the bars it was fitted to differ from those known now.
+
+    ``runs`` holds run_id, symbol, started_at, data_from and data_to; ``candidates``
+    all parsed bars with the time their file arrived. The current bar of a date is
+    the latest received one, so each holds from its arrival to the next one's.
+    """
+    values = ["open", "high", "low", "close", "volume"]
+    best = F.max_by(F.struct(*values), F.struct("file_id", "line_no")).alias("bar")
+    arrivals = candidates.groupBy("symbol", "date", "received_at").agg(best)
+    by_time = Window.partitionBy("symbol", "date").orderBy("received_at")
+    history = arrivals.select(
+        "symbol", "date", "received_at", "bar", F.lead("received_at").over(by_time).alias("until"),
+        F.last("bar").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("now"))
+    within = F.col("date").between(F.col("data_from"), F.col("data_to"))
+    seen = (F.col("received_at") <= F.col("started_at")) & (F.col("until").isNull() | (F.col("until") > F.col("started_at")))
+    dates = runs.join(history, "symbol").where(within).groupBy("run_id", "date").agg(
+        F.max(F.when(seen, F.col("bar"))).alias("then"), F.first("now").alias("now"))
+    both = F.col("then").isNotNull()
+    change = F.abs(div(F.col("now.close"), F.col("then.close")) - 1)
+    counted = dates.groupBy("run_id").agg(
+        F.count_if(both).alias("n_seen"), F.count_if(~both).alias("n_added"),
+        F.count_if(both & (F.col("then") != F.col("now"))).alias("n_changed"), F.max(F.when(both, change)).alias("change"))
+    none = F.lit(0).cast("bigint")
+    return runs.select("run_id", "symbol").join(counted, "run_id", "left").select(
+        "run_id", "symbol", *[F.coalesce(c, none).alias(c) for c in ("n_seen", "n_added", "n_changed")],
+        F.when(F.col("change") < 1e-9, 0.0).otherwise(F.col("change")).alias("max_close_change"))

@@ -100,6 +100,21 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scorecard(aligned(spark, data_dir)), data_dir, "scorecard")
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run's forecasts would have earned by holding its symbol only on days they expect to rise."""
+    return ev.backtest(aligned(spark, data_dir))
+
+
+def compare_architectures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which configuration forecasts better on the symbols and days that two of them share.
+
+    The same comparison per symbol is written as a table.
+    """
+    started = read_table(spark, data_dir, "training_runs").select("run_id", "started_at")
+    per_symbol = write_table(ev.compare_configs(aligned(spark, data_dir), started), data_dir, "architectures_by_symbol")
+    return ev.architecture_summary(per_symbol)
+
+
 def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the run metrics: one row per run and metric, NULL values kept."""
     m = _metrics(aligned(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.operators import indicators as ind
 from tickframe.operators.series import blocked, head_tail, with_index
 from tickframe.session import list_dirs, output_path, path_exists, table_root, write_table
-from tickframe.sources import quotes, tables
+from tickframe.sources import csv_files, quotes, tables
 
 
 BARS_TABLE_SCHEMA = ("date date, open double, high double, low double, close double, volume double, "
@@ -127,6 +127,22 @@ def read_two_header_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(quotes.two_header_rows(_parsed(spark, data_dir)), data_dir, "two_header_rows")
 
 
+def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a folder of CSV files, each in its own layout and on its own, and write CSV again.
+
+    The delivered files are first written as the CSV files they were; from then on only
+    these are read. Nothing is merged: repeated lines and dates stay.
+    """
+    delivered = output_path(spark, data_dir, "csv/delivered")
+    csv_files.write_quote_csv(tables.quote_files(spark, data_dir), tables.quote_lines(spark, data_dir), delivered)
+    files, lines = csv_files.read_quote_csv(spark, delivered, foldered=True)
+    bars = quotes.parse_lines(lines, files).where("reason is null").select(
+        "file_id", "symbol", "date", *quotes.BAR_COLUMNS)
+    cleaned = output_path(spark, data_dir, "csv/cleaned")
+    bars.write.option("header", "true").csv(cleaned)
+    return spark.read.schema(bars.schema).option("header", "true").csv(cleaned)
+
+
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-based position of every bar within its symbol, in date order."""
     return with_index(load_bars(spark, data_dir)).select("symbol", "date", "idx")
@@ -254,3 +270,17 @@ def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vendors = tables.read_table(spark, data_dir, "quote_files").select("file_id", "vendor")
     return restatements(_parsed(spark, data_dir), vendors, load_bars(spark, data_dir))
+
+
+def stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished runs against the bars that vendors have since corrected or completed.
+
+    Runs with an added or changed bar are written as the list of models to fit again.
+    """
+    from tickframe.operators.quality import stale_runs
+
+    runs = tables.read_table(spark, data_dir, "training_runs").where("status = 'finished'")
+    report = write_table(stale_runs(runs.select("run_id", "symbol", "started_at", "data_from", "data_to"),
+                                    _parsed(spark, data_dir).where("reason is null")), data_dir, "run_staleness")
+    write_table(report.where("n_added + n_changed > 0"), data_dir, "models_to_refit")
+    return report

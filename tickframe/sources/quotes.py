@@ -36,6 +36,18 @@ TWO_HEADER_POSITIONS = {"date": 2, "close": 3, "high": 4, "low": 5, "open": 6, "
 TWO_HEADER_MARKERS = ("Price", "Ticker")
 
 
+def split_fields(line: F.Column) -> F.Column:
+    """The raw comma-separated fields of a line; a comma inside quotes does not split."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+
+
+def plain_field(raw: F.Column) -> F.Column:
+    """A field without the blanks and quotes around it."""
+    raw = F.btrim(raw, F.lit(" \t"))
+    inner = F.regexp_replace(F.regexp_extract(raw, r'^"((?:[^"]|"")*)"', 1), '""', '"')
+    return F.when(raw.startswith('"'), inner).otherwise(raw)
+
+
 def file_layouts(files: DataFrame) -> DataFrame:
     """One row per file with the 1-based position of each bar field in its lines.
 
@@ -43,7 +55,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
     close; ``Adj Close`` is never used). Files whose header starts with
     ``Price,`` are two-header exports and are read by position.
     """
-    names = F.transform(F.split(F.col("header"), ","), lambda x: F.trim(x))
+    names = F.transform(split_fields(F.col("header")), lambda x: F.trim(plain_field(x)))
     two_header = F.col("header").startswith("Price,")
 
     def pos(*labels: str) -> F.Column:
@@ -70,13 +82,11 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     # Split the lines before joining the layouts: a filter on the result is
     # then pushed into the join as cheap lookups on the split fields rather
     # than as copies of the splitting.
-    split = lines.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(1)))
+    split = lines.withColumn("fields", split_fields(F.col("line")))
     parsed = split.join(file_layouts(files), "file_id")
 
     def field(name: str) -> F.Column:
-        raw = F.btrim(F.get(F.col("fields"), F.col(f"p_{name}") - 1), F.lit(" \t"))
-        inner = F.regexp_replace(F.regexp_extract(raw, r'^"((?:[^"]|"")*)"', 1), '""', '"')
-        return F.when(raw.startswith('"'), inner).otherwise(raw)
+        return plain_field(F.get(F.col("fields"), F.col(f"p_{name}") - 1))
 
     values = {k: parse_decimal(field(k)) for k in BAR_COLUMNS}
     first = F.trim(F.get(F.col("fields"), 0))
