@@ -9,8 +9,7 @@ in how they arrange equally rare n-grams.
 
 Equal sets are one node from the start. Where a prefix token belongs to many
 nodes, comparing all pairs would grow with the square of a family of copies.
-These nodes are compared with one of them, the hub, which holds the n-grams that
-most of them share. Two nodes that both link to the hub need no comparison. Any
+These nodes are compared with one of them, the hub. Two nodes that both link to the hub need no comparison. Any
 other link joins nodes whose differences from the hub overlap, in at least about
 half of the smaller difference, so a second prefix filter on these short
 differences, rarest first, finds it. No link between components is lost.
@@ -76,10 +75,9 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, whole: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and the prefix tokens of one order.
+    """``doc_id``, ``n_shingles`` and ``set_id`` of each text, and its ``shingles`` if ``whole`` is set.
 
-    With ``whole``, the prefix is that of the second order, and ``shingles`` has
-    the whole set.
+    Otherwise ``prefix`` and ``second`` hold its first tokens under both orders.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(fold_case=True)
@@ -105,25 +103,32 @@ def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, wh
                 sums = np.r_[np.uint64(0), np.cumsum(mixed(tokens ^ np.uint64(3)))][np.r_[0, np.cumsum(sizes)]]
                 set_id = mixed((sums[1:] - sums[:-1]) ^ sizes.astype(np.uint64))
                 keep = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+                columns = [batch.column(0).slice(first, n), pa.array(sizes, pa.int64()), pa.array(set_id.view(np.int64))]
                 if whole:
-                    chosen = first_tokens(owner, rank, tokens, 2, keep)
+                    columns.append(lists(tokens, sizes))
                 else:
-                    chosen = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(keep, sizes)
-                columns = [batch.column(0).slice(first, n), pa.array(sizes, pa.int64()),
-                           pa.array(set_id.view(np.int64)), lists(tokens[chosen], keep)]
-                yield pa.RecordBatch.from_arrays(columns + [lists(tokens, sizes)] * whole, names=names)
+                    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    columns += [lists(tokens[chosen], keep) for chosen in (
+                        place < np.repeat(keep, sizes), first_tokens(owner, rank, tokens, 2, keep))]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_shingles", "set_id", "prefix", *["shingles"] * whole]
-    kinds = ["long", "long", "long", "array<long>", *["array<long>"] * whole]
+    names = ["doc_id", "n_shingles", "set_id", *(["shingles"] if whole else ["prefix", "second"])]
+    kinds = ["long"] * 3 + ["array<long>"] * (len(names) - 3)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 
+def in_both_orders(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that also share a token among their first under the second order."""
+    a, b = (nodes.select(F.col("set_id").alias(s), F.col("second").alias(f"{s}_second")) for s in "ab")
+    return pairs.join(a, "a").join(b, "b").where(F.arrays_overlap("a_second", "b_second")).select("a", "b")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that share a second-order prefix token and are similar enough."""
-    side = lambda s: sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n_shingles", "prefix", "shingles")])
+    """The pairs ``(a, b)`` that are similar enough."""
+    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n_shingles", "shingles")]) for s in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(F.arrays_overlap("a_prefix", "b_prefix"))
+    both = pairs.join(a, "a").join(b, "b")
     return both.where(100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared)).select("a", "b")
 
 
@@ -145,15 +150,15 @@ def hub_differences(large: DataFrame, sets: DataFrame) -> DataFrame:
     ``shared`` and ``joint`` are the sizes of intersection and union. ``difference``
     is null where a node has little in common with the hub.
     """
-    members = large.select("set_id").distinct()
-    ngrams = sets.join(members, "set_id").select("set_id", F.explode("shingles").alias("ngram"))
-    spread = ngrams.join(ngrams.groupBy("ngram").agg(F.count("*").alias("nodes")), "ngram")
-    weight = spread.groupBy("set_id").agg(F.sum("nodes").alias("weight"))
-    hubs = large.select("token", "set_id").join(weight, "set_id").groupBy("token").agg(
+    # Any member will do; one that shares many first tokens with others is near more of them.
+    typical = large.groupBy("set_id").agg(F.sum("nodes").alias("weight"))
+    hubs = large.select("token", "set_id").join(typical, "set_id").groupBy("token").agg(
         F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
-    spokes = large.select("token", "set_id").join(hubs, "token").select("set_id", "hub").distinct().where("set_id <> hub")
+    spokes = sized(large.select("token", "set_id").join(hubs, "token").select("set_id", "hub").distinct().where("set_id <> hub"), "spokes")
     own = sets.select("set_id", "n_shingles", "shingles")
-    both = spokes.join(own, "set_id").join(own.toDF("hub", "hub_size", "hub_shingles"), "hub")
+    # Few sets are hubs, so only these are sent around to meet their groups.
+    centres = own.join(sized(spokes.select(F.col("hub").alias("set_id")).distinct(), "hubs"), "set_id", "left_semi")
+    both = own.join(spokes, "set_id").join(centres.toDF("hub", "hub_size", "hub_shingles"), "hub")
     both = both.withColumn("shared", F.size(F.array_intersect("shingles", "hub_shingles")))
     both = both.withColumn("joint", F.col("n_shingles") + F.col("hub_size") - F.col("shared"))
     difference = F.concat(F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles"))
@@ -208,12 +213,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     tokens = nodes.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1")
     shared = store(tokens.join(sized(groups, "token-groups"), "token"), "shared-tokens")
-    pairs = store(same_token_pairs(shared.where(F.col("nodes") <= SMALL_GROUP), percent), "candidates")
+    candidates = store(same_token_pairs(shared.where(F.col("nodes") <= SMALL_GROUP), percent), "candidates")
+    pairs = store(in_both_orders(candidates, nodes), "candidates")
     large = shared.where(F.col("nodes") > SMALL_GROUP)
 
     # Full sets of all nodes that have a candidate or belong to a large group.
-    nodes = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().toDF("set_id")
-    chosen = filled.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().toDF("set_id")
+    chosen = filled.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), orders, size, percent, whole=True), "ngram-sets")
     if sets.count() > sets.select("set_id").distinct().count():  # only where rows of one id repeat
         sets = store(sets.dropDuplicates(["set_id"]), "ngram-sets")
@@ -223,7 +229,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     far = large.join(spokes.where(F.col("shared") < (NEAR_HUB + 1 - percent / 100) * F.col("joint")).select("set_id", "hub"), "set_id")
     rest = difference_pairs(spokes, percent).union(
         same_token_pairs(far.select("hub", "token", "set_id", "n_shingles").distinct(), percent, "hub")).distinct()
-    rest = store(rest.join(pairs, ["a", "b"], "left_anti"), "candidates")
+    rest = store(in_both_orders(rest.join(candidates, ["a", "b"], "left_anti"), nodes), "candidates")
     links = verified(pairs.union(rest), sets, percent).union(linked)
     roots = connected_components(links)
 

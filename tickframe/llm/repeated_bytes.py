@@ -7,12 +7,13 @@ corpus at once:
 1. Each ``LENGTH``-byte window names as its anchor the short string in it with
    the smallest hash, so equal windows name equal anchors. Neighbouring windows
    share anchors; only about one byte in twenty starts one.
-2. Anchors are compared across the corpus. Windows whose anchor occurs in one
-   document only cannot repeat and are done with.
-3. The other windows go, joined to short pieces of text, to groups by anchor and
-   the text beside it, so that a common phrase in ever new surroundings does not
-   gather in one group. In each group a suffix array brings equal windows together; the smallest
-   document id among them decides which are removed.
+2. An anchor is taken together with the bytes after it, or for windows that end too
+   soon, before it. These marks are compared across the corpus. Windows whose mark
+   occurs in one document only cannot repeat and are done with.
+3. The other windows go, joined to short pieces of text, to groups by mark, so that
+   a common phrase in ever new surroundings does not gather in one group. In each
+   group a suffix array brings equal windows together; the smallest document id
+   among them decides which are removed.
 
 Strings that recur within one task are settled there and do not travel, which
 keeps common lines from gathering in one group.
@@ -47,15 +48,15 @@ SLICE_BYTES = 256 << 10    # small enough for a processor's cache
 GROUP_BYTES = 64 << 20     # text whose anchors meet in one group
 HASHED_PIECES = 10_000
 SORTED_BYTES = 1 << 20     # pieces in one suffix array, unless one anchor has more
-HELD_ANCHORS, HELD_BYTES = 1_500_000, 24 << 20  # what a task gathers before it hands it on
+HELD_MARKS, HELD_BYTES = 1_500_000, 24 << 20  # what a task gathers before it hands it on
 
 
 def anchored_windows(chars: np.ndarray, offsets: np.ndarray, hasher: ByteHasher):
-    """Runs of windows with one anchor: text number, first and last start, anchor hash and start."""
+    """Runs of windows with one anchor: text number, first and last start, and the anchor's start."""
     size, reach = len(chars), LENGTH - ANCHOR + 1
     hasher.load(chars)
     if size < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return (np.zeros(0, np.int64),) * 4
     at = np.arange(size - ANCHOR + 1)
     hashes = hasher.spans(at, at + ANCHOR)
     bits = np.uint64(size.bit_length())
@@ -73,7 +74,7 @@ def anchored_windows(chars: np.ndarray, offsets: np.ndarray, hasher: ByteHasher)
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]]) if len(least) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(least)] - 1 if len(first) else first
     anchor = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], hashes[anchor], anchor
+    return np.searchsorted(offsets, starts[first], "right") - 1, starts[first], starts[last], anchor
 
 
 def split_beside(begin: np.ndarray, end: np.ndarray, anchor: np.ndarray, hasher: ByteHasher):
@@ -107,48 +108,49 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks] or [np.zeros(0, np.int64)])
 
 
-def repeated_anchors(docs: DataFrame, groups: int) -> DataFrame:
-    """Per document key, the hashes of its anchors that another document has as well."""
+def repeated_marks(docs: DataFrame, groups: int) -> DataFrame:
+    """Per document key, the hashes of its marks that another document has as well."""
     def settle(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        anchors, keys = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((keys, anchors))
-        anchors, keys = anchors[order], keys[order]
-        new = np.r_[True, anchors[1:] != anchors[:-1]]
+        marks, keys = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((keys, marks))
+        marks, keys = marks[order], keys[order]
+        new = np.r_[True, marks[1:] != marks[:-1]]
         distinct = new | np.r_[True, keys[1:] != keys[:-1]]
-        anchors, keys, new = anchors[distinct], keys[distinct], new[distinct]
-        # One document speaks for each anchor; the others are known to repeat.
+        marks, keys, new = marks[distinct], keys[distinct], new[distinct]
+        # One document speaks for each mark; the others are known to repeat.
         many = np.r_[~new[1:], False] & new
         order = np.argsort(keys)  # equal keys side by side take less room in the shuffle
-        anchors, keys, new, many = anchors[order], keys[order], new[order], many[order]
-        group = np.where(new, anchors % np.uint64(groups), np.uint64(groups) + anchors % np.uint64(groups)).astype(np.int64)
-        return by_group(group, {"anchors": anchors.view(np.int64), "keys": keys, "many": many.astype(np.int64)})
+        marks, keys, new, many = marks[order], keys[order], new[order], many[order]
+        group = np.where(new, marks % np.uint64(groups), np.uint64(groups) + marks % np.uint64(groups)).astype(np.int64)
+        return by_group(group, {"marks": marks.view(np.int64), "keys": keys, "many": many.astype(np.int64)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, parts = ByteHasher(), []
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, _, chars, offsets in text_slices(batch.column(1), SLICE_BYTES):
-                text, _, _, anchors, _ = anchored_windows(chars, offsets, hasher)
-                if len(anchors):
-                    parts.append((anchors, keys[first + text]))
-                if sum(len(a) for a, _ in parts) > HELD_ANCHORS:
+                text, begin, end, places = anchored_windows(chars, offsets, hasher)
+                run, _, _, marks = split_beside(begin, end, places, hasher)
+                if len(marks):
+                    parts.append((marks, keys[first + text[run]]))
+                if sum(len(a) for a, _ in parts) > HELD_MARKS:
                     yield settle(parts)
                     parts = []
         if parts:
             yield settle(parts)
 
     def meet(table: pa.Table) -> pa.Table:
-        anchors, keys, many = flat(table, "anchors"), flat(table, "keys"), flat(table, "many")
+        marks, keys, many = flat(table, "marks"), flat(table, "keys"), flat(table, "many")
         if table.column("group")[0].as_py() < groups:
-            _, inverse, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+            _, inverse, counts = np.unique(marks, return_inverse=True, return_counts=True)
             repeated = (counts + np.bincount(inverse, many, len(counts)) > 1)[inverse]
-            anchors, keys = anchors[repeated], keys[repeated]
-        batch = by_group(keys, {"anchors": anchors})
-        return pa.Table.from_batches([batch.rename_columns(["key", "anchors"])])
+            marks, keys = marks[repeated], keys[repeated]
+        batch = by_group(keys, {"marks": marks})
+        return pa.Table.from_batches([batch.rename_columns(["key", "marks"])])
 
-    sent = docs.select("__key", "text").mapInArrow(run, "group long, anchors array<long>, keys array<long>, many array<long>")
-    found = sent.groupBy("group").applyInArrow(meet, "key long, anchors array<long>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("__anchors"))
+    sent = docs.select("__key", "text").mapInArrow(run, "group long, marks array<long>, keys array<long>, many array<long>")
+    found = sent.groupBy("group").applyInArrow(meet, "key long, marks array<long>")
+    return found.groupBy("key").agg(F.flatten(F.collect_list("marks")).alias("__marks"))
 
 
 def piece_hashes(pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -207,7 +209,7 @@ def windows_by_anchor(chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 
 
 def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
-    """Per document key, ``begins`` and ``ends`` of byte runs to remove; ``docs`` has ``__anchors``."""
+    """Per document key, ``begins`` and ``ends`` of byte runs to remove; ``docs`` has ``__marks``."""
     def settle(parts: list[tuple]) -> pa.RecordBatch:
         pieces, sizes, marks, anchors, ids, keys, begins = (np.concatenate(p) for p in zip(*parts))
         starts = np.cumsum(sizes) - sizes
@@ -231,15 +233,16 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
         hasher, parts = ByteHasher(), []
         for batch in batches:
             keys, ids = batch.column("__key").to_numpy(), batch.column("__id").to_numpy()
-            marked = batch.column("__anchors")
+            marked = batch.column("__marks")
             for first, last, chars, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                text, begin, end, anchors, places = anchored_windows(chars, offsets, hasher)
+                text, begin, end, places = anchored_windows(chars, offsets, hasher)
+                which, begin, end, anchors = split_beside(begin, end, places, hasher)
+                text = text[which]
                 own = marked.slice(first, last - first)
                 owner = np.repeat(np.arange(last - first), own.value_lengths().to_numpy())
                 wanted = own.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * np.uint64(ByteHasher.BASE)
                 found = np.isin(anchors + text.astype(np.uint64) * np.uint64(ByteHasher.BASE), wanted)
-                which, begin, end, anchors = split_beside(begin[found], end[found], places[found], hasher)
-                text = text[found][which]
+                text, begin, end, anchors = text[found], begin[found], end[found], anchors[found]
                 sizes = end - begin + LENGTH
                 at = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
                 parts.append((chars[at], sizes, hasher.spans(begin, end + LENGTH), anchors, ids[first + text], keys[first + text], begin - offsets[text]))
@@ -277,7 +280,7 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
         batch = by_group(keys, {"begins": first, "ends": last})
         return pa.Table.from_batches([batch.rename_columns(["key", "begins", "ends"])])
 
-    sent = docs.select("__key", "__id", "text", "__anchors").mapInArrow(
+    sent = docs.select("__key", "__id", "text", "__marks").mapInArrow(
         run, "group long, sizes array<long>, ids array<long>, keys array<long>, begins array<long>, tags array<long>, "
              "pieces binary")
     found = sent.groupBy("group").applyInArrow(meet, "key long, begins array<long>, ends array<long>")
@@ -295,8 +298,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                               "__id": F.coalesce(F.col(key).cast("long"), F.lit(2 ** 63 - 1))})
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
-    anchors = repeated_anchors(keyed, groups)
-    runs = store(repeated_runs(keyed.join(anchors, F.col("__key") == F.col("key")), groups), "repeated-runs")
+    marks = store(repeated_marks(keyed, groups), "repeated-marks")
+    runs = store(repeated_runs(keyed.join(marks, F.col("__key") == F.col("key")), groups), "repeated-runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
