@@ -5,19 +5,22 @@ its own, so states come to stand for languages and styles. The forward recursion
 gives the exact probability of a whole text.
 
 1. Word counts of the training texts are added up over all partitions.
-2. Texts are written once as word numbers. The ``TABLE_WORDS`` most frequent
-   words are looked up in a table that each task holds; the counts of all other
-   words come by a join.
-3. Baum-Welch: a start model is fitted on a bounded sample; then every pass over
-   all training texts counts, per partition, how often each state emits each
-   word and follows each state, and the summed counts give the next model.
-4. The scaled forward recursion scores every text.
-
-The model emits the ``STATE_WORDS`` most frequent words by state and the rest as
-one class, within which a word counts by its frequency; unseen words share one
-entry of that class. Scores are log10 probabilities, the end of text included.
-
-Rows: null and empty texts consist of the end alone. Repeated rows stay.
+2. Texts are written once as word numbers. Each task holds a table of the most
+   frequent words, about ``TABLE_WORDS``; all other words form one class in it.
+3. Baum-Welch: a start model is fitted on a bounded sample of texts. Then every pass
+   over all training texts counts, per partition, how often each state emits each
+   word and follows each state, and the summed counts give the next model, until
+   the likelihood settles.
+4. A last pass counts the states of all words outside the table. However many these
+   are, their counts stay in a Spark table, which is joined to the words of the texts.
+5. The scaled forward recursion scores every text.
+
+Within the class, a word is drawn half by its counts in the state and half by its
+overall frequency; unseen words share one entry of the latter. Scores are log10
+probabilities, the end of text included.
+
+Rows: null and empty texts consist of the end alone. Repeated rows stay. Texts of
+any length are scored as a whole. Columns named like an added one are replaced.
 Without training texts all words are unseen.
 """
 
@@ -39,11 +42,15 @@ from tickframe.sources.tables import read_table
 
 ship_by_value(__name__)
 
-TABLE_WORDS = 500_000
-STATE_WORDS = 20_000
+TABLE_WORDS = 400_000     # words that tasks hold; the others are joined
 STATES = 10
-START_ROWS, START_PASSES, FULL_PASSES = 1_500, 15, 2
+# The start model's sample: about so many words, from texts of bounded length, chosen by hash.
+START_WORDS, START_LENGTH, START_PASSES = 600_000, 5_000, 15
+SETTLED = 0.002           # a pass that raises the log likelihood by a smaller share is the last
 SEGMENT_WORDS = 128       # training reads texts in pieces of this length
+SLICE_SEGMENTS = 4_000    # pieces that are worked on at once
+OWN_SHARE = 0.5           # weight of a state's own counts among words outside the table
+STATE_NAMES = [f"s{k}" for k in range(STATES)]
 
 
 class WordTable:
@@ -63,12 +70,13 @@ class WordTable:
 
 
 def number_words(docs: DataFrame, table: WordTable) -> DataFrame:
-    """Replace ``text`` by ``symbols`` (ranks; ``STATE_WORDS`` for the rest, one more for the end).
+    """Replace ``text`` by ``symbols``: ranks, then one number for words outside the table and one for the end.
 
-    Adds ``rare`` (hashes of words outside the table), and for the words of the
-    table their number and the sums of log10(count + 1), over all of them and
-    over those in the rest class.
+    Adds ``rare``, the hashes of words outside the table in their order, and for the
+    words of the table their number and the sum of log10(count + 1).
     """
+    outside = len(table.words)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(fold_case=True)
         for batch in batches:
@@ -77,23 +85,18 @@ def number_words(docs: DataFrame, table: WordTable) -> DataFrame:
                 hashes = hasher.load(chars).spans(starts, ends)
                 times, ranks = table.find(hashes)
                 owner, n = np.repeat(np.arange(last - first), np.diff(at)), last - first
-                rest = (ranks < 0) | (ranks >= STATE_WORDS)
-                symbols = np.insert(np.where(rest, STATE_WORDS, ranks), at[1:], STATE_WORDS + 1)
                 far = ranks < 0
-                logs = np.log10(times + 1.0)
+                symbols = np.insert(np.where(far, outside, ranks), at[1:], outside + 1)
                 rare_at = np.r_[0, np.cumsum(np.bincount(owner[far], minlength=n))]
                 part = batch.slice(first, n)
                 yield extended(part, {
                     "text": pa.nulls(n, pa.string()),
                     "symbols": pa.ListArray.from_arrays(pa.array(at + np.arange(n + 1), pa.int32()), pa.array(symbols, pa.int32())),
                     "rare": pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(hashes[far].view(np.int64))),
-                    "n_rest": pa.array(np.bincount(owner[rest], minlength=n), pa.int64()),
                     "n_table": pa.array(np.bincount(owner[~far], minlength=n), pa.int64()),
-                    "table_logs": pa.array(np.bincount(owner, logs, n), pa.float64()),
-                    "rest_logs": pa.array(np.bincount(owner[rest], logs[rest], n), pa.float64())})
+                    "table_logs": pa.array(np.bincount(owner, np.log10(times + 1.0), n), pa.float64())})
 
-    kinds = {"text": "string", "symbols": "array<int>", "rare": "array<long>", "n_rest": "long", "n_table": "long",
-             "table_logs": "double", "rest_logs": "double"}
+    kinds = {"text": "string", "symbols": "array<int>", "rare": "array<long>", "n_table": "long", "table_logs": "double"}
     return docs.mapInArrow(run, extended_schema(docs, **kinds)).drop("text")
 
 
@@ -137,8 +140,8 @@ def forward_scores(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> np
     return out
 
 
-def expected_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, state changes and emissions (one Baum-Welch pass)."""
+def expected_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected first states, state changes and emissions, and the log likelihood (one Baum-Welch pass)."""
     _, starts, reach = by_length(offsets)
     states, places, scales = [], [], []
     state = np.broadcast_to(model.first, (len(starts), len(model.first)))
@@ -159,7 +162,7 @@ def expected_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> t
             states[0] = states[0] * ahead
     odds, at = np.concatenate(states), np.concatenate(places)
     emit = np.column_stack([np.bincount(at, column, len(model.emit)) for column in odds.T])
-    return states[0].sum(0), follow * model.follow, emit
+    return states[0].sum(0), follow * model.follow, emit, float(sum(np.log(s).sum() for s in scales))
 
 
 def segments(offsets: np.ndarray, size: int = SEGMENT_WORDS) -> np.ndarray:
@@ -174,11 +177,10 @@ def flat_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def start_model(rows: list[list[int]]) -> Model:
-    """A model fitted on a few texts, from fixed random odds with lasting states."""
+def start_model(rows: list[np.ndarray], size: int) -> Model:
+    """A model of ``size`` symbols fitted on a few texts, from fixed random odds with lasting states."""
     rng = np.random.default_rng(7)
-    size = STATE_WORDS + 2
-    symbols = np.concatenate([np.asarray(r, np.int64) for r in rows]) if rows else np.full(1, size - 1)
+    symbols = np.concatenate(rows) if rows else np.full(1, size - 1)
     offsets = segments(np.r_[0, np.cumsum([len(r) for r in rows])] if rows else np.array([0, 1]))
     use = np.bincount(symbols, minlength=size) + 0.01
     # Words of one piece of text start out in one state, so states soon part by language.
@@ -187,33 +189,85 @@ def start_model(rows: list[list[int]]) -> Model:
                             for k in range(STATES)]) + 0.3 * use[:, None] * rng.random((size, STATES))
     model = Model.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 50 * np.eye(STATES), seed)
     for _ in range(START_PASSES):
-        model = Model.from_counts(*expected_counts(model, symbols, offsets))
+        model = Model.from_counts(*expected_counts(model, symbols, offsets)[:3])
     return model
 
 
-def refine(model: Model, numbered: DataFrame) -> Model:
-    """One Baum-Welch pass over all rows: counts per partition, summed by Spark."""
-    changes = STATE_WORDS + 2  # rows from here on hold first states and state changes
+def slice_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    """``expected_counts`` for some pieces of the texts at a time, with emissions of the symbols in use.
+
+    Numbers beyond the model's stand for words outside the table.
+    """
+    pieces = segments(offsets)
+    for at in range(0, len(pieces) - 1, SLICE_SEGMENTS):
+        own = pieces[at:at + SLICE_SEGMENTS + 1]
+        used, local = np.unique(symbols[own[0]:own[-1]], return_inverse=True)
+        known = np.where(used < len(model.emit), used, len(model.emit) - 2)
+        first, follow, emit, fit = expected_counts(Model(model.first, model.follow, model.emit[known]), local, own - own[0])
+        yield used, first, follow, emit, fit
+
+
+def refine(model: Model, learn: DataFrame) -> tuple[Model, float]:
+    """One Baum-Welch pass over all rows: counts per partition, summed by Spark.
+
+    Returns the next model and the log likelihood of this one.
+    """
+    size = len(model.emit)  # rows from here on hold first states, state changes and the likelihood
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((changes + 1 + STATES, STATES))
+        total = np.zeros((size + STATES + 2, STATES))
         for batch in batches:
-            symbols, offsets = flat_lists(batch.column(0))
-            for at in range(0, len(offsets) - 1, 2000):
-                own = offsets[at:at + 2001]
-                first, follow, emit = expected_counts(model, symbols[own[0]:own[-1]], segments(own - own[0]))
-                total += np.concatenate([emit, first[None], follow])
+            for used, first, follow, emit, fit in slice_counts(model, *flat_lists(batch.column(0))):
+                total[used] += emit
+                total[size:-1] += np.concatenate([first[None], follow])
+                total[-1, 0] += fit
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), *(pa.array(c, pa.float32()) for c in total[used].T)],
-            names=["entry", *(f"s{k}" for k in range(STATES))])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c) for c in total[used].T)],
+                                         names=["entry", *STATE_NAMES])
+
+    counts = learn.select("symbols").mapInArrow(run, "entry int, " + ", ".join(f"{n} double" for n in STATE_NAMES))
+    summed = counts.groupBy("entry").agg(*(F.sum(n).alias(n) for n in STATE_NAMES)).toArrow()
+    total = np.zeros((size + STATES + 2, STATES))
+    entry = summed.column("entry").to_numpy()
+    for k, name in enumerate(STATE_NAMES):
+        total[entry, k] = summed.column(name).to_numpy()
+    return Model.from_counts(total[size], total[size + 1:-1], total[:size]), float(total[-1, 0])
 
-    names = [f"s{k}" for k in range(STATES)]
-    counts = numbered.select("symbols").mapInArrow(run, "entry int, " + ", ".join(f"{n} float" for n in names))
-    summed = counts.groupBy("entry").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    total = np.zeros((changes + 1 + STATES, STATES))
-    total[summed.entry] = summed[names]
-    return Model.from_counts(total[changes], total[changes + 1:], total[:changes])
+
+def rare_word_states(model: Model, learn: DataFrame) -> DataFrame:
+    """How often each state emits each ``word`` outside the table."""
+    size = len(model.emit)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols, offsets = flat_lists(batch.column("symbols"))
+            words, which = np.unique(flat_lists(batch.column("rare"))[0], return_inverse=True)
+            symbols = symbols.astype(np.int64)
+            symbols[symbols == size - 2] = size + which
+            total = np.zeros((len(words), STATES))
+            for used, _, _, emit, _ in slice_counts(model, symbols, offsets):
+                own = used >= size
+                total[used[own] - size] += emit[own]
+            yield pa.RecordBatch.from_arrays([pa.array(words), *(pa.array(c, pa.float32()) for c in total.T)],
+                                             names=["word", *STATE_NAMES])
+
+    counts = learn.select("symbols", "rare").mapInArrow(run, "word long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
+    return counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in STATE_NAMES))
+
+
+def frequent_words(counts: DataFrame) -> tuple[WordTable, int]:
+    """The most frequent words, up to ``TABLE_WORDS``, and the least count among them.
+
+    All words of one count are in or out together. A table of how many words have
+    each count settles the limit, so no order of all words is needed.
+    """
+    sizes = counts.groupBy("times").count().toPandas().sort_values("times", ascending=False)
+    fitting = sizes[sizes["count"].cumsum() <= TABLE_WORDS]
+    least = int(fitting.times.min()) if len(fitting) else np.iinfo(np.int64).max
+    top = counts.where(F.col("times") >= least).toArrow()
+    words, times = top.column("word").to_numpy().view(np.uint64), top.column("times").to_numpy()
+    order = np.lexsort((words, -times))
+    return WordTable(words[order], times[order]), least
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -229,39 +283,59 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     words, total = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
     # The end is a word of its own, once in each text.
     train_tokens, distinct = total + n_train, words + (n_train > 0)
-    top = counts.orderBy(F.desc("times"), "word").limit(TABLE_WORDS).toPandas()
-    table = WordTable(top.word.to_numpy(np.int64).view(np.uint64), top.times.to_numpy(np.int64))
-    shown = int(top.times[:STATE_WORDS].sum())
-    rest_size = float(total - shown + max(0, words - STATE_WORDS) + 1)
+    table, least = frequent_words(counts)
+    # Words outside the table, and one entry for unseen ones.
+    rest_size = float(total - table.times.sum() + words - len(table.words) + 1)
 
     numbered = store(number_words(docs, table).withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
     learn = numbered.where(training)
-    sample = learn.select("symbols").where(F.size("symbols") < 5000).limit(START_ROWS)
-    model = start_model([r.symbols for r in sample.toLocalIterator()])
-    for _ in range(FULL_PASSES if n_train else 0):
-        model = refine(model, learn)
-
-    # Counts of the words outside the table, summed back into their texts.
-    rare = numbered.select("__row", F.explode("rare").alias("word")).join(
-        counts.where(F.col("times") <= (int(top.times.min()) if len(top) else 0)), "word")
-    rare = rare.groupBy("__row").agg(F.sum(F.log10(F.col("times") + 1.0)).alias("__logs"), F.count("*").alias("__known"))
+    share = max(1, total // START_WORDS)
+    sample = learn.where((F.size("symbols") < START_LENGTH) & (F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0))
+    rows = sample.orderBy(F.xxhash64("symbols")).select("symbols").toArrow().column("symbols")
+    model = start_model([r.values.to_numpy() for r in rows], len(table.words) + 2)
+    last = None
+    while n_train:
+        model, fit = refine(model, learn)
+        if last is not None and fit - last < SETTLED * abs(last):
+            break
+        last = fit
+
+    # Words outside the table: how much likelier each state makes them than their frequency does.
+    seen = store(rare_word_states(model, learn), "rare-words")
+    sums = seen.agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in STATE_NAMES)).first()
+    own = [OWN_SHARE if s > 0 else 0.0 for s in sums]
+    odds = F.array(*[(F.lit(1 - o) + F.coalesce(F.col(n), F.lit(0.0)) * (o * rest_size / (s or 1.0)) / (F.col("times") + 1)).cast("float")
+                     for n, s, o in zip(STATE_NAMES, sums, own)])
+    rare = counts.where(F.col("times") < least).join(seen, "word", "left").select("word", "times", odds.alias("odds"))
+    unseen = F.array(*[F.lit(1 - o).cast("float") for o in own])
+    found = numbered.select("__row", F.posexplode("rare").alias("place", "word")).join(rare, "word", "left")
+    found = found.groupBy("__row").agg(
+        F.sum(F.log10(F.coalesce("times", F.lit(0)) + 1.0)).alias("__logs"), F.count("times").alias("__known"),
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("odds", unseen).alias("odds"))))["odds"].alias("__odds"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outside = len(model.emit) - 2
         for batch in batches:
-            logs = forward_scores(model, *flat_lists(batch.column("symbols"))) / np.log(10)
-            yield extended(batch, {"__path": pa.array(logs, pa.float64())})
-
-    kept = numbered.drop("rare")
-    scored = kept.mapInArrow(run, extended_schema(kept, __path="double")).drop("symbols").join(rare, "__row", "left")
+            symbols, offsets = flat_lists(batch.column("symbols"))
+            ratios = batch.column("__odds").flatten().flatten().to_numpy().reshape(-1, STATES)
+            symbols = symbols.astype(np.int64)
+            symbols[symbols == outside] = len(model.emit) + np.arange(len(ratios))
+            wider = Model(model.first, model.follow, np.concatenate([model.emit, model.emit[outside] * ratios]))
+            logs = forward_scores(wider, symbols, offsets) / np.log(10)
+            yield extended(batch, {"__path": pa.array(logs, pa.float64())}).drop_columns(["symbols", "__odds"])
+
+    joined = numbered.withColumn("__length", F.size("symbols").cast("long")).drop("rare").join(found, "__row", "left")
+    schema = extended_schema(joined.drop("symbols", "__odds"), __path="double")
+    scored = joined.mapInArrow(run, schema)
     logs, known = F.coalesce("__logs", F.lit(0.0)), F.coalesce("__known", F.lit(0))
-    size = F.lit(float(train_tokens + distinct + 1))
-    n_tokens = F.col("__length")
-    scored = scored.join(numbered.select("__row", F.size("symbols").cast("long").alias("__length")), "__row")
-    return scored.select(
-        *[c for c in docs.columns if c != "text"], n_tokens.alias("n_tokens"),
-        (F.col("n_table") + known + int(n_train > 0)).alias("n_known"), F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
-        (F.col("table_logs") + logs + float(np.log10(n_train + 1)) - n_tokens * F.log10(size)).alias("base_score"),
-        (F.col("__path") + F.col("rest_logs") + logs - F.col("n_rest") * float(np.log10(rest_size))).alias("score"))
+    size, n_tokens = F.lit(float(train_tokens + distinct + 1)), F.col("__length")
+    n_rest = n_tokens - 1 - F.col("n_table")
+    added = {
+        "n_tokens": n_tokens, "n_known": F.col("n_table") + known + int(n_train > 0),
+        "train_tokens": F.lit(int(train_tokens)).cast("long"),
+        "base_score": F.col("table_logs") + logs + float(np.log10(n_train + 1)) - n_tokens * F.log10(size),
+        "score": F.col("__path") + logs - n_rest * float(np.log10(rest_size))}
+    return scored.select(*[c for c in docs.columns if c != "text" and c not in added], *[c.alias(n) for n, c in added.items()])
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
