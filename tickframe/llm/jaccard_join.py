@@ -42,6 +42,7 @@ ship_by_value(__name__)
 
 TABLE_WORDS = 100_000  # words whose frequency enters the token orders; others count as rare
 NEAR_HUB = 0.5         # similarity from which a node is described by its difference from a hub
+HEAD = 3               # tokens compared before full sets are, in prefixes
 SMALL_GROUP = 30       # nodes that share a token and are all compared with each other
 
 
@@ -75,9 +76,11 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, whole: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of each text, and its ``shingles`` if ``whole`` is set.
+    """``doc_id``, ``n_shingles`` and ``set_id`` of each text, and some of its tokens.
 
-    Otherwise ``prefix`` and ``second`` hold its first tokens under both orders.
+    ``prefix`` and ``second`` hold its first tokens under both orders. With ``whole``,
+    all tokens come instead, in the second order: ``head`` has the first of them,
+    ``HEAD`` times as many as a prefix, and ``tail`` the rest.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(fold_case=True)
@@ -92,7 +95,7 @@ def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, wh
                 level = np.r_[0.0, np.cumsum(orders.commonness(words))]
                 begin = np.repeat(word_at[:-1] - at[:-1], np.diff(at)) + np.arange(len(tokens))
                 length = np.minimum(np.repeat(np.diff(word_at), np.diff(at)), size)
-                rank = np.clip((level[begin + length] - level[begin]) / np.maximum(length, 1) * 2, 0, 63).astype(np.uint64)
+                rank = np.clip((level[begin + length] - level[begin]) / np.maximum(length, 1) * 2 + 1e-9, 0, 63).astype(np.uint64)
                 # Distinct n-grams of each text, in the first order.
                 order = first_tokens(owner, rank, tokens, 1, np.diff(at))
                 tokens, rank = tokens[order], rank[order]
@@ -104,15 +107,17 @@ def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, wh
                 set_id = mixed((sums[1:] - sums[:-1]) ^ sizes.astype(np.uint64))
                 keep = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
                 columns = [batch.column(0).slice(first, n), pa.array(sizes, pa.int64()), pa.array(set_id.view(np.int64))]
+                place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 if whole:
-                    columns.append(lists(tokens, sizes))
+                    tokens, ahead = tokens[first_tokens(owner, rank, tokens, 2, sizes)], np.minimum(HEAD * keep, sizes)
+                    early = place < np.repeat(ahead, sizes)
+                    columns += [lists(tokens[early], ahead), lists(tokens[~early], sizes - ahead)]
                 else:
-                    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     columns += [lists(tokens[chosen], keep) for chosen in (
                         place < np.repeat(keep, sizes), first_tokens(owner, rank, tokens, 2, keep))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_shingles", "set_id", *(["shingles"] if whole else ["prefix", "second"])]
+    names = ["doc_id", "n_shingles", "set_id", *(["head", "tail"] if whole else ["prefix", "second"])]
     kinds = ["long"] * 3 + ["array<long>"] * (len(names) - 3)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
@@ -124,11 +129,29 @@ def in_both_orders(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(F.arrays_overlap("a_second", "b_second")).select("a", "b")
 
 
+def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with these columns of both sides' sets; only sets that occur in a pair are moved."""
+    pairs = sized(pairs, "pairs")
+    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n_shingles", *columns)]) for s in "ab")
+    a = a.join(sized(pairs.select("a").distinct(), "pair-ids"), "a", "left_semi")
+    return b.join(pairs, "b").join(a, "a")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough."""
-    a, b = (sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n_shingles", "shingles")]) for s in "ab")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    both = pairs.join(a, "a").join(b, "b")
+    """The pairs ``(a, b)`` that are similar enough.
+
+    Similar sets share at least ``o`` tokens, so at most |a| - o tokens of a are not in b,
+    and a shared token stands at most |b| - o places later in b than in a. So of a's
+    first m tokens, all but |a| - o must be in b's head, if that is |b| - o longer than m.
+    Heads rule out most pairs; full sets decide on the others.
+    """
+    both = beside(pairs, sets, "head")
+    needed = F.ceil((F.col("a_n_shingles") + F.col("b_n_shingles")) * percent / (100 + percent) - 1e-9)
+    m = F.least(F.size("a_head"), F.size("b_head") - F.col("b_n_shingles") + needed).cast("int")
+    met = F.size(F.array_intersect(F.slice("a_head", F.lit(1), F.greatest(m, F.lit(0))), "b_head"))
+    likely = store(both.where(met >= m - F.col("a_n_shingles") + needed).select("a", "b"), "likely-pairs")
+    both = beside(likely, sets, "head", "tail")
+    shared = F.size(F.array_intersect(F.concat("a_head", "a_tail"), F.concat("b_head", "b_tail")))
     return both.where(100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared)).select("a", "b")
 
 
@@ -155,7 +178,7 @@ def hub_differences(large: DataFrame, sets: DataFrame) -> DataFrame:
     hubs = large.select("token", "set_id").join(typical, "set_id").groupBy("token").agg(
         F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
     spokes = sized(large.select("token", "set_id").join(hubs, "token").select("set_id", "hub").distinct().where("set_id <> hub"), "spokes")
-    own = sets.select("set_id", "n_shingles", "shingles")
+    own = sets.select("set_id", "n_shingles", F.concat("head", "tail").alias("shingles"))
     # Few sets are hubs, so only these are sent around to meet their groups.
     centres = own.join(sized(spokes.select(F.col("hub").alias("set_id")).distinct(), "hubs"), "set_id", "left_semi")
     both = own.join(spokes, "set_id").join(centres.toDF("hub", "hub_size", "hub_shingles"), "hub")
@@ -230,8 +253,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rest = difference_pairs(spokes, percent).union(
         same_token_pairs(far.select("hub", "token", "set_id", "n_shingles").distinct(), percent, "hub")).distinct()
     rest = store(in_both_orders(rest.join(candidates, ["a", "b"], "left_anti"), nodes), "candidates")
-    links = verified(pairs.union(rest), sets, percent).union(linked)
-    roots = connected_components(links)
+    roots = connected_components(verified(pairs.union(rest), sets, percent).union(linked))
 
     firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     firsts = firsts.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
