@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +109,15 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks] or [np.zeros(0, np.int64)])
 
 
+def by_document(found: DataFrame, *names: str) -> DataFrame:
+    """Rows of ``keys`` and further lists, dealt by key, as one row per document key."""
+    def collect(table: pa.Table) -> pa.Table:
+        batch = by_group(flat(table, "keys"), {n: flat(table, n) for n in names})
+        return pa.Table.from_batches([batch.rename_columns(["key", *names])])
+
+    return found.groupBy("group").applyInArrow(collect, "key long, " + ", ".join(f"{n} array<long>" for n in names))
+
+
 def repeated_marks(docs: DataFrame, groups: int) -> DataFrame:
     """Per document key, the hashes of its marks that another document has as well."""
     def settle(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -145,12 +155,11 @@ def repeated_marks(docs: DataFrame, groups: int) -> DataFrame:
             _, inverse, counts = np.unique(marks, return_inverse=True, return_counts=True)
             repeated = (counts + np.bincount(inverse, many, len(counts)) > 1)[inverse]
             marks, keys = marks[repeated], keys[repeated]
-        batch = by_group(keys, {"marks": marks})
-        return pa.Table.from_batches([batch.rename_columns(["key", "marks"])])
+        return pa.Table.from_batches([by_group(keys % groups, {"keys": keys, "marks": marks})])
 
     sent = docs.select("__key", "text").mapInArrow(run, "group long, marks array<long>, keys array<long>, many array<long>")
-    found = sent.groupBy("group").applyInArrow(meet, "key long, marks array<long>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("marks")).alias("__marks"))
+    found = sent.groupBy("group").applyInArrow(meet, "group long, keys array<long>, marks array<long>")
+    return by_document(found, "marks").withColumnRenamed("marks", "__marks")
 
 
 def piece_hashes(pieces: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -225,9 +234,9 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
         batch = by_group(group, {"sizes": sizes, "ids": ids, "keys": keys, "begins": begins,
                                  "tags": (anchors >> np.uint64(32)).astype(np.int64)})
         lengths = np.bincount(group, np.where(known, 0, sizes))[batch.column(0).to_numpy()].astype(np.int64)
-        cuts = np.r_[0, np.cumsum(lengths)]
-        joined = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(text)])
-        return batch.append_column("pieces", joined)
+        cuts = np.r_[0, np.cumsum(lengths)].tolist()
+        packed = [zstandard.compress(text[a:b].tobytes(), 1) for a, b in zip(cuts, cuts[1:])]
+        return batch.append_column("pieces", pa.array(packed, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, parts = ByteHasher(), []
@@ -256,7 +265,7 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
         sizes, ids, keys, begins, tags = (flat(table, n) for n in ("sizes", "ids", "keys", "begins", "tags"))
         first, last = begins, begins + sizes
         if table.column("group")[0].as_py() < groups:
-            pieces = np.frombuffer(b"".join(table.column("pieces").to_pylist()), np.uint8)
+            pieces = np.frombuffer(b"".join(map(zstandard.decompress, table.column("pieces").to_pylist())), np.uint8)
             starts = np.cumsum(sizes) - sizes
             _, shown, which = np.unique(piece_hashes(pieces, sizes), return_index=True, return_inverse=True)
             least = np.full(len(shown), np.iinfo(np.int64).max)
@@ -277,15 +286,13 @@ def repeated_runs(docs: DataFrame, groups: int) -> DataFrame:
             first = np.r_[first[whole], begins[own] + opening[order][at]]
             last = np.r_[last[whole], begins[own] + closing[order][at]]
             keys = np.r_[keys[whole], keys[own]]
-        batch = by_group(keys, {"begins": first, "ends": last})
-        return pa.Table.from_batches([batch.rename_columns(["key", "begins", "ends"])])
+        return pa.Table.from_batches([by_group(keys % groups, {"keys": keys, "begins": first, "ends": last})])
 
     sent = docs.select("__key", "__id", "text", "__marks").mapInArrow(
         run, "group long, sizes array<long>, ids array<long>, keys array<long>, begins array<long>, tags array<long>, "
              "pieces binary")
-    found = sent.groupBy("group").applyInArrow(meet, "key long, begins array<long>, ends array<long>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("begins")).alias("__begins"),
-                                    F.flatten(F.collect_list("ends")).alias("__ends"))
+    found = sent.groupBy("group").applyInArrow(meet, "group long, keys array<long>, begins array<long>, ends array<long>")
+    return by_document(found, "begins", "ends").withColumnsRenamed({"begins": "__begins", "ends": "__ends"})
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
