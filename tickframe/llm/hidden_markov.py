@@ -15,8 +15,7 @@ gives the exact probability of a whole text.
    are, their counts stay in a Spark table, which is joined to the words of the texts.
 5. The scaled forward recursion scores every text.
 
-Within the class, a word is drawn half by its counts in the state and half by its
-overall frequency; unseen words share one entry of the latter. Scores are log10
+Unseen words share one entry of the class outside the table. Scores are log10
 probabilities, the end of text included.
 
 Rows: null and empty texts consist of the end alone. Repeated rows stay. Texts of
@@ -30,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +46,10 @@ TABLE_WORDS = 400_000     # words that tasks hold; the others are joined
 STATES = 10
 # The start model's sample: about so many words, from texts of bounded length, chosen by hash.
 START_WORDS, START_LENGTH, START_PASSES = 600_000, 5_000, 15
-SETTLED = 0.002           # a pass that raises the log likelihood by a smaller share is the last
+SETTLED = 0.01            # a pass that raises the log likelihood by a smaller share is the last
 SEGMENT_WORDS = 128       # training reads texts in pieces of this length
 SLICE_SEGMENTS = 4_000    # pieces that are worked on at once
-OWN_SHARE = 0.5           # weight of a state's own counts among words outside the table
+PRIOR = 3.0               # occurrences that tell nothing about a word's state
 STATE_NAMES = [f"s{k}" for k in range(STATES)]
 
 
@@ -72,6 +72,8 @@ class WordTable:
 def number_words(docs: DataFrame, table: WordTable) -> DataFrame:
     """Replace ``text`` by ``symbols``: ranks, then one number for words outside the table and one for the end.
 
+    These are kept as bytes, four for each, which Spark moves as a whole.
+
     Adds ``rare``, the hashes of words outside the table in their order, and for the
     words of the table their number and the sum of log10(count + 1).
     """
@@ -91,12 +93,12 @@ def number_words(docs: DataFrame, table: WordTable) -> DataFrame:
                 part = batch.slice(first, n)
                 yield extended(part, {
                     "text": pa.nulls(n, pa.string()),
-                    "symbols": pa.ListArray.from_arrays(pa.array(at + np.arange(n + 1), pa.int32()), pa.array(symbols, pa.int32())),
+                    "symbols": packed_rows(symbols.astype(np.int32), at + np.arange(n + 1)),
                     "rare": pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(hashes[far].view(np.int64))),
                     "n_table": pa.array(np.bincount(owner[~far], minlength=n), pa.int64()),
                     "table_logs": pa.array(np.bincount(owner, np.log10(times + 1.0), n), pa.float64())})
 
-    kinds = {"text": "string", "symbols": "array<int>", "rare": "array<long>", "n_table": "long", "table_logs": "double"}
+    kinds = {"text": "string", "symbols": "binary", "rare": "array<long>", "n_table": "long", "table_logs": "double"}
     return docs.mapInArrow(run, extended_schema(docs, **kinds)).drop("text")
 
 
@@ -108,10 +110,10 @@ class Model:
 
     @classmethod
     def from_counts(cls, first: np.ndarray, follow: np.ndarray, emit: np.ndarray) -> Model:
-        """Normalised counts. A tenth of each state's words, and 200 more, are drawn by their overall frequency."""
-        use = emit.sum(1, keepdims=True)
-        share = (use + 0.5) / (use.sum() + 0.5 * len(use))
-        emit = emit + (0.1 * emit.sum(0) + 200) * share
+        """Normalised counts. ``PRIOR`` more occurrences of each word go to the states by their size, so that
+        a word's state counts for more the more often it was seen."""
+        use, size = emit.sum(1, keepdims=True), emit.sum(0) / emit.sum()
+        emit = (use + 0.5) * (emit + PRIOR * size) / (use + PRIOR)
         first, follow = first + 0.1, follow + 0.1
         return cls(first / first.sum(), follow / follow.sum(1, keepdims=True), emit / emit.sum(0))
 
@@ -151,9 +153,9 @@ def expected_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> t
         scales.append(state.sum(1)[:, None])
         state = state / scales[-1]
         states.append(state)
-    follow, ahead = np.zeros_like(model.follow), np.ones((0, len(model.first)))
+    follow, ahead = np.zeros_like(model.follow), np.ones((0, len(model.first)), model.follow.dtype)
     for step in range(len(states) - 1, -1, -1):
-        ahead = np.concatenate([ahead, np.ones((len(states[step]) - len(ahead), len(model.first)))])
+        ahead = np.concatenate([ahead, np.ones((len(states[step]) - len(ahead), len(model.first)), ahead.dtype)])
         if step:
             back = model.emit[places[step]] * ahead / scales[step]
             follow += states[step - 1][:len(back)].T @ back
@@ -172,16 +174,28 @@ def segments(offsets: np.ndarray, size: int = SEGMENT_WORDS) -> np.ndarray:
     return np.r_[cut, offsets[-1]]
 
 
-def flat_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = column.offsets.to_numpy().astype(np.int64)
-    return column.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]
+def packed_rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of ``values`` as binary rows."""
+    offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def unpacked_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined symbols of binary rows, and where each row starts."""
+    lengths = pc.binary_length(column).to_numpy() // 4
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    first = np.frombuffer(column.buffers()[1], kind, 1, column.offset * np.dtype(kind).itemsize)[0] if len(column) else 0
+    return np.frombuffer(column.buffers()[2] or b"", np.int32, int(lengths.sum()), int(first)), np.r_[0, np.cumsum(lengths)].astype(np.int64)
 
 
-def start_model(rows: list[np.ndarray], size: int) -> Model:
+def start_model(symbols: np.ndarray, offsets: np.ndarray, size: int) -> Model:
     """A model of ``size`` symbols fitted on a few texts, from fixed random odds with lasting states."""
+    if not len(symbols):
+        symbols, offsets = np.full(1, size - 1), np.array([0, 1])
     rng = np.random.default_rng(7)
-    symbols = np.concatenate(rows) if rows else np.full(1, size - 1)
-    offsets = segments(np.r_[0, np.cumsum([len(r) for r in rows])] if rows else np.array([0, 1]))
+    offsets = segments(offsets)
     use = np.bincount(symbols, minlength=size) + 0.01
     # Words of one piece of text start out in one state, so states soon part by language.
     side = rng.integers(STATES, size=len(offsets) - 1)
@@ -203,7 +217,9 @@ def slice_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> Iter
         own = pieces[at:at + SLICE_SEGMENTS + 1]
         used, local = np.unique(symbols[own[0]:own[-1]], return_inverse=True)
         known = np.where(used < len(model.emit), used, len(model.emit) - 2)
-        first, follow, emit, fit = expected_counts(Model(model.first, model.follow, model.emit[known]), local, own - own[0])
+        # States are rescaled at every step, so single precision does for counting.
+        parts = (part.astype(np.float32) for part in (model.first, model.follow, model.emit[known]))
+        first, follow, emit, fit = expected_counts(Model(*parts), local, own - own[0])
         yield used, first, follow, emit, fit
 
 
@@ -217,16 +233,16 @@ def refine(model: Model, learn: DataFrame) -> tuple[Model, float]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size + STATES + 2, STATES))
         for batch in batches:
-            for used, first, follow, emit, fit in slice_counts(model, *flat_lists(batch.column(0))):
+            for used, first, follow, emit, fit in slice_counts(model, *unpacked_rows(batch.column(0))):
                 total[used] += emit
                 total[size:-1] += np.concatenate([first[None], follow])
                 total[-1, 0] += fit
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c) for c in total[used].T)],
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c, pa.float32()) for c in total[used].T)],
                                          names=["entry", *STATE_NAMES])
 
-    counts = learn.select("symbols").mapInArrow(run, "entry int, " + ", ".join(f"{n} double" for n in STATE_NAMES))
-    summed = counts.groupBy("entry").agg(*(F.sum(n).alias(n) for n in STATE_NAMES)).toArrow()
+    counts = learn.select("symbols").mapInArrow(run, "entry int, " + ", ".join(f"{n} float" for n in STATE_NAMES))
+    summed = store(counts.groupBy("entry").agg(*(F.sum(n).alias(n) for n in STATE_NAMES)), "state-counts").toArrow()
     total = np.zeros((size + STATES + 2, STATES))
     entry = summed.column("entry").to_numpy()
     for k, name in enumerate(STATE_NAMES):
@@ -240,8 +256,8 @@ def rare_word_states(model: Model, learn: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols, offsets = flat_lists(batch.column("symbols"))
-            words, which = np.unique(flat_lists(batch.column("rare"))[0], return_inverse=True)
+            symbols, offsets = unpacked_rows(batch.column("symbols"))
+            words, which = np.unique(batch.column("rare").flatten().to_numpy(), return_inverse=True)
             symbols = symbols.astype(np.int64)
             symbols[symbols == size - 2] = size + which
             total = np.zeros((len(words), STATES))
@@ -290,9 +306,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     numbered = store(number_words(docs, table).withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
     learn = numbered.where(training)
     share = max(1, total // START_WORDS)
-    sample = learn.where((F.size("symbols") < START_LENGTH) & (F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0))
+    sample = learn.where((F.octet_length("symbols") < 4 * START_LENGTH) & (F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0))
     rows = sample.orderBy(F.xxhash64("symbols")).select("symbols").toArrow().column("symbols")
-    model = start_model([r.values.to_numpy() for r in rows], len(table.words) + 2)
+    model = start_model(*unpacked_rows(rows), len(table.words) + 2)
     last = None
     while n_train:
         model, fit = refine(model, learn)
@@ -302,12 +318,15 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     # Words outside the table: how much likelier each state makes them than their frequency does.
     seen = store(rare_word_states(model, learn), "rare-words")
-    sums = seen.agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in STATE_NAMES)).first()
-    own = [OWN_SHARE if s > 0 else 0.0 for s in sums]
-    odds = F.array(*[(F.lit(1 - o) + F.coalesce(F.col(n), F.lit(0.0)) * (o * rest_size / (s or 1.0)) / (F.col("times") + 1)).cast("float")
-                     for n, s, o in zip(STATE_NAMES, sums, own)])
-    rare = counts.where(F.col("times") < least).join(seen, "word", "left").select("word", "times", odds.alias("odds"))
-    unseen = F.array(*[F.lit(1 - o).cast("float") for o in own])
+    sums = np.array(seen.agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in STATE_NAMES)).first()) + 1e-9
+    ratios = {n: (F.coalesce(F.col(n), F.lit(0.0)) / float(size) + PRIOR) / (F.col("times") + PRIOR)
+              for n, size in zip(STATE_NAMES, sums / sums.sum())}
+    rare = counts.where(F.col("times") < least).join(seen, "word", "left").select("word", "times", *[r.alias(n) for n, r in ratios.items()])
+    # Each state's odds of all words outside the table, the unseen entry included, sum to one.
+    whole = rare.agg(*(F.coalesce(F.sum((F.col("times") + 1) * F.col(n)), F.lit(0.0)) for n in STATE_NAMES)).first()
+    whole = [(w + 1) / rest_size for w in whole]
+    rare = rare.select("word", "times", F.array(*[(F.col(n) / w).cast("float") for n, w in zip(STATE_NAMES, whole)]).alias("odds"))
+    unseen = F.array(*[F.lit(1 / w).cast("float") for w in whole])
     found = numbered.select("__row", F.posexplode("rare").alias("place", "word")).join(rare, "word", "left")
     found = found.groupBy("__row").agg(
         F.sum(F.log10(F.coalesce("times", F.lit(0)) + 1.0)).alias("__logs"), F.count("times").alias("__known"),
@@ -316,7 +335,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outside = len(model.emit) - 2
         for batch in batches:
-            symbols, offsets = flat_lists(batch.column("symbols"))
+            symbols, offsets = unpacked_rows(batch.column("symbols"))
             ratios = batch.column("__odds").flatten().flatten().to_numpy().reshape(-1, STATES)
             symbols = symbols.astype(np.int64)
             symbols[symbols == outside] = len(model.emit) + np.arange(len(ratios))
@@ -324,7 +343,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
             logs = forward_scores(wider, symbols, offsets) / np.log(10)
             yield extended(batch, {"__path": pa.array(logs, pa.float64())}).drop_columns(["symbols", "__odds"])
 
-    joined = numbered.withColumn("__length", F.size("symbols").cast("long")).drop("rare").join(found, "__row", "left")
+    joined = numbered.withColumn("__length", (F.octet_length("symbols") / 4).cast("long")).drop("rare").join(found, "__row", "left")
     schema = extended_schema(joined.drop("symbols", "__odds"), __path="double")
     scored = joined.mapInArrow(run, schema)
     logs, known = F.coalesce("__logs", F.lit(0.0)), F.coalesce("__known", F.lit(0))
