@@ -42,7 +42,7 @@ from tickframe.sources.tables import read_table
 
 ship_by_value(__name__)
 
-TABLE_WORDS = 400_000     # words that tasks hold; the others are joined
+TABLE_WORDS = 300_000     # words that tasks hold; the others are joined
 STATES = 10
 # The start model's sample: about so many words, from texts of bounded length, chosen by hash.
 START_WORDS, START_LENGTH, START_PASSES = 600_000, 5_000, 15
@@ -207,6 +207,11 @@ def start_model(symbols: np.ndarray, offsets: np.ndarray, size: int) -> Model:
     return model
 
 
+def single_precision(model: Model) -> Model:
+    """A smaller copy for counting; states are rescaled at every step, so it is exact enough."""
+    return Model(*(part.astype(np.float32) for part in (model.first, model.follow, model.emit)))
+
+
 def slice_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
     """``expected_counts`` for some pieces of the texts at a time, with emissions of the symbols in use.
 
@@ -217,9 +222,7 @@ def slice_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> Iter
         own = pieces[at:at + SLICE_SEGMENTS + 1]
         used, local = np.unique(symbols[own[0]:own[-1]], return_inverse=True)
         known = np.where(used < len(model.emit), used, len(model.emit) - 2)
-        # States are rescaled at every step, so single precision does for counting.
-        parts = (part.astype(np.float32) for part in (model.first, model.follow, model.emit[known]))
-        first, follow, emit, fit = expected_counts(Model(*parts), local, own - own[0])
+        first, follow, emit, fit = expected_counts(Model(model.first, model.follow, model.emit[known]), local, own - own[0])
         yield used, first, follow, emit, fit
 
 
@@ -229,11 +232,12 @@ def refine(model: Model, learn: DataFrame) -> tuple[Model, float]:
     Returns the next model and the log likelihood of this one.
     """
     size = len(model.emit)  # rows from here on hold first states, state changes and the likelihood
+    held = learn.sparkSession.sparkContext.broadcast(single_precision(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size + STATES + 2, STATES))
         for batch in batches:
-            for used, first, follow, emit, fit in slice_counts(model, *unpacked_rows(batch.column(0))):
+            for used, first, follow, emit, fit in slice_counts(held.value, *unpacked_rows(batch.column(0))):
                 total[used] += emit
                 total[size:-1] += np.concatenate([first[None], follow])
                 total[-1, 0] += fit
@@ -243,6 +247,7 @@ def refine(model: Model, learn: DataFrame) -> tuple[Model, float]:
 
     counts = learn.select("symbols").mapInArrow(run, "entry int, " + ", ".join(f"{n} float" for n in STATE_NAMES))
     summed = store(counts.groupBy("entry").agg(*(F.sum(n).alias(n) for n in STATE_NAMES)), "state-counts").toArrow()
+    held.destroy()  # a pass's model would otherwise stay on every executor
     total = np.zeros((size + STATES + 2, STATES))
     entry = summed.column("entry").to_numpy()
     for k, name in enumerate(STATE_NAMES):
@@ -252,7 +257,7 @@ def refine(model: Model, learn: DataFrame) -> tuple[Model, float]:
 
 def rare_word_states(model: Model, learn: DataFrame) -> DataFrame:
     """How often each state emits each ``word`` outside the table."""
-    size = len(model.emit)
+    size, model = len(model.emit), single_precision(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,7 @@ told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ ship_by_value(__name__)
 TABLE_WORDS = 100_000  # words whose frequency enters the token orders; others count as rare
 NEAR_HUB = 0.5         # similarity from which a node is described by its difference from a hub
 HEAD = 3               # tokens compared before full sets are, in prefixes
+PAIRS_AT_ONCE = 20_000 # pairs compared at once, or twice the number of sets if that is more
 SMALL_GROUP = 30       # nodes that share a token and are all compared with each other
 
 
@@ -137,6 +139,18 @@ def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return b.join(pairs, "b").join(a, "a")
 
 
+def compared(pairs: DataFrame, sets: DataFrame, columns: tuple[str, ...], similar: Column, label: str) -> DataFrame:
+    """The pairs whose sets' ``columns`` are ``similar``.
+
+    Every pair takes a copy of both sides, so only so many are worked on at once as
+    there are sets, and their shuffle files are freed before the next ones.
+    """
+    parts = -(-pairs.count() // max(PAIRS_AT_ONCE, 2 * sets.count())) or 1
+    own = F.pmod(F.xxhash64("b"), F.lit(parts))
+    return reduce(DataFrame.union, [
+        store(beside(pairs.where(own == i), sets, *columns).where(similar).select("a", "b"), label) for i in range(parts)])
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough.
 
@@ -145,14 +159,30 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first m tokens, all but |a| - o must be in b's head, if that is |b| - o longer than m.
     Heads rule out most pairs; full sets decide on the others.
     """
-    both = beside(pairs, sets, "head")
     needed = F.ceil((F.col("a_n_shingles") + F.col("b_n_shingles")) * percent / (100 + percent) - 1e-9)
     m = F.least(F.size("a_head"), F.size("b_head") - F.col("b_n_shingles") + needed).cast("int")
     met = F.size(F.array_intersect(F.slice("a_head", F.lit(1), F.greatest(m, F.lit(0))), "b_head"))
-    likely = store(both.where(met >= m - F.col("a_n_shingles") + needed).select("a", "b"), "likely-pairs")
-    both = beside(likely, sets, "head", "tail")
+    likely = compared(store(pairs, "pairs"), sets, ("head",), met >= m - F.col("a_n_shingles") + needed, "likely-pairs")
     shared = F.size(F.array_intersect(F.concat("a_head", "a_tail"), F.concat("b_head", "b_tail")))
-    return both.where(100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared)).select("a", "b")
+    enough = 100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared)
+    return compared(likely, sets, ("head", "tail"), enough, "links")
+
+
+def connected_sets(pairs: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of the graph of ``known`` links and those ``pairs`` that are similar enough.
+
+    Each node is first compared with one partner. Copies are mostly connected by then,
+    and a pair within a component would change nothing, so only the others follow.
+    """
+    first = store(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-pairs")
+    links = store(verified(first, sets, percent).union(known), "links")
+    roots = store(connected_components(links), "roots")
+    ends = pairs.join(first, ["a", "b"], "left_anti")
+    for side in "ab":
+        own = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        ends = ends.join(own, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    apart = ends.where("a_root <> b_root").select("a", "b")
+    return connected_components(links.union(verified(apart, sets, percent)))
 
 
 def fits(a: str, b: str, percent: int) -> Column:
@@ -253,7 +283,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rest = difference_pairs(spokes, percent).union(
         same_token_pairs(far.select("hub", "token", "set_id", "n_shingles").distinct(), percent, "hub")).distinct()
     rest = store(in_both_orders(rest.join(candidates, ["a", "b"], "left_anti"), nodes), "candidates")
-    roots = connected_components(verified(pairs.union(rest), sets, percent).union(linked))
+    roots = connected_sets(pairs.union(rest), linked, sets, percent)
 
     firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
     firsts = firsts.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
