@@ -220,7 +220,10 @@ def slice_counts(model: Model, symbols: np.ndarray, offsets: np.ndarray) -> Iter
     pieces = segments(offsets)
     for at in range(0, len(pieces) - 1, SLICE_SEGMENTS):
         own = pieces[at:at + SLICE_SEGMENTS + 1]
-        used, local = np.unique(symbols[own[0]:own[-1]], return_inverse=True)
+        some = symbols[own[0]:own[-1]]
+        present = np.zeros(int(some.max()) + 1, bool)
+        present[some] = True
+        used, local = np.flatnonzero(present), (np.cumsum(present) - 1)[some]
         known = np.where(used < len(model.emit), used, len(model.emit) - 2)
         first, follow, emit, fit = expected_counts(Model(model.first, model.follow, model.emit[known]), local, own - own[0])
         yield used, first, follow, emit, fit
