@@ -133,6 +133,20 @@ def test_repeated_phrase_of_an_item_is_no_leak(spark):
     assert [(r.doc_id, r.share) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(2, 1.0)]
 
 
+def test_excerpts_and_short_items_are_leaks(spark):
+    item = " ".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(80))
+    part = item.split()
+    rows = [(1, "before " + " ".join(part[30:43]) + " after"), (2, "before " + " ".join(part[30:42]) + " after"),
+            (3, "Well, who wrote Hamlet? Nobody knows."), (4, "who wrote it"), (5, "we met 31 times"), (6, "we met 12 times"),
+            (7, "another text under the same id stands here, word by word")]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, share string")
+    benchmark = spark.createDataFrame(
+        [(1, item), (2, "Who wrote Hamlet?"), (3, "We met 12 times"), (4, ""), (5, " . "), (6, "some first text of nine words under this id"),
+         (6, "another text under the same id stands here, word by word")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (6, 3), (7, 6)}
+
+
 def test_url_verdicts(spark):
     rows = [("http://a.Example.net/en/1", "example.net/en/", "allow"), ("https://x.net/de", "net/", "block"),
             ("http://m.example.com/de/3?q=1", "example.com/de/", "block"), ("http://b.org/fr/#a", "org/fr/", "allow"),
