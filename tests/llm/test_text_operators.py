@@ -9,6 +9,7 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.llm import (decontaminate, fingerprints, hidden_markov, jaccard_join, language, main_text, quality,
                            repeated_bytes, url_rules)
@@ -111,6 +112,39 @@ def test_fingerprints(spark, docs):
     assert fingerprints.with_next_row(empty, "doc_id", {"text": "next"}).count() == 0
 
 
+def test_next_row_for_keys_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 8)
+    rng = random.Random(5)
+    keys = {rng.randrange(-2 ** 63, 2 ** 63) for _ in range(150)} | set(range(150)) | {-2 ** 63, 2 ** 63 - 1}
+    order = sorted(keys, reverse=True) + [None]
+    rows = spark.createDataFrame([(k, str(k)) for k in order], "id long, text string").repartition(5)
+    got = {r.id: r.next for r in fingerprints.with_next_row(rows, "id", {"text": "next"}).collect()}
+    assert got == {k: str(n) for k, n in zip(order, order[1:] + order[:1])}
+
+
+def test_sketches_estimate_and_merge(spark):
+    words_ = [f"w{i}" for i in range(3000)]
+    a, b = words_[:2000], words_[1000:]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (a, b)]
+    df = spark.createDataFrame([(" ".join(a), " ".join(b), " ".join(words_), " ".join(a[:50]))], "a string, b string, whole string, few string")
+    for name in df.columns:
+        df = fingerprints.with_sketch(df, name, f"{name}_s")
+    a_, b_, whole, few = (F.col(f"{n}_s") for n in ("a", "b", "whole", "few"))
+    r = df.select(fingerprints.resemblance(a_, b_).alias("alike"), fingerprints.containment(a_, b_).alias("held"),
+                  fingerprints.distinct_shingles(a_).alias("n"), fingerprints.distinct_shingles(few).alias("exact"),
+                  (fingerprints.merge_sketches(a_, b_) == whole).alias("merged")).first()
+    assert r.alike == pytest.approx(len(sets[0] & sets[1]) / len(sets[0] | sets[1]), abs=0.1)
+    assert r.held == pytest.approx(len(sets[0] & sets[1]) / len(sets[0]), abs=0.15)
+    assert r.n == pytest.approx(len(sets[0]), rel=0.25) and r.exact == 46 and r.merged
+
+
+def test_languages_from_few_texts(spark):
+    labelled = spark.createDataFrame([("der Hund", "de"), ("the dog", "en"), ("a cat", "en"), ("", "xx")], "text string, lang string")
+    docs = spark.createDataFrame([("Hund",), ("dog",), ("\u4f60\u597d",), ("12",), (None,)], "text string")
+    got = {r.text: r.lang_pred for r in language.identify_language(docs, labelled).collect()}
+    assert got == {"Hund": "de", "dog": "en", "\u4f60\u597d": "en", "12": "und", None: "und"}
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "After lunch the farmer Tom bought 12 apples and 7 pears from Anna and then gave Tom back 12 kg of plums"
     changed = item.replace("Tom", "Eric").replace("Anna", "Jane").replace("12", "31").replace("7", "9")
@@ -157,6 +191,7 @@ def test_url_verdicts(spark):
                                      + [(f"http://garden.info/b/{i}", False) for i in range(20)], "url string, blocked boolean")
     got = {r.url: (r.rule, r.verdict) for r in url_rules.judge_urls(urls, labelled).collect()}
     assert got == {u: (rule, verdict) for u, rule, verdict in rows}
+    assert url_rules.judge_urls(urls.limit(0), labelled.limit(0)).count() == 0
 
 
 def test_page_text(spark):

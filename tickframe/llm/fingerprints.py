@@ -67,35 +67,46 @@ def sketch_string(sketch: Column) -> Column:
     return F.array_join(sketch.cast("array<string>"), " ")
 
 
+def key_bounds(df: DataFrame, key: str) -> tuple[Column, int]:
+    """Sorted keys that cut ``df`` into ranges of about ``RANGE_ROWS`` rows, and a bound on their number's bits.
+
+    The bounds are the keys chosen by a hash, so they lie as densely as the keys do.
+    """
+    one_in = max(RANGE_ROWS, df.count() // MOST_RANGES)
+    chosen = df.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)
+    return chosen.agg(F.array_sort(F.collect_set(key))).scalar(), (2 * MOST_RANGES).bit_length()
+
+
 def with_next_row(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Add, for each row, values of the next row in descending ``key`` order.
 
     ``columns`` maps source columns to new names. The last row's next row is the
     first one. Rows of equal keys are ordered by the source columns; null keys
-    stand last. The keys' span is cut into ranges; each range is ordered by
-    itself and gets a copy of the first row of the range that follows, so the
-    rows are moved once and no task sees more than a range at a time.
+    stand last. The keys, which may be any numbers, are cut into ranges of
+    similar size; each range is ordered by itself and gets a copy of the first
+    row of the range that follows, so the rows are moved once and no task sees
+    more than a range at a time. Columns named like a new one are replaced.
     """
-    span = df.agg(F.min(key), F.max(key), F.count("*")).first()
-    low, high = (span[0] or 0) - 1, (span[1] or 0)
-    width = max(1, (high - low + 1) // max(1, min(span[2] // RANGE_ROWS, MOST_RANGES)) + 1)
-    order = F.coalesce(F.col(key), F.lit(low))
-    group = F.floor((order - low) / width)
-    # One row per range, at most MOST_RANGES: the range above takes in this one's first row.
+    bounds, bits = key_bounds(df, key)
+    # The number of bounds up to the key, by binary search; null keys have a range below all others.
+    steps = F.array(*[F.lit(2 ** n) for n in reversed(range(bits))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("__bounds", at + step - 1) <= F.col(key), at + step).otherwise(at))
+    group = F.when(F.col(key).isNull(), F.lit(-1)).otherwise(place)
+    # One row per range, about MOST_RANGES at most: the range above takes in this one's first row.
     around = Window.orderBy(F.col("__group"))
-    firsts = df.select(group.alias("__group"), order.alias("__first")).groupBy("__group").agg(F.max("__first").alias("__first"))
+    firsts = df.select(key, bounds.alias("__bounds")).select(group.alias("__group"), F.col(key).alias("__first")).groupBy("__group").agg(F.max("__first").alias("__first"))
     guests = firsts.select("__first", F.coalesce(F.lead("__group").over(around),
                                                  F.first("__group").over(around)).alias("__guest_of"))
-    rows = df.withColumns({"__order": order, "__group": group}).join(
-        F.broadcast(guests), F.col("__order") == F.col("__first"), "left")
+    rows = df.withColumn("__bounds", bounds).withColumn("__group", group).drop("__bounds").join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("__first")), "left")
     own = F.struct(F.col("__group").alias("g"), F.lit(0).alias("guest"))
     guest = F.struct(F.col("__guest_of").alias("g"), F.lit(1).alias("guest"))
     rows = rows.withColumn("__place", F.explode(F.when(F.col("__guest_of").isNull(), F.array(own))
                                                 .otherwise(F.array(own, guest))))
     within = Window.partitionBy("__place.g").orderBy(
-        F.col("__place.guest"), F.col("__order").desc(), *[F.col(c).desc() for c in columns])
+        F.col("__place.guest"), F.col(key).desc_nulls_last(), *[F.col(c).desc() for c in columns])
     rows = rows.withColumns({new: F.lead(old).over(within) for old, new in columns.items()})
-    return rows.where(F.col("__place.guest") == 0).drop("__order", "__group", "__first", "__guest_of", "__place")
+    return rows.where(F.col("__place.guest") == 0).drop("__group", "__first", "__guest_of", "__place")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ judged by its longest character n-grams that are known: of four characters, else
 three, two or one. Frequencies enter as differences from their mean over the
 languages, so that words and n-grams speak on one scale.
 
-The tables are learned from at most ``SAMPLE_ROWS`` labelled texts, chosen by a
-hash of their id, and keep the ``KNOWN_WORDS`` and ``KNOWN_GRAMS`` most frequent
-entries; prediction covers every text as a whole.
-
-Rows: null texts and texts without a letter get ``und`` and score 0. Texts with
-a null language teach nothing; without any labelled text, all get ``und``.
+The tables are learned from at most ``SAMPLE_ROWS`` labelled texts of each
+language, chosen by a hash of their id, so that rare languages are learned too.
+They keep the ``KNOWN_WORDS`` and ``KNOWN_GRAMS`` most frequent entries.
+Prediction covers every text as a whole.
+
+Rows: null texts and texts without a letter get ``und`` and score 0. A text of
+which nothing is known gets the language with the most labelled texts. Texts
+with a null language teach nothing; without any labelled text, all get ``und``.
 Repeated rows stay. Columns named like an output column are replaced.
 """
 
@@ -20,20 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.shipping import ship_by_value
 from tickframe.llm.arrays import ByteHasher, extended, extended_schema, text_slices, word_spans
+from tickframe.llm.joins import sized
 from tickframe.llm.quality import in_fold
 from tickframe.sources.tables import read_table
 
 ship_by_value(__name__)
 
-SAMPLE_ROWS = 5_000
+SAMPLE_ROWS = 2_000
 KNOWN_WORDS, KNOWN_GRAMS = 200_000, 100_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
+NOTHING_KNOWN = np.empty(0, np.uint64), np.empty(0)
 
 
 def distinct_words(chars: np.ndarray, offsets: np.ndarray, hasher: ByteHasher):
@@ -55,13 +59,18 @@ def word_grams(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: int,
 
 
 class LanguageModel:
-    """Per level (0: words, n: n-grams) sorted hashes and their evidence for each language."""
+    """Per level (0: words, n: n-grams) sorted hashes and their evidence for each language.
+
+    Of languages with equal evidence, the first in ``languages`` is predicted.
+    """
 
     def __init__(self, languages: list[str], levels: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
         self.languages, self.levels = languages, levels
 
     def find(self, level: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, evidence = self.levels[level]
+        keys, evidence = self.levels.get(level, NOTHING_KNOWN)
+        if not len(keys):
+            return np.zeros(len(hashes), bool), np.zeros((len(hashes), len(self.languages)))
         at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
         return keys[at] == hashes, evidence[at]
 
@@ -112,10 +121,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     by_lang = counts.groupBy("level", "entry", "lang").agg(F.sum("times").alias("times"))
     entries = by_lang.groupBy("level", "entry").agg(
         F.sum("times").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by_lang"))
-    kept = [entries.where(kind & (F.col("total") > 1)).orderBy(F.desc("total"), "level", "entry").limit(most)
+    kept = [entries.where(kind).orderBy(F.desc("total"), "level", "entry").limit(most)
             for kind, most in ((F.col("level") == 0, KNOWN_WORDS), (F.col("level") > 0, KNOWN_GRAMS))]
     table = kept[0].union(kept[1]).toPandas()
-    languages = sorted({name for row in table.by_lang for name in row})
+    texts = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = [row.lang for row in texts.collect()]
     levels = {}
     for level, rows in table.groupby("level"):
         times = np.array([[row.get(name, 0) for name in languages] for row in rows.by_lang], float)
@@ -137,7 +147,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             for first, last, chars, offsets in text_slices(batch.column("text")):
                 part = batch.slice(first, last - first)
                 best, score = np.full(last - first, len(names) - 1), np.zeros(last - first)
-                if 0 in model.levels:
+                if model.languages:
                     total = model.evidence(chars, offsets, hasher)
                     total = np.exp(total - total.max(1, keepdims=True))
                     letters = np.array(part.column("__letters").fill_null(False).to_pylist(), bool)
@@ -154,8 +164,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of the documents is held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 4, 2)
-    sample = docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id").distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    labelled = docs.where(F.col("lang").isNotNull()).join(F.broadcast(sample), "doc_id")
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = (docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", "lang")
+              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= SAMPLE_ROWS)
+              .select("doc_id", "lang").distinct())
+    labelled = docs.join(sized(sample, "language-sample"), ["doc_id", "lang"])
     return identify_language(docs.select("doc_id", "text"), labelled).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")

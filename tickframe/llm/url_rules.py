@@ -23,11 +23,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.joins import sized
 from tickframe.session import store
 from tickframe.sources.tables import read_table
 
 SITE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 BLOCK_ITEM = "label=block"
+BROADCAST_SETS = 200_000  # token sets of a URL each, so some tens of megabytes at most
 
 
 def url_host(url: Column) -> Column:
@@ -92,11 +94,15 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     parts = urls.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     parts = parts.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules),
                                "__tokens": url_tokens(F.col(url))})
-    sets = parts.where(F.col("rule").isNull()).select(F.col("__tokens").alias("tokens")).distinct()
+    # Pages with a fixed rule or without tokens have no mined rule to look up, and stay out of the join.
+    open_ = F.col("rule").isNull() & (F.size("__tokens") > 0)
+    sets = parts.where(open_).select(F.col("__tokens").alias("tokens")).distinct()
     found = blocked_token_sets(sets, mined).select(F.col("tokens").alias("__tokens"), F.lit("block").alias("__mined"))
+    judged = parts.where(open_).join(sized(found, "blocked-token-sets", BROADCAST_SETS), "__tokens", "left").unionByName(
+        parts.where(~open_).withColumn("__mined", F.lit(None).cast("string")))
     by_rule = reduce(lambda chosen, r: F.when(F.col("rule") == r[0], F.lit(r[1])).otherwise(chosen), rules,
                      F.coalesce(F.col("__mined"), F.lit("allow")))
-    return parts.join(found, "__tokens", "left").withColumn("verdict", by_rule).drop("__tokens", "__mined")
+    return judged.withColumn("verdict", by_rule).drop("__tokens", "__mined")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
