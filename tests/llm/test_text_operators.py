@@ -204,6 +204,7 @@ def test_page_text(spark):
         (3 + i, "http://c.d/x", p) for i, p in enumerate(plain)]
     got = {r.page_id: r.text for r in main_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert main_text.extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
     assert got[0] == "Head & line\nFirst bold part\nSecond é" and got[1] == got[2] == ""
     assert [got[3 + i] for i in range(3)] == [f"story number {i} has its own words {i * 7} and ends" for i in range(3)]
 
@@ -220,6 +221,20 @@ def test_names_of_wrappers_do_not_hide_the_article(page, text):
     assert "\n".join(main_text.page_blocks(page)[0]) == text
 
 
+def test_boxes_inside_the_article_are_left_out():
+    boxes = ("breadcrumbs", "sidebar", "cookie-notice", "newsletter-signup", "share-buttons", "related", "post-related-posts", "promo")
+    page = "<main><h1>Head</h1>" + "".join(f"<div class='x {b}'>box</div><p>A long part of the story</p>" for b in boxes) + "</main>"
+    assert main_text.page_blocks(page)[0] == ["Head"] + ["A long part of the story"] * len(boxes)
+    assert main_text.page_blocks("<article>Tip<div class='social'>The whole story stands here</div></article>")[0] == [
+        "Tip", "The whole story stands here"]
+
+
+def test_stray_end_tags_close_nothing():
+    page = "<div>" * 30_000 + "</b></section>" * 30_000 + "text"
+    assert main_text.page_blocks("<article><p>One</section></b> two</p></article>")[0] == ["One", "two"]
+    assert main_text.page_blocks(page)[0] == ["text"]
+
+
 def test_repeated_runs_are_found_on_hosts_of_any_size(spark):
     # Each run is shared by two pages only, inside blocks that differ.
     pages = [(i, "http://c.d/x", f"<div>{i} " + " ".join(f"r{i // 2}x{k}" for k in range(8)) + f"</div><div>own{i} story{i}</div>")
