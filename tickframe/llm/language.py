@@ -33,7 +33,7 @@ from tickframe.sources.tables import read_table
 
 ship_by_value(__name__)
 
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 1_250
 KNOWN_WORDS, KNOWN_GRAMS = 200_000, 100_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
@@ -165,7 +165,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 4, 2)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", "lang")
+    open_ = docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id", "lang")
+    # A hash picks about twice the rows needed, so no task ranks a whole language.
+    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
+    sample = (open_.join(F.broadcast(open_.groupBy("lang").count()), "lang")
+              .where(share * F.col("count") <= 2 * SAMPLE_ROWS)
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= SAMPLE_ROWS)
               .select("doc_id", "lang").distinct())
     labelled = docs.join(sized(sample, "language-sample"), ["doc_id", "lang"])
