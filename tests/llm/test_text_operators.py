@@ -58,6 +58,31 @@ def test_near_copies_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng, compared = random.Random(7), []
+    common, passage = [f"c{i}" for i in range(20)], " ".join(f"p{i}" for i in range(27))
+    rows = [(i, " ".join(rng.choices(common, k=75)) + " " + passage) for i in range(60)]
+    rows.append((60, rows[5][1] + " end"))
+    verified = jaccard_join.verified
+    monkeypatch.setattr(jaccard_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    got = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 5 if i == 60 else i for i in range(61)}
+    assert sum(compared) < 60  # of 1830 pairs that share the passage
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_tokens(spark):
+    rng = np.random.default_rng(3)
+    pool, sets = rng.integers(0, 2**63, 900, np.uint64), []
+    for n in (1, 20, 40, 300, 330, 800):
+        tokens = rng.choice(pool, n, replace=False)
+        length = 2 ** max(0, int(np.ceil(np.log2(n / 32))))
+        sets.append((set(tokens.tolist()), jaccard_join.sketches(np.zeros(n, np.int64), tokens, np.array([length])).view(np.int64).tolist()))
+    pairs = [(len(a ^ b), x, y) for a, x in sets for b, y in sets]
+    frame = spark.createDataFrame(pairs, "apart long, a_sketch array<long>, b_sketch array<long>")
+    for row in frame.select("apart", jaccard_join.sketches_differ().alias("bits")).collect():
+        assert row.bits <= row.apart and (row.bits > 0) == (row.apart > 0)
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for key, text in texts.items():

@@ -1,11 +1,11 @@
 """Near copies by exact Jaccard similarity of word n-gram sets.
 
 Two sets that are similar enough must share a token among the first few of both,
-under any order of all tokens. So candidates share such a prefix token under one
-order, and must also do so under a second one before their full sets are
-compared. Both orders put n-grams of rare words first, so that lines or passages
-that many documents hold come last and bring hardly any candidates; they differ
-in how they arrange equally rare n-grams.
+under any order of all tokens. So candidates share such a prefix token. The order
+puts n-grams of rare words first, so that lines or passages that many documents
+hold come last and bring hardly any candidates. Each set also has a sketch of a few
+numbers, which tells how much two sets differ at least; it rules out nearly all
+candidates that are not similar before any full set is moved.
 
 Equal sets are one node from the start. Where a prefix token belongs to many
 nodes, comparing all pairs would grow with the square of a family of copies.
@@ -41,15 +41,16 @@ from tickframe.sources.tables import read_table
 
 ship_by_value(__name__)
 
-TABLE_WORDS = 100_000  # words whose frequency enters the token orders; others count as rare
+TABLE_WORDS = 100_000  # words whose frequency enters the token order; others count as rare
 NEAR_HUB = 0.5         # similarity from which a node is described by its difference from a hub
-HEAD = 3               # tokens compared before full sets are, in prefixes
+SKETCH = 16            # numbers of 64 bits in a sketch
 PAIRS_AT_ONCE = 20_000 # pairs compared at once, or twice the number of sets if that is more
+BROADCAST_TOKENS = 4_000_000  # n-grams of all hubs that every task may hold, 32 MB
 SMALL_GROUP = 30       # nodes that share a token and are all compared with each other
 
 
-class TokenOrders:
-    """Two global orders of n-grams, by how common their words are and by a hash."""
+class TokenOrder:
+    """A global order of n-grams, by how common their words are and by a hash."""
 
     def __init__(self, words: np.ndarray, times: np.ndarray) -> None:
         order = np.argsort(words)
@@ -73,16 +74,29 @@ def first_tokens(owner: np.ndarray, rank: np.ndarray, tokens: np.ndarray, salt:
     return order[place < np.repeat(keep, sizes)]
 
 
+def sketches(owner: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per set, ``lengths`` numbers whose bits tell if an odd number of its distinct tokens falls on them.
+
+    Each token in only one of two sets changes one bit, so the sets differ in at
+    least as many tokens as their sketches do in bits. Lengths are powers of two:
+    a longer sketch becomes a shorter one by joining the numbers that far apart.
+    """
+    bit = mixed(tokens ^ np.uint64(5)) >> np.uint64(32)
+    out = np.zeros(int(lengths.sum()), np.uint64)
+    at = (np.cumsum(lengths) - lengths)[owner] + ((bit >> np.uint64(6)).astype(np.int64) & (lengths[owner] - 1))
+    np.bitwise_xor.at(out, at, np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values.view(np.int64)))
 
 
-def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, whole: bool) -> DataFrame:
+def ngram_sets(docs: DataFrame, ranking: TokenOrder, size: int, percent: int, whole: bool) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_id`` of each text, and some of its tokens.
 
-    ``prefix`` and ``second`` hold its first tokens under both orders. With ``whole``,
-    all tokens come instead, in the second order: ``head`` has the first of them,
-    ``HEAD`` times as many as a prefix, and ``tail`` the rest.
+    ``prefix`` holds its first tokens and ``sketch`` a sketch of fixed length. With
+    ``whole``, ``tokens`` holds all of them and the sketch grows with their number.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(fold_case=True)
@@ -94,11 +108,11 @@ def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, wh
                 n = last - first
                 owner = np.repeat(np.arange(n), np.diff(at))
                 # Mean commonness of an n-gram's words, in 64 steps.
-                level = np.r_[0.0, np.cumsum(orders.commonness(words))]
+                level = np.r_[0.0, np.cumsum(ranking.commonness(words))]
                 begin = np.repeat(word_at[:-1] - at[:-1], np.diff(at)) + np.arange(len(tokens))
                 length = np.minimum(np.repeat(np.diff(word_at), np.diff(at)), size)
                 rank = np.clip((level[begin + length] - level[begin]) / np.maximum(length, 1) * 2 + 1e-9, 0, 63).astype(np.uint64)
-                # Distinct n-grams of each text, in the first order.
+                # Distinct n-grams of each text, in order.
                 order = first_tokens(owner, rank, tokens, 1, np.diff(at))
                 tokens, rank = tokens[order], rank[order]
                 new = np.ones(len(tokens), bool)
@@ -111,26 +125,19 @@ def ngram_sets(docs: DataFrame, orders: TokenOrders, size: int, percent: int, wh
                 columns = [batch.column(0).slice(first, n), pa.array(sizes, pa.int64()), pa.array(set_id.view(np.int64))]
                 place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 if whole:
-                    tokens, ahead = tokens[first_tokens(owner, rank, tokens, 2, sizes)], np.minimum(HEAD * keep, sizes)
-                    early = place < np.repeat(ahead, sizes)
-                    columns += [lists(tokens[early], ahead), lists(tokens[~early], sizes - ahead)]
+                    lengths = 2 ** np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+                    columns += [lists(tokens, sizes), lists(sketches(owner, tokens, lengths), lengths)]
                 else:
-                    columns += [lists(tokens[chosen], keep) for chosen in (
-                        place < np.repeat(keep, sizes), first_tokens(owner, rank, tokens, 2, keep))]
+                    columns += [lists(tokens[place < np.repeat(keep, sizes)], keep),
+                                lists(sketches(owner, tokens, np.full(n, SKETCH)), np.full(n, SKETCH))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_shingles", "set_id", *(["head", "tail"] if whole else ["prefix", "second"])]
+    names = ["doc_id", "n_shingles", "set_id", "tokens" if whole else "prefix", "sketch"]
     kinds = ["long"] * 3 + ["array<long>"] * (len(names) - 3)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 
-def in_both_orders(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that also share a token among their first under the second order."""
-    a, b = (nodes.select(F.col("set_id").alias(s), F.col("second").alias(f"{s}_second")) for s in "ab")
-    return pairs.join(a, "a").join(b, "b").where(F.arrays_overlap("a_second", "b_second")).select("a", "b")
-
-
 def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` with these columns of both sides' sets; only sets that occur in a pair are moved."""
     pairs = sized(pairs, "pairs")
@@ -139,6 +146,29 @@ def beside(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return b.join(pairs, "b").join(a, "a")
 
 
+def may_be_similar(differ: Column, percent: int) -> Column:
+    """Whether sets a and b can be similar enough if their sketches ``differ`` in so many bits."""
+    return fits("a_n_shingles", "b_n_shingles", percent) & (
+        differ * (100 + percent) <= (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent))
+
+
+def short_sketches_differ() -> Column:
+    """Bits in which two sketches of fixed length differ."""
+    return sum(F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH))
+
+
+def sketches_differ() -> Column:
+    """Bits in which two sketches of any lengths differ, once both are as long as the shorter one."""
+    length = F.least(F.size("a_sketch"), F.size("b_sketch"))
+
+    def joined(sketch: str, i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(sketch) - 1, length), F.lit(0).cast("long"),
+                           lambda bits, at: bits.bitwiseXOR(F.get(sketch, at)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0),
+                       lambda n, i: n + F.bit_count(joined("a_sketch", i).bitwiseXOR(joined("b_sketch", i))))
+
+
 def compared(pairs: DataFrame, sets: DataFrame, columns: tuple[str, ...], similar: Column, label: str) -> DataFrame:
     """The pairs whose sets' ``columns`` are ``similar``.
 
@@ -152,20 +182,11 @@ def compared(pairs: DataFrame, sets: DataFrame, columns: tuple[str, ...], simila
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough.
-
-    Similar sets share at least ``o`` tokens, so at most |a| - o tokens of a are not in b,
-    and a shared token stands at most |b| - o places later in b than in a. So of a's
-    first m tokens, all but |a| - o must be in b's head, if that is |b| - o longer than m.
-    Heads rule out most pairs; full sets decide on the others.
-    """
-    needed = F.ceil((F.col("a_n_shingles") + F.col("b_n_shingles")) * percent / (100 + percent) - 1e-9)
-    m = F.least(F.size("a_head"), F.size("b_head") - F.col("b_n_shingles") + needed).cast("int")
-    met = F.size(F.array_intersect(F.slice("a_head", F.lit(1), F.greatest(m, F.lit(0))), "b_head"))
-    likely = compared(store(pairs, "pairs"), sets, ("head",), met >= m - F.col("a_n_shingles") + needed, "likely-pairs")
-    shared = F.size(F.array_intersect(F.concat("a_head", "a_tail"), F.concat("b_head", "b_tail")))
+    """The pairs ``(a, b)`` that are similar enough: sketches rule out most others, full sets decide."""
+    likely = compared(store(pairs, "pairs"), sets, ("sketch",), may_be_similar(sketches_differ(), percent), "likely-pairs")
+    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     enough = 100 * shared >= percent * (F.col("a_n_shingles") + F.col("b_n_shingles") - shared)
-    return compared(likely, sets, ("head", "tail"), enough, "links")
+    return compared(likely, sets, ("tokens",), enough, "links")
 
 
 def connected_sets(pairs: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -190,11 +211,11 @@ def fits(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def same_token_pairs(rows: DataFrame, percent: int, *keys: str) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes that share a token (and ``keys``)."""
-    a = rows.select("token", *keys, F.col("set_id").alias("a"), F.col("n_shingles").alias("a_size"))
-    b = rows.select("token", *keys, F.col("set_id").alias("b"), F.col("n_shingles").alias("b_size"))
-    return a.join(b, ["token", *keys]).where((F.col("a") < F.col("b")) & fits("a_size", "b_size", percent)).select("a", "b").distinct()
+def same_token_pairs(rows: DataFrame, similar: Column, *keys: str) -> DataFrame:
+    """Distinct ``similar`` pairs ``a < b`` of nodes that share a token (and ``keys``)."""
+    on, rest = ["token", *keys], [c for c in rows.columns if c not in ("token", "set_id", *keys)]
+    a, b = (rows.select(*on, F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in rest]) for s in "ab")
+    return a.join(b, on).where((F.col("a") < F.col("b")) & similar).select("a", "b").distinct()
 
 
 def hub_differences(large: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,9 +229,11 @@ def hub_differences(large: DataFrame, sets: DataFrame) -> DataFrame:
     hubs = large.select("token", "set_id").join(typical, "set_id").groupBy("token").agg(
         F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
     spokes = sized(large.select("token", "set_id").join(hubs, "token").select("set_id", "hub").distinct().where("set_id <> hub"), "spokes")
-    own = sets.select("set_id", "n_shingles", F.concat("head", "tail").alias("shingles"))
+    own = sets.select("set_id", "n_shingles", F.col("tokens").alias("shingles"))
     # Few sets are hubs, so only these are sent around to meet their groups.
-    centres = own.join(sized(spokes.select(F.col("hub").alias("set_id")).distinct(), "hubs"), "set_id", "left_semi")
+    centres = store(own.join(sized(spokes.select(F.col("hub").alias("set_id")).distinct(), "hubs"), "set_id", "left_semi"), "hub-sets")
+    if (centres.agg(F.sum("n_shingles")).first()[0] or 0) <= BROADCAST_TOKENS:
+        centres = F.broadcast(centres)
     both = own.join(spokes, "set_id").join(centres.toDF("hub", "hub_size", "hub_shingles"), "hub")
     both = both.withColumn("shared", F.size(F.array_intersect("shingles", "hub_shingles")))
     both = both.withColumn("joint", F.col("n_shingles") + F.col("hub_size") - F.col("shared"))
@@ -256,8 +279,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     and ``component_id``, the smallest id that links lead to.
     """
     top = count_words(docs, least=4).orderBy(F.desc("times"), "word").limit(TABLE_WORDS).toPandas()
-    orders = TokenOrders(top.word.to_numpy(np.int64).view(np.uint64), top.times.to_numpy(np.int64))
-    rows = store(ngram_sets(docs, orders, size, percent, whole=False), "ngram-prefixes")
+    ranking = TokenOrder(top.word.to_numpy(np.int64).view(np.uint64), top.times.to_numpy(np.int64))
+    rows = store(ngram_sets(docs, ranking, size, percent, whole=False), "ngram-prefixes")
     filled = rows.where("n_shingles > 0")
 
     # Tokens that several nodes have among their first.
@@ -266,23 +289,25 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     tokens = nodes.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1")
     shared = store(tokens.join(sized(groups, "token-groups"), "token"), "shared-tokens")
-    candidates = store(same_token_pairs(shared.where(F.col("nodes") <= SMALL_GROUP), percent), "candidates")
-    pairs = store(in_both_orders(candidates, nodes), "candidates")
+    small = shared.where(F.col("nodes") <= SMALL_GROUP).select("token", "set_id", "n_shingles")
+    candidates = same_token_pairs(small, fits("a_n_shingles", "b_n_shingles", percent))
+    pairs = store(beside(candidates, nodes, "sketch").where(may_be_similar(short_sketches_differ(), percent)).select("a", "b"), "candidates")
     large = shared.where(F.col("nodes") > SMALL_GROUP)
 
     # Full sets of all nodes that have a candidate or belong to a large group.
     wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().toDF("set_id")
     chosen = filled.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), orders, size, percent, whole=True), "ngram-sets")
+    sets = store(ngram_sets(docs.join(sized(chosen, "candidate-ids"), "doc_id", "left_semi"), ranking, size, percent, whole=True), "ngram-sets")
     if sets.count() > sets.select("set_id").distinct().count():  # only where rows of one id repeat
         sets = store(sets.dropDuplicates(["set_id"]), "ngram-sets")
 
     spokes = store(hub_differences(large, sets), "hub-differences")
     linked = spokes.where(100 * F.col("shared") >= percent * F.col("joint")).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     far = large.join(spokes.where(F.col("shared") < (NEAR_HUB + 1 - percent / 100) * F.col("joint")).select("set_id", "hub"), "set_id")
-    rest = difference_pairs(spokes, percent).union(
-        same_token_pairs(far.select("hub", "token", "set_id", "n_shingles").distinct(), percent, "hub")).distinct()
-    rest = store(in_both_orders(rest.join(candidates, ["a", "b"], "left_anti"), nodes), "candidates")
+    far = far.select("hub", "token", "set_id", "n_shingles").distinct().join(nodes.select("set_id", "sketch"), "set_id")
+    near = beside(difference_pairs(spokes, percent), nodes, "sketch").where(may_be_similar(short_sketches_differ(), percent)).select("a", "b")
+    rest = near.union(same_token_pairs(far, may_be_similar(short_sketches_differ(), percent), "hub")).distinct()
+    rest = store(rest.join(pairs, ["a", "b"], "left_anti"), "candidates")
     roots = connected_sets(pairs.union(rest), linked, sets, percent)
 
     firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
