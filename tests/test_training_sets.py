@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -49,3 +50,9 @@ def test_windows_labels_splits_and_batches(spark, small_dir, name, prepare, tabl
             if split != "train":
                 assert part.batch_id.tolist() == [i // batch for i in range(len(part))]
     assert checked
+
+
+def test_stored_windows_take_little_more_room_than_their_rows(spark, small_dir):
+    windows = training.prepare_robust(spark, small_dir)
+    stored = sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in windows.inputFiles())
+    assert stored < 2 * 17 * 8 * windows.count()
