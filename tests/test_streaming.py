@@ -71,3 +71,14 @@ def test_compacted_stream_table_reads_the_same(spark, tmp_path):
     a = sorted(map(tuple, quote_ingest.read_ingested_bars(spark, f"{root}/bars").collect()))
     b = sorted(map(tuple, quote_ingest.read_ingested_bars(spark, f"{root}/compact").collect()))
     assert a == b and a[0][5] == 2.0
+
+
+def test_a_batch_of_many_symbols_makes_few_files(spark, tmp_path):
+    bars, bad = str(tmp_path / "bars"), str(tmp_path / "bad")
+    # Made-up deliveries, one file and bar for each of 60 symbols.
+    batch = spark.createDataFrame([(i, f"S{i}", HEADER, T0, 2, f"2024-01-02,1,1,1,{i},1") for i in range(60)],
+                                  quote_ingest.LANDED_SCHEMA)
+    quote_ingest.append_batch(batch, 0, bars, bad)
+    assert len(list((tmp_path / "bars").rglob("*.parquet"))) <= 4
+    assert {r.symbol: r.close for r in quote_ingest.read_ingested_bars(spark, bars).collect()} == {
+        f"S{i}": float(i) for i in range(60)}

@@ -33,14 +33,17 @@ ERRORS_SCHEMA = "file_id bigint, line_no int, symbol string, reason string, batc
 def append_batch(batch: DataFrame, batch_id: int, bars_path: str, errors_path: str) -> None:
     """Parse one micro-batch of landed lines and append its results."""
     files = batch.select("file_id", "symbol", "header", "received_at").distinct()
-    lines = batch.select("file_id", "line_no", "line")
-    parsed = quotes.parse_lines(lines, files).persist()
+    # A landed file is read by few tasks; its lines are spread over all cores to be parsed.
+    tasks = 3 * batch.sparkSession.sparkContext.defaultParallelism
+    lines = batch.select("file_id", "line_no", "line").repartition(tasks, "file_id", "line_no")
+    parsed = quotes.parse_lines(lines, files).drop("line").persist()
     try:
         (quotes.line_errors(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(errors_path))
         fresh = parsed.where(F.col("reason").isNull()).select(
             "symbol", "date", "open", "high", "low", "close", "volume", "file_id", "received_at", "line_no")
-        winning_bars(fresh).write.mode("append").partitionBy("symbol").parquet(bars_path)
+        # Not partitioned by symbol: a micro-batch holds a few bars of very many symbols.
+        winning_bars(fresh).write.mode("append").parquet(bars_path)
     finally:
         parsed.unpersist()
 
@@ -85,5 +88,5 @@ def compact_ingested_bars(spark: SparkSession, bars_path: str, out_path: str) ->
     and the stream can be pointed at the compact copy. Nothing is removed.
     """
     rows = spark.read.schema(TABLE_SCHEMA).parquet(bars_path)
-    (winning_bars(rows).repartition("symbol").sortWithinPartitions("symbol", "date")
-     .write.mode("errorifexists").partitionBy("symbol").parquet(out_path))
+    (winning_bars(rows).repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date")
+     .write.mode("errorifexists").parquet(out_path))
