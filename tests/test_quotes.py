@@ -120,3 +120,22 @@ def test_decimal_pattern(spark, text, ok):
 
     (row,) = spark.createDataFrame([(text,)], "t string").select(parse_decimal("t").alias("v")).collect()
     assert (row.v is not None) == ok
+
+
+def test_lines_are_parsed_once_for_all_later_readers(spark, tmp_path):
+    from tickframe.plans import market
+
+    # Made-up deliveries in a folder that no job has read yet.
+    lines, files = _frames(spark, LAYOUTS)
+    lines.write.parquet(str(tmp_path / "quote_lines.parquet"))
+    files.write.parquet(str(tmp_path / "quote_files.parquet"))
+    first, again = (market.load_bars(spark, str(tmp_path)) for _ in range(2))
+    assert first.count() == 5 and again.inputFiles() == first.inputFiles()
+    assert not any("quote_lines" in path for path in again.inputFiles())
+
+
+@pytest.mark.parametrize("line", ["2024-01-02, 10.0\t,12.0,9.0,11.0,1000", '"2024-01-02",10.0,"12.0" ,9.0,"$11.0",1000'])
+def test_fields_are_read_alike_with_and_without_quotes(spark, line):
+    lines, files = _frames(spark, [(1, "AAA", "Date,Open,High,Low,Close,Volume", [line])])
+    (bar,) = quotes.clean_bars(lines, files).collect()
+    assert (bar.date, bar.open, bar.high, bar.close, bar.volume) == (dt.date(2024, 1, 2), 10.0, 12.0, 11.0, 1000.0)
