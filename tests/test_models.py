@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 
@@ -111,6 +112,38 @@ def test_conv1d_is_cross_correlation_with_same_padding():
     assert np.allclose(out[0, 0, 1:-1], -2.0) and out[0, 0, 0] == -1.0
 
 
+def _seconds(job):
+    """The shortest of three runs."""
+    times = []
+    for _ in range(3):
+        start = time.perf_counter()
+        job()
+        times.append(time.perf_counter() - start)
+    return min(times)
+
+
+def test_a_wide_convolution_is_faster_than_adding_up_its_terms():
+    rng = np.random.default_rng(6)
+    x, w = rng.uniform(0, 1, (256, 64, 10)), rng.uniform(0, 1, (128, 64, 5))
+    cols = np.lib.stride_tricks.sliding_window_view(np.pad(x, ((0, 0), (0, 0), (2, 2))), 5, axis=2)
+    terms = np.einsum("bclk,ock->bol", cols, w)
+    assert np.allclose(md.conv1d(x, w, np.zeros(128)), terms)
+    assert _seconds(lambda: md.conv1d(x, w, np.zeros(128))) < _seconds(lambda: np.einsum("bclk,ock->bol", cols, w)) / 3
+
+
+def test_the_last_backward_direction_takes_only_its_first_step(monkeypatch):
+    rng, steps, layer = np.random.default_rng(7), [], md.lstm_layer
+    shapes = {"batch_norm.weight": 4, "batch_norm.bias": 4, "batch_norm.running_mean": 4, "batch_norm.running_var": 4,
+              "fc1.weight": (3, 4), "fc1.bias": 3, "fc2.weight": (1, 3), "fc2.bias": 1}
+    for k, size in enumerate((3, 4)):
+        for way in ("", "_reverse"):
+            shapes |= {f"lstm.weight_ih_l{k}{way}": (8, size), f"lstm.weight_hh_l{k}{way}": (8, 2),
+                       f"lstm.bias_ih_l{k}{way}": 8, f"lstm.bias_hh_l{k}{way}": 8}
+    monkeypatch.setattr(md, "lstm_layer", lambda x, *a, **k: steps.append(x.shape[1]) or layer(x, *a, **k))
+    md.bilstm_forward(rng.uniform(0, 1, (5, 6, 3)), {name: rng.uniform(0, 1, shape) for name, shape in shapes.items()})
+    assert steps == [6, 6, 6, 1]
+
+
 def test_ridge_scoring_is_the_dot_product(spark):
     wins, x, _ = _windows(spark, 10, 2, 3, seed=4)
     coef = np.random.default_rng(5).normal(0, 1, 6).astype(np.float32)

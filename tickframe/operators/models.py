@@ -115,29 +115,24 @@ def score_ridge(windows: DataFrame, checkpoints: DataFrame) -> DataFrame:
 # --- NumPy forward passes -------------------------------------------------
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
-
-
 def lstm_layer(x: np.ndarray, w_ih, w_hh, b_ih, b_hh, reverse: bool = False) -> np.ndarray:
     """One LSTM layer over x[B, L, in]; returns the hidden state at every step."""
     batch, length, _ = x.shape
     hidden = w_hh.shape[1]
-    xw = x @ w_ih.T + b_ih + b_hh
+    # The logistic function of z is (1 + tanh(z / 2)) / 2, so one tanh serves all four gates.
+    half = np.repeat([0.5, 0.5, 1.0, 0.5], hidden)
+    w_x, w_h, bias = w_ih.T * half, w_hh.T * half, (b_ih + b_hh) * half
     h = np.zeros((batch, hidden))
     c = np.zeros((batch, hidden))
-    out = np.empty((batch, length, hidden))
+    out = np.empty((length, batch, hidden))
     steps = range(length - 1, -1, -1) if reverse else range(length)
     for t in steps:
-        z = xw[:, t, :] + h @ w_hh.T
-        i = _sigmoid(z[:, :hidden])
-        f = _sigmoid(z[:, hidden:2 * hidden])
-        g = np.tanh(z[:, 2 * hidden:3 * hidden])
-        o = _sigmoid(z[:, 3 * hidden:])
-        c = f * c + i * g
-        h = o * np.tanh(c)
-        out[:, t, :] = h
-    return out
+        z = np.tanh(x[:, t] @ w_x + h @ w_h + bias)
+        i, f, g, o = (z[:, k * hidden:(k + 1) * hidden] for k in range(4))
+        c = 0.5 * ((1.0 + f) * c + (1.0 + i) * g)
+        h = 0.5 * (1.0 + o) * np.tanh(c)
+        out[t] = h
+    return out.transpose(1, 0, 2)
 
 
 def _layers(weights: dict[str, np.ndarray], prefix: str) -> int:
@@ -167,10 +162,12 @@ def _batch_norm(x: np.ndarray, weights: dict[str, np.ndarray], name: str) -> np.
 def bilstm_forward(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     """Bidirectional stacked LSTM -> both directions at the last position -> batch
     norm -> linear -> ReLU -> linear."""
-    h = x
-    for k in range(_layers(weights, "lstm")):
+    h, layers = x, _layers(weights, "lstm")
+    for k in range(layers):
         fwd = lstm_layer(h, weights[f"lstm.weight_ih_l{k}"], weights[f"lstm.weight_hh_l{k}"],
                          weights[f"lstm.bias_ih_l{k}"], weights[f"lstm.bias_hh_l{k}"])
+        if k == layers - 1:
+            fwd, h = fwd[:, -1:], h[:, -1:]  # the backward direction starts at the last position
         bwd = lstm_layer(h, weights[f"lstm.weight_ih_l{k}_reverse"], weights[f"lstm.weight_hh_l{k}_reverse"],
                          weights[f"lstm.bias_ih_l{k}_reverse"], weights[f"lstm.bias_hh_l{k}_reverse"],
                          reverse=True)
@@ -185,9 +182,8 @@ def conv1d(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
     k = w.shape[2]
     pad = k // 2
     xp = np.pad(x, ((0, 0), (0, 0), (pad, pad)))
-    length = xp.shape[2] - k + 1
-    cols = np.stack([xp[:, :, j:j + length] for j in range(k)], axis=3)  # B, C_in, L, k
-    return np.einsum("bclk,ock->bol", cols, w) + b[None, :, None]
+    cols = np.lib.stride_tricks.sliding_window_view(xp, k, axis=2)  # B, C_in, L, k
+    return np.einsum("bclk,ock->bol", cols, w, optimize=True) + b[None, :, None]  # one matrix product
 
 
 def cnn_forward(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
