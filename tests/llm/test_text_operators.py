@@ -8,6 +8,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -268,6 +269,28 @@ def test_repeated_runs_are_found_on_hosts_of_any_size(spark):
     assert {r.page_id: r.text for r in got} == {i: f"own{i} story{i}" for i, _, _ in pages}
 
 
+def test_parts_of_a_large_host_compare_their_runs(spark, monkeypatch):
+    # Made-up pages: a notice on all of them, a line that two share, and one page that is there twice.
+    pages = [(i, "http://c.d/x", f"<div>we use cookies to give you the best service</div><div>{i} a b c d e f{i // 2}</div>"
+              f"<div>own{i} story{i}</div>") for i in range(40)]
+    pages.append((40, *pages[7][1:]))
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    whole = {r.page_id: r.text for r in main_text.extract_text(rows).collect()}
+    monkeypatch.setattr(main_text, "PART_WORDS", 100)
+    assert {r.page_id: r.text for r in main_text.extract_text(rows).collect()} == whole
+    assert whole == {i: f"own{i} story{i}" for i in range(40)} | {40: "own7 story7"}
+
+
+def test_a_suffix_array_finds_the_places_of_equal_runs():
+    page = {1: "a b c d e f g", 2: "x a b c d e f", 3: "a b c d e", 4: "x a b c d e f"}
+    words = [[ord(w) for w in text.split()] for text in page.values()]
+    part = pa.table({"__host": ["h"] * 4, "page": list(page), "size": [len(w) for w in words], "parts": [1] * 4,
+                     "words": pa.array(words, pa.list_(pa.int64()))})
+    found = main_text.equal_runs(part).to_pylist()
+    assert sorted(sorted((p["page"], p["start"]) for p in r["places"]) for r in found) == [
+        [(1, 0), (2, 1), (4, 1)], [(2, 0), (4, 0)]]
+
+
 def test_held_out_accuracy(spark, mid_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{mid_dir}/labels.parquet").collect()}
     rows = [r for r in quality.document_quality(spark, mid_dir).collect() if r.held_out and r.doc_id in labels]
