@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.operators import dataset as ds
 
@@ -86,6 +87,16 @@ def test_minmax_and_robust_scalers_and_inverse(spark):
         assert 0.0 <= r.scaled <= 1.0
 
 
+def test_robust_scalers_sort_values_instead_of_counting_them(spark):
+    values = {"AAA": [3.0, None, 1.0, 1.0, 7.5, 2.25], "BBB": [4.0], "CCC": [None], "DDD": [float("inf"), float("inf"), 1.0],
+              "EEE": [0.1, 0.2, 0.3, float("nan")]}
+    df = spark.createDataFrame([(k, v) for k, own in values.items() for v in own], "symbol string, x double")
+    quartiles = df.groupBy("symbol").agg(F.percentile("x", F.array(*map(F.lit, ds.QUARTILES))).alias("q")).collect()
+    fitted = ds.fit_robust(df, ["x"])
+    assert {r.symbol: str(r.center) for r in fitted.collect()} == {r.symbol: str(r.q[1] if r.q else None) for r in quartiles}
+    assert "percentile" not in fitted._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("rule,horizon,shuffle", [("floor", 1, False), ("ceil", 1, True), ("floor", 3, True)])
 def test_one_pass_training_windows_equal_the_three_steps(spark, rule, horizon, shuffle):
     rng = np.random.default_rng(4)
