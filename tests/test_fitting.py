@@ -45,6 +45,29 @@ def frame(spark, rows):
     return spark.createDataFrame(rows.sample(frac=1, random_state=2)).repartition(3)
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 300])
+def test_window_sums_equal_those_of_copied_windows(n):
+    rng = np.random.default_rng(n)
+    x, y, origin = fitting.cut_windows(rng.normal(size=(n + 30, 7)) + 3, 30), rng.normal(size=n), rng.normal(size=7)
+    v = x.reshape(n, -1) - np.tile(origin, 30)
+    for copy in (x, x.copy()):
+        for found, expected in zip(fitting.window_sums(copy, y, origin), (v.sum(axis=0), v.T @ y, v.T @ v), strict=True):
+            assert np.allclose(found, expected, rtol=1e-10, atol=1e-9)
+
+
+def test_ridge_fits_overlapping_windows_without_copying_them():
+    import tracemalloc
+
+    rows = np.random.default_rng(3).normal(size=(20_000, 3))
+    x = fitting.cut_windows(rows, 60)
+    tracemalloc.start()
+    model = fitting.ridge(1.0)(x, x[:, -1, 0] * 2 + 1, x[:0], np.zeros(0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(model(x), x[:, -1, 0] * 2 + 1, atol=1e-2)
+    assert peak < x.size * 8 / 4
+
+
 def test_own_fit_function_gets_one_series_training_and_validation_windows(spark):
     rows = made_up_series()
 
