@@ -119,3 +119,10 @@ def test_macd_signal_starts_at_first_macd(spark):
     assert np.allclose([r.macd for r in rows], macd, atol=1e-10)
     assert np.allclose([r.signal for r in rows], sig, atol=1e-10)
     assert np.allclose([r.histogram for r in rows], macd - sig, atol=1e-10)
+
+
+@pytest.mark.parametrize("features,means", [(ind.advanced_features, 4), (ind.relative_features, 3)])
+def test_feature_sets_take_each_moving_average_once(spark, features, means):
+    """Three means of closes and one of volumes, or two and one; the strength index has two of its own."""
+    plan = features(_bars(spark, range(10, 50)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("avg(") == means + 2 * (features is ind.advanced_features)
